@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopfloor.plans import accounting
+from shopfloor.plans import accounting, orders
 
 QUERIES = {
     "order_financials": accounting.order_financials,
@@ -10,4 +10,17 @@ QUERIES = {
     "ledger_intake": accounting.ledger_intake,
     "tax_summary": accounting.tax_summary,
     "ledger_report_job": accounting.ledger_report_job,
+    "latest_status": orders.latest_status,
+    "acceptance_queue": orders.acceptance_queue,
+    "shippable_orders": orders.shippable_orders,
+    "tracking_queue": orders.tracking_queue,
+    "order_lines_flat": orders.order_lines_flat,
+    "acceptance_requests": orders.acceptance_requests,
+    "acceptance_outcomes": orders.acceptance_outcomes,
+    "prune_pending": orders.prune_pending,
+    "order_doc_validation": orders.order_doc_validation,
+    "order_overview": orders.order_overview,
+    "shipped_order_import_job": orders.shipped_order_import_job,
+    "order_migration_job": orders.order_migration_job,
+    "order_acceptance_job": orders.order_acceptance_job,
 }
