@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopfloor.plans import accounting, orders
+from shopfloor.plans import accounting, orders, support
 
 QUERIES = {
     "order_financials": accounting.order_financials,
@@ -23,4 +23,14 @@ QUERIES = {
     "shipped_order_import_job": orders.shipped_order_import_job,
     "order_migration_job": orders.order_migration_job,
     "order_acceptance_job": orders.order_acceptance_job,
+    "customer_upsert": support.customer_upsert,
+    "conversation_upsert": support.conversation_upsert,
+    "conversation_state": support.conversation_state,
+    "inbox": support.inbox,
+    "transcripts": support.transcripts,
+    "order_conversations": support.order_conversations,
+    "recent_messages": support.recent_messages,
+    "manual_replies": support.manual_replies,
+    "message_sync_job": support.message_sync_job,
+    "auto_reply_job": support.auto_reply_job,
 }
