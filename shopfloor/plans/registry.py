@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopfloor.plans import accounting, orders, support
+from shopfloor.plans import accounting, orders, shipping, support
 
 QUERIES = {
     "order_financials": accounting.order_financials,
@@ -33,4 +33,21 @@ QUERIES = {
     "manual_replies": support.manual_replies,
     "message_sync_job": support.message_sync_job,
     "auto_reply_job": support.auto_reply_job,
+    "label_requests_xml": shipping.label_requests_xml,
+    "label_requests_flat": shipping.label_requests_flat,
+    "carrier_responses": shipping.carrier_responses,
+    "label_audit": shipping.label_audit,
+    "label_outcomes": shipping.label_outcomes,
+    "shipment_merge": shipping.shipment_merge,
+    "tracking_outcomes": shipping.tracking_outcomes,
+    "cancellation_outcomes": shipping.cancellation_outcomes,
+    "label_artifacts": shipping.label_artifacts,
+    "label_creation_job": shipping.label_creation_job,
+    "tracking_update_job": shipping.tracking_update_job,
+    "parcel_label_job": shipping.parcel_label_job,
+    "address_mismatches": shipping.address_mismatches,
+    "already_exported": shipping.already_exported,
+    "sku_remap": shipping.sku_remap,
+    "export_manifest_job": shipping.export_manifest_job,
+    "export_label_results_job": shipping.export_label_results_job,
 }
