@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopfloor.plans import accounting, orders, shipping, support
+from shopfloor.plans import accounting, catalogue, orders, shipping, support
 
 QUERIES = {
     "order_financials": accounting.order_financials,
@@ -50,4 +50,12 @@ QUERIES = {
     "sku_remap": shipping.sku_remap,
     "export_manifest_job": shipping.export_manifest_job,
     "export_label_results_job": shipping.export_label_results_job,
+    "catalogue_variants": catalogue.catalogue_variants,
+    "component_demand": catalogue.component_demand,
+    "work_orders": catalogue.work_orders,
+    "scan_classification": catalogue.scan_classification,
+    "fulfilment_readiness": catalogue.fulfilment_readiness,
+    "fulfilment_station_job": catalogue.fulfilment_station_job,
+    "integrity_violations": catalogue.integrity_violations,
+    "call_summary": catalogue.call_summary,
 }
