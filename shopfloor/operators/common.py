@@ -71,3 +71,23 @@ def calls_after(calls: DataFrame, anchors: DataFrame, service: str, endpoint: st
     w = Window.partitionBy("related_id").orderBy("timestamp", "call_id")
     j = j.withColumn("rank", F.row_number().over(w))
     return j.filter(F.col("rank") <= k) if k is not None else j
+
+
+def sort_by_field(arr: Column, field: str) -> Column:
+    """Sort an array of structs by one orderable field (the structs may hold maps)."""
+    return F.array_sort(arr, lambda a, b: F.when(a[field] < b[field], -1)
+                        .when(a[field] > b[field], 1).otherwise(0))
+
+
+def dense_index(df: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
+    """Number rows 0, 1, 2... (plus ``start``) in ``order`` without a single-task window.
+
+    The sort range-partitions the rows; ``zipWithIndex`` counts each partition and
+    offsets the next, so the numbering is dense and distributed.
+    """
+    ordered = df.orderBy(*order)
+    schema = ordered.schema
+    indexed = ordered.rdd.zipWithIndex().map(lambda p: (*p[0], p[1] + start))
+    from pyspark.sql.types import LongType, StructField, StructType
+    return df.sparkSession.createDataFrame(
+        indexed, StructType(list(schema.fields) + [StructField(name, LongType(), False)]))
