@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopfloor.plans import accounting, catalogue, orders, shipping, support
+from shopfloor.plans import accounting, catalogue, orders, shipping, streams, support
 
 QUERIES = {
     "order_financials": accounting.order_financials,
@@ -58,4 +58,8 @@ QUERIES = {
     "fulfilment_station_job": catalogue.fulfilment_station_job,
     "integrity_violations": catalogue.integrity_violations,
     "call_summary": catalogue.call_summary,
+    "message_stream": streams.message_stream,
+    "order_queue_stream": streams.order_queue_stream,
+    "scan_stream": streams.scan_stream,
+    "auto_reply_stream": streams.auto_reply_stream,
 }
