@@ -47,39 +47,39 @@ def _micros(ts) -> int:
 
 
 def _make_handler(delay_us: int):
+    def reply(key, c, a, last_c) -> pd.DataFrame:
+        return pd.DataFrame({"thread_id": [key[0]], "template": [_template(c, a)], "customer_messages": [c],
+                             "auto_replies": [a], "last_customer_at": [pd.Timestamp(last_c, unit="us")],
+                             "reply_at": [pd.Timestamp(last_c + delay_us, unit="us")]})
+
     def handle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             seen, c, a, last_c, latest_us, latest_id, latest_cust = state.get
             seen = set(seen)
         else:
             seen, c, a, last_c, latest_us, latest_id, latest_cust = set(), 0, 0, None, None, None, False
-        if state.hasTimedOut:
-            t = _template(c, a)
-            if latest_cust and t is not None and last_c is not None:
-                fire = pd.Timestamp(last_c + delay_us, unit="us")
-                yield pd.DataFrame({"thread_id": [key[0]], "template": [t], "customer_messages": [c],
-                                    "auto_replies": [a], "last_customer_at": [pd.Timestamp(last_c, unit="us")],
-                                    "reply_at": [fire]})
-                a += 1
-            state.update((sorted(seen), c, a, last_c, latest_us, latest_id, latest_cust))
-            return
-        for pdf in batches:
-            for mid, stype, sent in zip(pdf["message_id"], pdf["sender_type"], pdf["sent_at"]):
-                if mid in seen or pd.isna(sent):
-                    continue
-                seen.add(mid)
-                us = _micros(sent)
-                is_cust = stype == sup.CUSTOMER
-                if is_cust:
-                    c += 1
-                    last_c = us if last_c is None else max(last_c, us)
-                if latest_us is None or (us, mid) > (latest_us, latest_id):
-                    latest_us, latest_id, latest_cust = us, mid, is_cust
+        if not state.hasTimedOut:
+            for pdf in batches:
+                for mid, stype, sent in zip(pdf["message_id"], pdf["sender_type"], pdf["sent_at"]):
+                    if mid in seen or pd.isna(sent):
+                        continue
+                    seen.add(mid)
+                    us = _micros(sent)
+                    is_cust = stype == sup.CUSTOMER
+                    if is_cust:
+                        c += 1
+                        last_c = us if last_c is None else max(last_c, us)
+                    if latest_us is None or (us, mid) > (latest_us, latest_id):
+                        latest_us, latest_id, latest_cust = us, mid, is_cust
+        due = latest_cust and last_c is not None and _template(c, a) is not None
+        fire_ms = (last_c + delay_us) // 1000 if last_c is not None else None
+        if due and (state.hasTimedOut or fire_ms <= state.getCurrentWatermarkMs()):
+            yield reply(key, c, a, last_c)
+            a += 1
+            due = False
         state.update((sorted(seen), c, a, last_c, latest_us, latest_id, latest_cust))
-        if latest_cust and last_c is not None and _template(c, a) is not None:
-            state.setTimeoutTimestamp(int((last_c + delay_us) // 1000))
-        return
-        yield
+        if due:
+            state.setTimeoutTimestamp(int(fire_ms))
     return handle
 
 
