@@ -201,9 +201,10 @@ def decide_labels(api_calls: DataFrame, order_docs: DataFrame, require_label: bo
         ok = ok & F.coalesce(F.col("has_label"), F.lit(False))
     a = a.withColumn("ok", F.coalesce(ok, F.lit(False)))
     summary = a.groupBy("related_id").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("last_ts"),
+        F.min("timestamp").alias("first_ts"),
         F.min(F.when(F.col("ok"), F.struct(
-            "attempt", "attempt_id", F.col("r.tracking_pin").alias("pin"),
+            "attempt", "attempt_id", "timestamp", F.col("r.tracking_pin").alias("pin"),
             F.col("r.label_href").alias("href"), F.col("r.dest_postal").alias("postal"),
             F.col("r.dest_name").alias("dest"), "label_text"))).alias("win"))
     j = summary.join(_ship_addresses(order_docs), "related_id", "left")
@@ -220,11 +221,14 @@ def decide_labels(api_calls: DataFrame, order_docs: DataFrame, require_label: bo
         process.alias("failure_process"),
         F.when(w.isNull(), F.col("n")).otherwise(w["attempt"]).cast("int").alias("attempts"),
         w["attempt_id"].alias("deciding_call_id"), w["pin"].alias("tracking_pin"),
-        w["href"].alias("label_href"))
+        w["href"].alias("label_href"),
+        F.coalesce(w["timestamp"], F.col("last_ts")).alias("decided_at"),
+        F.col("first_ts").alias("first_attempt_at"))
 
 
 def label_outcomes(api_calls: DataFrame, order_docs: DataFrame) -> DataFrame:
-    return decide_labels(api_calls, order_docs, require_label=True).drop("label_href")
+    return decide_labels(api_calls, order_docs, require_label=True).select(
+        "order_id", "outcome", "failure_process", "attempts", "deciding_call_id", "tracking_pin")
 
 
 def label_creation(queue: DataFrame, api_calls: DataFrame, order_docs: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopfloor.plans import accounting, catalogue, orders, shipping, streams, support
+from shopfloor.plans import accounting, catalogue, cycle, orders, shipping, streams, support
 
 QUERIES = {
     "order_financials": accounting.order_financials,
@@ -62,4 +62,5 @@ QUERIES = {
     "order_queue_stream": streams.order_queue_stream,
     "scan_stream": streams.scan_stream,
     "auto_reply_stream": streams.auto_reply_stream,
+    "order_cycle_replay": cycle.order_cycle_replay,
 }
