@@ -21,10 +21,19 @@ def split_table(src, out_dir, order_col, parts):
     t = pq.read_table(src).sort_by(order_col)
     step = max(1, -(-t.num_rows // parts))
     for i in range(0, t.num_rows, step):
-        pq.write_table(t.slice(i, step), os.path.join(out_dir, f"part-{i // step:04d}.parquet"))
+        path = os.path.join(out_dir, f"part-{i // step:04d}.parquet")
+        pq.write_table(t.slice(i, step), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     return out_dir
 
 
+def add_copy(src_dir, name, new_name):
+    """Land an already streamed file again, as a newer file."""
+    target = os.path.join(src_dir, new_name)
+    shutil.copy(os.path.join(src_dir, name), target)
+    os.utime(target, (1_800_000_000, 1_800_000_000))
+
+
 def same(a, b):
     assert sorted(rows_of_spark(a), key=repr) == sorted(rows_of_spark(b), key=repr)
 
@@ -41,7 +50,7 @@ def test_message_stream_batches_restart_replay(spark, small_dir, work):
     run_to_end(messages.start_message_stream(spark, src, store, ck, max_files_per_trigger=1))
     want = sup.message_columns(sup.landed_messages(Store(spark, small_dir).threads))
     same(sup.message_columns(messages.stored_messages(spark, store, schema)), want)
-    shutil.copy(os.path.join(src, "part-0000.parquet"), os.path.join(src, "part-9999.parquet"))
+    add_copy(src, "part-0000.parquet", "part-9999.parquet")
     run_to_end(messages.start_message_stream(spark, src, store, ck, max_files_per_trigger=1))
     same(sup.message_columns(messages.stored_messages(spark, store, schema)), want)
     conv = messages.stored_conversations(spark, store, schema)
@@ -68,7 +77,7 @@ def test_scan_stream_matches_batch_replay(spark, odd_dir, work):
     run_to_end(scans.start_scan_stream(spark, src, req, out, ck, 1))
     want = ful.replay_station(s.scans, req).select("seq", "order_id", "action", "result")
     same(scans.stream_results(spark, out), want)
-    shutil.copy(os.path.join(src, "part-0002.parquet"), os.path.join(src, "part-9999.parquet"))
+    add_copy(src, "part-0002.parquet", "part-9999.parquet")
     run_to_end(scans.start_scan_stream(spark, src, req, out, ck, 1))
     same(scans.stream_results(spark, out), want)
 
@@ -95,6 +104,7 @@ def test_auto_reply_stream_fires_after_delay(spark, work):
     os.makedirs(flat)
     for i, f in enumerate(files):
         shutil.copy(f, os.path.join(flat, f"part-{i}.parquet"))
+        os.utime(os.path.join(flat, f"part-{i}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
     got = auto_replies.run_auto_reply_stream(spark, flat, os.path.join(work, "run"), max_files_per_trigger=1)
     fired = {(r["thread_id"], r["template"]) for r in got.collect()}
     assert fired == {("T1", 1)}
