@@ -46,9 +46,15 @@ def _sum_type(type_name: str, value: Column, absolute: bool = False) -> Column:
     return F.sum(F.when(F.col("type") == type_name, v))
 
 
+def with_amount(rows: DataFrame) -> DataFrame:
+    """Order rows with the amount parsed once, as ``amt``, before any aggregate."""
+    return rows.select("order_id", "type", parse_money("amount").alias("amt"),
+                       *[c for c in ("description",) if c in rows.columns])
+
+
 def measure_aggregates() -> list[Column]:
-    """The six summed measures as aggregate expressions over ``type``/``amount``."""
-    amount = parse_money("amount")
+    """The six summed measures as aggregate expressions over ``type`` and ``amt``."""
+    amount = F.col("amt")
     zero = F.lit(0).cast(MONEY)
     return [
         F.coalesce(_sum_type(ORDER_AMOUNT, amount), zero).alias("selling_price"),
@@ -79,13 +85,13 @@ def _finish(agg: DataFrame, extra: list[str] = ()) -> DataFrame:
 def order_financials(ledger: DataFrame) -> DataFrame:
     """Seven money measures per order id (selling price, taxes, commission and its tax,
     refunds, net revenue). Repeated ledger lines count each time."""
-    agg = order_rows(ledger).groupBy("order_id").agg(*measure_aggregates())
+    agg = with_amount(order_rows(ledger)).groupBy("order_id").agg(*measure_aggregates())
     return _finish(agg)
 
 
 def order_report(ledger: DataFrame) -> DataFrame:
     """The order measures plus ``row_count``, the number of the order's ledger rows."""
-    agg = order_rows(ledger).groupBy("order_id").agg(
+    agg = with_amount(order_rows(ledger)).groupBy("order_id").agg(
         *measure_aggregates(), F.count(F.lit(1)).alias("row_count"))
     return _finish(agg, ["row_count"])
 
@@ -146,15 +152,17 @@ def tax_code(description) -> Column:
 
 def tax_summary(ledger: DataFrame) -> DataFrame:
     """Product and shipping tax per order and code, with totals, before refunds."""
-    amount = parse_money("amount")
-    code = tax_code("description")
+    amount = F.col("amt")
+    code = F.col("code")
     zero = F.lit(0).cast(MONEY)
     aggs = []
     for kind, type_name in (("product", ORDER_AMOUNT_TAX), ("shipping", SHIPPING_TAX)):
         for c in TAX_CODES:
             hit = (F.col("type") == type_name) & (code == c)
             aggs.append(F.coalesce(F.sum(F.when(hit, amount)), zero).alias(f"{kind}_{c.lower()}"))
-    agg = order_rows(ledger).groupBy("order_id").agg(*aggs)
+    rows = order_rows(ledger).select("order_id", "type", parse_money("amount").alias("amt"),
+                                     tax_code("description").alias("code"))
+    agg = rows.groupBy("order_id").agg(*aggs)
     money = [f"{k}_{c.lower()}" for k in ("product", "shipping") for c in TAX_CODES]
     total_p = sum((F.col(f"product_{c.lower()}") for c in TAX_CODES[1:]),
                   F.col(f"product_{TAX_CODES[0].lower()}"))

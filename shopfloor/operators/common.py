@@ -51,26 +51,38 @@ def first_calls(calls: DataFrame, service: str, endpoint: str) -> DataFrame:
     return top_per_key(sel, ["related_id"], [F.col("timestamp"), F.col("call_id")])
 
 
-def calls_after(calls: DataFrame, anchors: DataFrame, service: str, endpoint: str,
-                k: int | None, inclusive: bool = False) -> DataFrame:
-    """Calls to an endpoint that follow each order's anchor call, ranked from 1.
-
-    ``anchors`` has ``related_id``, ``anchor_ts`` and ``anchor_id`` (one row per
-    order). Calls are ordered by (timestamp, call_id) and must come strictly after
-    the anchor in that order (or at its timestamp or later when ``inclusive``).
-    Only the first ``k`` are kept when ``k`` is given; ``rank`` numbers them.
+def follow_ups(anchors: DataFrame, calls: DataFrame, service: str, endpoint: str, k: int,
+               anchor_key: str = "anchor_id", inclusive: bool = False,
+               partition_by: str | None = None) -> DataFrame:
+    """Each anchor row with its first ``k`` follow-up calls to an endpoint.
+
+    ``anchors`` has ``related_id``, ``anchor_ts`` and a unique ``anchor_key``. The
+    result keeps every anchor column and adds ``f_id``, ``f_ts``, ``f_ok``,
+    ``f_status``, ``f_body``, ``f_payload`` and ``f_rank`` (1..k); an anchor without
+    follow-ups keeps one row with nulls. Follow-ups come after the anchor in
+    (timestamp, call_id) order, or at its timestamp or later when ``inclusive``.
+    The anchors are scanned once, and the partial window limit before the shuffle
+    keeps a hot order's follow-ups to ``k`` rows per task. ``partition_by`` names
+    the window's partition column when it is coarser than ``anchor_key`` but still
+    one anchor per value (e.g. ``related_id``), so a later grouping on it reuses the
+    shuffle.
     """
-    sel = calls.filter((F.col("service") == service) & (F.col("endpoint") == endpoint))
-    j = sel.join(anchors, "related_id")
+    sel = calls.filter((F.col("service") == service) & (F.col("endpoint") == endpoint)).select(
+        F.col("related_id").alias("f_rel"), F.col("call_id").alias("f_id"),
+        F.col("timestamp").alias("f_ts"), F.col("is_success").alias("f_ok"),
+        F.col("status_code").alias("f_status"), F.col("response_body").alias("f_body"),
+        F.col("request_payload").alias("f_payload"))
+    cond = F.col("related_id") == F.col("f_rel")
     if inclusive:
-        after = F.col("timestamp") >= F.col("anchor_ts")
+        cond = cond & (F.col("f_ts") >= F.col("anchor_ts"))
     else:
-        after = (F.col("timestamp") > F.col("anchor_ts")) | (
-            (F.col("timestamp") == F.col("anchor_ts")) & (F.col("call_id") > F.col("anchor_id")))
-    j = j.filter(after)
-    w = Window.partitionBy("related_id").orderBy("timestamp", "call_id")
-    j = j.withColumn("rank", F.row_number().over(w))
-    return j.filter(F.col("rank") <= k) if k is not None else j
+        cond = cond & ((F.col("f_ts") > F.col("anchor_ts")) | (
+            (F.col("f_ts") == F.col("anchor_ts")) & (F.col("f_id") > F.col(anchor_key))))
+    j = anchors.join(sel, cond, "left").drop("f_rel")
+    w = Window.partitionBy(partition_by or anchor_key).orderBy(
+        F.col("f_ts").asc_nulls_last(), F.col("f_id").asc_nulls_last())
+    j = j.withColumn("f_rank", F.row_number().over(w)).filter(F.col("f_rank") <= k)
+    return j.withColumn("f_rank", F.when(F.col("f_id").isNotNull(), F.col("f_rank")))
 
 
 def sort_by_field(arr: Column, field: str) -> Column:

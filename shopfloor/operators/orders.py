@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.columns import MONEY, blank, json_field
 from shopfloor.operators.common import (
-    calls_after, first_calls, latest_documents, latest_status, top_per_key,
+    first_calls, follow_ups, latest_documents, latest_status, top_per_key,
 )
 
 PENDING = "pending_acceptance"
@@ -108,20 +108,20 @@ def acceptance_outcomes(api_calls: DataFrame, max_polls: int = MAX_POLLS) -> Dat
     accepts = first_calls(api_calls, "marketplace", "AcceptOrder").select(
         "related_id", F.col("timestamp").alias("anchor_ts"), F.col("call_id").alias("anchor_id"),
         F.col("is_success").alias("accept_ok"))
-    polls = calls_after(api_calls, accepts.filter(F.col("accept_ok")).drop("accept_ok"),
-                        "marketplace", "GetOrder", max_polls)
-    state = _poll_state(F.col("response_body"))
-    decision = (F.when(~F.col("is_success"), None)
+    polls = follow_ups(accepts, api_calls, "marketplace", "GetOrder", max_polls,
+                       partition_by="related_id")
+    state = _poll_state(F.col("f_body"))
+    decision = (F.when(~F.col("f_ok"), None)
                 .when(state.isin(*ACCEPTED_STATES), "accepted")
                 .when(state == CANCELLED_STATE, "cancelled"))
-    polls = polls.select("related_id", "rank", "timestamp", decision.alias("decision"))
-    summary = polls.groupBy("related_id").agg(
-        F.count(F.lit(1)).alias("n_polls"),
+    j = polls.withColumn("decision", decision).groupBy("related_id").agg(
+        F.first("anchor_ts").alias("anchor_ts"), F.first("accept_ok").alias("accept_ok"),
+        F.count("f_id").alias("n_polls"),
         F.min(F.when(F.col("decision").isNotNull(),
-                     F.struct("rank", "timestamp", "decision"))).alias("first_decisive"),
-        F.max(F.struct("rank", "timestamp")).alias("last_poll"))
-    j = accepts.join(summary, "related_id", "left")
-    n = F.coalesce(F.col("n_polls"), F.lit(0))
+                     F.struct(F.col("f_rank").alias("rank"), F.col("f_ts").alias("timestamp"),
+                              "decision"))).alias("first_decisive"),
+        F.max(F.struct(F.col("f_rank").alias("rank"), F.col("f_ts").alias("timestamp"))).alias("last_poll"))
+    n = F.col("n_polls")
     fd = F.col("first_decisive")
     outcome = (F.when(~F.col("accept_ok"), "acceptance_failed")
                .when(fd.isNotNull(), fd["decision"])

@@ -16,7 +16,7 @@ from shopfloor.functions.columns import MONEY, join_name, line_label, json_field
 from shopfloor.functions.parcel_json import (
     decode_label, first_package, has_packages, parse_parcel_reply,
 )
-from shopfloor.operators.common import calls_after, first_calls, latest_documents, top_per_key
+from shopfloor.operators.common import first_calls, follow_ups, latest_documents, top_per_key
 
 POST = "carrier_post"
 PARCEL = "carrier_parcel"
@@ -136,15 +136,13 @@ def label_checks(doc_ship: Column, dest_postal: Column, dest_name: Column, pin:
     return postal_ok, name_ok, pin_ok
 
 
-def _label_texts(api_calls: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Body of the earliest GetLabel call at or after each attempt (``attempt_id``)."""
-    anchors = attempts.select("related_id", "attempt_id", F.col("timestamp").alias("anchor_ts"))
-    gl = api_calls.filter((F.col("service") == POST) & (F.col("endpoint") == "GetLabel")).select(
-        "related_id", F.col("timestamp").alias("gl_ts"), F.col("call_id").alias("gl_id"),
-        F.col("response_body").alias("label_text"))
-    j = anchors.join(gl, "related_id").filter(F.col("gl_ts") >= F.col("anchor_ts"))
-    return top_per_key(j, ["attempt_id"], [F.col("gl_ts"), F.col("gl_id")]).select(
-        "attempt_id", "label_text", F.lit(True).alias("has_label"))
+def _with_label_texts(attempts: DataFrame, api_calls: DataFrame) -> DataFrame:
+    """Attempts with the body of the earliest GetLabel call at or after each one."""
+    a = attempts.withColumn("anchor_ts", F.col("timestamp"))
+    j = follow_ups(a, api_calls, POST, "GetLabel", 1, anchor_key="attempt_id", inclusive=True)
+    return j.withColumn("label_text", F.col("f_body")) \
+        .withColumn("has_label", F.col("f_id").isNotNull()) \
+        .drop("anchor_ts", "f_id", "f_ts", "f_ok", "f_status", "f_body", "f_payload", "f_rank")
 
 
 def _parsed_creates(api_calls: DataFrame, k: int | None) -> DataFrame:
@@ -171,8 +169,7 @@ def label_audit(api_calls: DataFrame, order_docs: DataFrame) -> DataFrame:
     """Audit each successful shipment-info reply against its order document and label."""
     creates = _parsed_creates(api_calls, None).filter(
         F.col("is_success") & F.col("r.parsed") & (F.col("r.root") == "shipment-info"))
-    texts = _label_texts(api_calls, creates)
-    j = creates.join(texts, "attempt_id", "left").join(_ship_addresses(order_docs), "related_id", "left")
+    j = _with_label_texts(creates, api_calls).join(_ship_addresses(order_docs), "related_id", "left")
     postal_ok, name_ok, pin_ok = label_checks(F.col("ship"), F.col("r.dest_postal"),
                                               F.col("r.dest_name"), F.col("r.tracking_pin"),
                                               F.col("label_text"))
@@ -192,9 +189,7 @@ def decide_labels(api_calls: DataFrame, order_docs: DataFrame, require_label: bo
     ``shipping_failed`` (ShippingLabelValidation) with no retry. No success gives
     ``shipping_failed`` (ShippingLabelCreation).
     """
-    attempts = _parsed_creates(api_calls, max_attempts)
-    texts = _label_texts(api_calls, attempts)
-    a = attempts.join(texts, "attempt_id", "left")
+    a = _with_label_texts(_parsed_creates(api_calls, max_attempts), api_calls)
     ok = (F.col("is_success") & F.col("r.parsed") & (F.col("r.root") == "shipment-info")
           & F.col("r.tracking_pin").isNotNull())
     if require_label:
@@ -266,21 +261,20 @@ def merge_shipments(shipments: DataFrame, changes: DataFrame) -> DataFrame:
         F.when(take, rej).otherwise(F.lit(False)).alias("rejected"))
 
 
-def _tracking_decision(updates: DataFrame, api_calls: DataFrame) -> DataFrame:
+def _tracking_decision(updates: DataFrame, api_calls: DataFrame, partition_by: str) -> DataFrame:
     """Given the counted UpdateTracking call per order (``related_id, anchor_ts,
-    anchor_id, update_ok``), decide shipped or tracking_failed."""
-    marks = calls_after(api_calls, updates.select("related_id", "anchor_ts", "anchor_id"),
-                        MARKETPLACE, "MarkAsShipped", 1).select(
-        "related_id", F.col("is_success").alias("mark_ok"), F.col("timestamp").alias("mark_ts"))
-    j = updates.join(marks, "related_id", "left")
+    anchor_id, update_ok`` and any carried columns), decide shipped or
+    tracking_failed from the first MarkAsShipped call after it."""
+    j = follow_ups(updates, api_calls, MARKETPLACE, "MarkAsShipped", 1, partition_by=partition_by)
+    mark_ok = F.coalesce(F.col("f_ok"), F.lit(False))
     outcome = F.when(~F.col("update_ok"), "tracking_failed") \
-        .when(F.coalesce(F.col("mark_ok"), F.lit(False)), "shipped").otherwise("tracking_failed")
+        .when(mark_ok, "shipped").otherwise("tracking_failed")
     stage = F.when(~F.col("update_ok"), "UpdateTracking") \
-        .when(F.coalesce(F.col("mark_ok"), F.lit(False)), None).otherwise("MarkAsShipped")
-    decided = F.when(F.col("update_ok") & F.col("mark_ts").isNotNull(), F.col("mark_ts")) \
+        .when(mark_ok, None).otherwise("MarkAsShipped")
+    decided = F.when(F.col("update_ok") & F.col("f_ts").isNotNull(), F.col("f_ts")) \
         .otherwise(F.col("anchor_ts"))
-    return j.select("related_id", outcome.alias("outcome"), stage.alias("stage"),
-                    decided.alias("decided_at"), "payload")
+    carried = [c for c in updates.columns if c not in ("anchor_ts", "anchor_id", "update_ok")]
+    return j.select(*carried, outcome.alias("outcome"), stage.alias("stage"), decided.alias("decided_at"))
 
 
 def tracking_outcomes(api_calls: DataFrame) -> DataFrame:
@@ -289,7 +283,7 @@ def tracking_outcomes(api_calls: DataFrame) -> DataFrame:
     first = first_calls(api_calls, MARKETPLACE, "UpdateTracking").select(
         "related_id", F.col("timestamp").alias("anchor_ts"), F.col("call_id").alias("anchor_id"),
         F.col("is_success").alias("update_ok"), F.col("request_payload").alias("payload"))
-    d = _tracking_decision(first, api_calls)
+    d = _tracking_decision(first, api_calls, "related_id")
     return d.select(F.col("related_id").alias("order_id"), "outcome", "stage",
                     json_field("payload", "$.carrier_code").alias("carrier_code"),
                     json_field("payload", "$.tracking_number").alias("tracking_number"),
@@ -311,17 +305,21 @@ def tracking_update(queue: DataFrame, api_calls: DataFrame) -> DataFrame:
     """Tracking outcome per queued shipment from marketplace calls at or after the
     shipment was created."""
     req = tracking_requests(queue, api_calls)
-    anchors = req.select(F.col("order_id").alias("related_id"), "shipment_id",
-                         F.col("created_at").alias("anchor_ts"),
-                         F.lit(-1).cast("long").alias("anchor_id"))
-    ups = calls_after(api_calls, anchors.select("related_id", "anchor_ts", "anchor_id"),
-                      MARKETPLACE, "UpdateTracking", 1, inclusive=True)
-    ups = ups.select("related_id", F.col("timestamp").alias("anchor_ts"),
-                     F.col("call_id").alias("anchor_id"), F.col("is_success").alias("update_ok"),
-                     F.lit(None).cast("string").alias("payload"))
-    d = _tracking_decision(ups, api_calls).withColumnRenamed("related_id", "order_id")
-    return req.join(d, "order_id", "left").select(
-        "shipment_id", "order_id", "tracking_pin", "request_json", "outcome", "stage", "decided_at")
+    anchors = req.select(F.col("order_id").alias("related_id"), "shipment_id", "tracking_pin",
+                         "request_json", F.col("created_at").alias("anchor_ts"))
+    ups = follow_ups(anchors, api_calls, MARKETPLACE, "UpdateTracking", 1, anchor_key="shipment_id",
+                     inclusive=True)
+    ups = ups.select("related_id", "shipment_id", "tracking_pin", "request_json",
+                     F.col("f_id").isNotNull().alias("has_update"),
+                     F.col("f_ts").alias("anchor_ts"), F.col("f_id").alias("anchor_id"),
+                     F.col("f_ok").alias("update_ok"))
+    d = _tracking_decision(ups, api_calls, "shipment_id")
+    undecided = ~F.col("has_update")
+    return d.select(
+        "shipment_id", F.col("related_id").alias("order_id"), "tracking_pin", "request_json",
+        F.when(undecided, None).otherwise(F.col("outcome")).alias("outcome"),
+        F.when(undecided, None).otherwise(F.col("stage")).alias("stage"),
+        F.when(undecided, None).otherwise(F.col("decided_at")).alias("decided_at"))
 
 
 def shipment_urls(label_url: Column) -> tuple[Column, Column]:
@@ -357,19 +355,16 @@ def _void_decisions(api_calls: DataFrame) -> DataFrame:
     r = parse_reply("response_body")
     voids = voids.select("related_id", F.col("timestamp").alias("anchor_ts"),
                          F.col("call_id").alias("anchor_id"), "status_code", r.alias("r"))
-    refunds = calls_after(api_calls, voids.select("related_id", "anchor_ts", "anchor_id"),
-                          POST, "RequestRefund", 1)
-    refunds = refunds.select("related_id", F.col("status_code").alias("refund_status"),
-                             parse_reply("response_body")["refund_ticket"].alias("ticket"))
-    j = voids.join(refunds, "related_id", "left")
+    j = follow_ups(voids, api_calls, POST, "RequestRefund", 1, partition_by="related_id")
+    ticket = parse_reply(F.col("f_body"))["refund_ticket"]
     code = F.col("r.error_code")
-    refund_ok = (F.col("refund_status") == 200) & F.col("ticket").isNotNull()
+    refund_ok = (F.col("f_status") == 200) & ticket.isNotNull()
     outcome = F.when(F.col("status_code") == 204, "cancelled") \
         .when(code == ALREADY_TRANSMITTED,
               F.when(F.coalesce(refund_ok, F.lit(False)), "refund_requested").otherwise("refund_failed")) \
         .otherwise("cancellation_failed")
     return j.select(F.col("related_id").alias("order_id"), outcome.alias("outcome"),
-                    F.when(outcome == "refund_requested", F.col("ticket")).alias("refund_ticket"),
+                    F.when(outcome == "refund_requested", ticket).alias("refund_ticket"),
                     code.alias("error_code"))
 
 
