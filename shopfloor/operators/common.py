@@ -72,17 +72,23 @@ def follow_ups(anchors: DataFrame, calls: DataFrame, service: str, endpoint: str
         F.col("timestamp").alias("f_ts"), F.col("is_success").alias("f_ok"),
         F.col("status_code").alias("f_status"), F.col("response_body").alias("f_body"),
         F.col("request_payload").alias("f_payload"))
+    part = partition_by or anchor_key
+    keys = anchors.select(*{"related_id", "anchor_ts", anchor_key, part})
     cond = F.col("related_id") == F.col("f_rel")
     if inclusive:
         cond = cond & (F.col("f_ts") >= F.col("anchor_ts"))
     else:
         cond = cond & ((F.col("f_ts") > F.col("anchor_ts")) | (
             (F.col("f_ts") == F.col("anchor_ts")) & (F.col("f_id") > F.col(anchor_key))))
-    j = anchors.join(sel, cond, "left").drop("f_rel")
-    w = Window.partitionBy(partition_by or anchor_key).orderBy(
-        F.col("f_ts").asc_nulls_last(), F.col("f_id").asc_nulls_last())
-    j = j.withColumn("f_rank", F.row_number().over(w)).filter(F.col("f_rank") <= k)
-    return j.withColumn("f_rank", F.when(F.col("f_id").isNotNull(), F.col("f_rank")))
+    # Inner join with the calls on the streamed side: adaptive execution can split a
+    # hot order's calls across tasks, and the partial window limit then keeps k rows
+    # per anchor before the shuffle.
+    hits = sel.join(keys, cond, "inner")
+    w = Window.partitionBy(part).orderBy(F.col("f_ts"), F.col("f_id"))
+    hits = hits.withColumn("f_rank", F.row_number().over(w)).filter(F.col("f_rank") <= k)
+    hits = hits.select(F.col(part).alias("_part"), "f_id", "f_ts", "f_ok", "f_status", "f_body",
+                       "f_payload", "f_rank")
+    return anchors.join(hits, anchors[part] == hits["_part"], "left").drop("_part")
 
 
 def sort_by_field(arr: Column, field: str) -> Column:
