@@ -147,7 +147,8 @@ def ledger_intake(ledger: DataFrame) -> DataFrame:
 def tax_code(description) -> Column:
     """Text inside the last parentheses of a description: 'Product tax (QST)' -> 'QST'."""
     d = F.col(description) if isinstance(description, str) else description
-    return F.regexp_extract(d, r".*\(([^)]*)\)", 1)
+    # Anchored, so a description without parentheses fails in one linear pass.
+    return F.regexp_extract(d, r"^.*\(([^)]*)\)", 1)
 
 
 def tax_summary(ledger: DataFrame) -> DataFrame:
@@ -160,8 +161,10 @@ def tax_summary(ledger: DataFrame) -> DataFrame:
         for c in TAX_CODES:
             hit = (F.col("type") == type_name) & (code == c)
             aggs.append(F.coalesce(F.sum(F.when(hit, amount)), zero).alias(f"{kind}_{c.lower()}"))
-    rows = order_rows(ledger).select("order_id", "type", parse_money("amount").alias("amt"),
-                                     tax_code("description").alias("code"))
+    is_tax = F.col("type").isin(ORDER_AMOUNT_TAX, SHIPPING_TAX)
+    rows = order_rows(ledger).select(
+        "order_id", "type", F.when(is_tax, parse_money("amount")).alias("amt"),
+        F.when(is_tax, tax_code("description")).alias("code"))
     agg = rows.groupBy("order_id").agg(*aggs)
     money = [f"{k}_{c.lower()}" for k in ("product", "shipping") for c in TAX_CODES]
     total_p = sum((F.col(f"product_{c.lower()}") for c in TAX_CODES[1:]),
