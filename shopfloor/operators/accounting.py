@@ -148,7 +148,7 @@ def tax_code(description) -> Column:
     """Text inside the last parentheses of a description: 'Product tax (QST)' -> 'QST'."""
     d = F.col(description) if isinstance(description, str) else description
     # Anchored, so a description without parentheses fails in one linear pass.
-    return F.regexp_extract(d, r"^.*\(([^)]*)\)", 1)
+    return F.regexp_extract(d, r"(?s)^.*\(([^)]*)\)", 1)
 
 
 def tax_summary(ledger: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 -- Product and shipping tax per order and tax code, before refunds (DuckDB).
 WITH r AS (
     SELECT order_id, type,
-           regexp_extract(description, '.*\(([^)]*)\)', 1) AS code,
+           regexp_extract(description, '(?s)^.*\(([^)]*)\)', 1) AS code,
            TRY_CAST(regexp_replace(amount, '[$,]', '', 'g') AS DECIMAL(18, 2)) AS amt
     FROM ledger
     WHERE order_id IS NOT NULL AND order_id <> '' AND order_id <> '-'
