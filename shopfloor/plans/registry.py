@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopfloor.plans import accounting, catalogue, cycle, orders, shipping, streams, support
+from shopfloor.plans import accounting, catalogue, cycle, orders, reports, shipping, streams, support
 
 QUERIES = {
     "order_financials": accounting.order_financials,
@@ -63,4 +63,5 @@ QUERIES = {
     "scan_stream": streams.scan_stream,
     "auto_reply_stream": streams.auto_reply_stream,
     "order_cycle_replay": cycle.order_cycle_replay,
+    "workflow_summary": reports.workflow_summary,
 }

@@ -93,3 +93,25 @@ def test_manifest_and_import_ledger(spark, small_dir, scratch):
         F.col("reference").alias("order_number"))
     again = shipping.export_manifest_job(spark, small_dir, AS_OF.date(), numbers)
     assert again.filter("already").count() == n
+
+
+def test_workflow_summary_counts(spark, small_dir):
+    from shopfloor.plans import reports
+    rows = {r["workflow"]: r for r in reports.workflow_summary(spark, small_dir).collect()}
+    assert set(rows) == {"acceptance", "post_labels", "parcel_labels", "tracking", "cancellation"}
+    for r in rows.values():
+        assert r["found"] == r["succeeded"] + r["failed"] + r["undecided"]
+    assert rows["acceptance"]["found"] == orders.acceptance_outcomes(spark, small_dir).count()
+
+
+def test_cancellation_and_artifact_events(spark, small_dir):
+    out = shipping.cancellation_outcomes(spark, small_dir)
+    changes, history = shipping.cancellation_events(out, AS_OF)
+    decided = out.filter("outcome in ('cancelled', 'refund_requested', 'cancellation_failed')").count()
+    assert changes.count() == decided
+    assert history.filter("status not in ('shipment_cancelled', 'refund_requested')").count() == 0
+    arts = shipping.label_artifacts(spark, small_dir)
+    hist, failures = shipping.artifact_events(arts)
+    ok = arts.filter("success").count()
+    assert hist.count() == 2 * ok
+    assert failures.count() == arts.filter("not success").count()
