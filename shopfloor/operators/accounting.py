@@ -10,12 +10,13 @@ final aggregate. Partial aggregation makes a hot order id harmless.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.columns import (
     MONEY, int_or_null, parse_ledger_date, parse_ledger_timestamp, parse_money, strip_ws,
 )
+from shopfloor.operators.common import rank_within
 
 # Ledger row types that feed the order measures, as exported by the marketplace.
 ORDER_AMOUNT = "Order amount"
@@ -101,13 +102,11 @@ def order_statement_rows(ledger: DataFrame) -> DataFrame:
 
     Rows of ignored types and unparsable amounts stay in the statement.
     """
-    w = Window.partitionBy("order_id").orderBy(F.col("row_no"))
-    return order_rows(ledger).select(
-        "order_id", "row_no",
-        F.row_number().over(w).cast("int").alias("seq"),
-        "creation_date", "type", "description", "amount",
-        parse_money("amount").alias("amount_value"),
-    )
+    rows = order_rows(ledger).select("order_id", "row_no", "creation_date", "type", "description",
+                                     "amount")
+    return rank_within(rows, "order_id", "row_no", "seq").select(
+        "order_id", "row_no", "seq", "creation_date", "type", "description", "amount",
+        parse_money("amount").alias("amount_value"))
 
 
 def order_statements(ledger: DataFrame) -> DataFrame:

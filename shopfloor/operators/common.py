@@ -109,3 +109,22 @@ def dense_index(df: DataFrame, order: Sequence[str], name: str, start: int = 0)
     from pyspark.sql.types import LongType, StructField, StructType
     return df.sparkSession.createDataFrame(
         indexed, StructType(list(schema.fields) + [StructField(name, LongType(), False)]))
+
+
+def rank_within(df: DataFrame, key: str, order_col: str, name: str,
+                bucket_width: int = 1 << 16) -> DataFrame:
+    """1-based position of each row within its ``key`` by a unique numeric ``order_col``.
+
+    Rows are cut into buckets of ``order_col`` values; a row's position is the number
+    of the key's rows in earlier buckets plus its position inside its bucket. The
+    per-bucket counts are a partial aggregation and the windows run over (key,
+    bucket), so no task sees more than one bucket of a key however large the key is.
+    """
+    b = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_width)).cast("long"))
+    counts = b.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(key, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy(key, "_bucket").orderBy(order_col)
+    return b.join(offsets, [key, "_bucket"]) \
+        .withColumn(name, (F.col("_off") + F.row_number().over(inside)).cast("int")) \
+        .drop("_bucket", "_off")

@@ -141,3 +141,12 @@ def test_offers_and_components(spark):
     assert len({r["component_id"] for r in rows}) == 3
     assert {r["specs"] for r in rows} == {None, '{"speed": 3200}'}
     assert cat.components_by_name(reg, spark.createDataFrame([("RAM 8GB",)], "name string")).count() == 2
+
+
+def test_rank_within_buckets(spark):
+    from shopfloor.operators.common import rank_within
+    rows = [("hot", i * 3) for i in range(200)] + [("cold", 5), ("cold", 1)]
+    df = spark.createDataFrame(rows, "k string, n long")
+    got = {(r["k"], r["n"]): r["pos"] for r in rank_within(df, "k", "n", "pos", bucket_width=7).collect()}
+    assert [got[("hot", i * 3)] for i in range(200)] == list(range(1, 201))
+    assert (got[("cold", 1)], got[("cold", 5)]) == (1, 2)
