@@ -6,6 +6,8 @@ keeps them unique and increasing without pulling rows into one partition.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +48,14 @@ def new_events_only(events: DataFrame, history: DataFrame) -> DataFrame:
     """Drop events already recorded (same order, status and time), so reruns append nothing."""
     return events.join(history.select("order_id", "status", "timestamp"),
                        ["order_id", "status", "timestamp"], "left_anti")
+
+
+def materialize(df: DataFrame, runs_dir: str) -> DataFrame:
+    """Write a run's decisions once and read them back.
+
+    Later appends to the logs the decisions came from cannot change them, and the
+    lineage is cut before anything is appended.
+    """
+    path = f"{runs_dir.rstrip('/')}/run={uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -430,3 +430,31 @@ def parcel_labels(queue: DataFrame, order_docs: DataFrame, api_calls: DataFrame)
         F.when(ok, F.concat(F.col("order_id"), F.lit("_"), F.col("pin"), F.lit(".pdf"))).alias("file_name"),
         F.when(ok, F.col("lbl")).alias("label"),
         F.when(outcome == "failed", F.col("err")).alias("error"))
+
+
+SHIPMENT_COLUMNS = ("shipment_id", "order_id", "tracking_pin", "label_pdf_path", "label_url",
+                    "created_at", "status", "notes")
+
+
+def update_shipments(shipments: DataFrame, changes: DataFrame) -> DataFrame:
+    """Shipments with per-order changes applied: every shipment column present in
+    ``changes`` (one row per order) takes the change's value where it is not null."""
+    cols = [c for c in SHIPMENT_COLUMNS if c in changes.columns and c not in ("order_id", "shipment_id")]
+    ch = changes.select("order_id", *[F.col(c).alias(f"_new_{c}") for c in cols])
+    j = shipments.join(ch, "order_id", "left")
+    return j.select(*[F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in cols else F.col(c)
+                      for c in shipments.columns])
+
+
+def new_shipment_rows(decisions: DataFrame, base_id, label_dir: str) -> DataFrame:
+    """Shipment rows created for labelled orders (``order_id, outcome, tracking_pin,
+    label_href, first_attempt_at``): pin, label URL and file path only on success."""
+    ok = F.col("outcome") == "label_created"
+    return decisions.select(
+        (base_id + F.monotonically_increasing_id()).alias("shipment_id"), "order_id",
+        F.when(ok, F.col("tracking_pin")).alias("tracking_pin"),
+        F.when(ok, F.concat(F.lit(label_dir.rstrip("/") + "/"), F.col("order_id"), F.lit(".pdf")))
+        .alias("label_pdf_path"),
+        F.when(ok, F.col("label_href")).alias("label_url"),
+        F.col("first_attempt_at").alias("created_at"),
+        F.lit(None).cast("string").alias("status"), F.lit(None).cast("string").alias("notes"))

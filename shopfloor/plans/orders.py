@@ -98,14 +98,16 @@ def run_shipped_order_import(order_docs: DataFrame, history: DataFrame, out_dir:
 
     Appending the history rows makes the orders "stored", so a rerun adds nothing.
     """
-    new = ops.new_shipping_orders(order_docs, history)
+    new = logs.materialize(ops.new_shipping_orders(order_docs, history), f"{out_dir}/import_runs")
     new.write.mode("append").parquet(f"{out_dir}/orders")
     ops.flatten_order_lines(new).write.mode("append").parquet(f"{out_dir}/order_lines")
     events = new.select("order_id", F.lit(ops.ACCEPTED).alias("status"),
                         F.lit(None).cast("string").alias("notes"),
                         F.lit(as_of).cast("timestamp").alias("timestamp"))
     logs.history_rows(events, history).write.mode("append").parquet(f"{out_dir}/status_history")
-    return ops.shipped_order_import(order_docs, history)
+    return new.select("order_id", "fetched_at", "created_date",
+                      F.size("order_lines").cast("int").alias("line_count"),
+                      F.try_element_at("order_lines", F.lit(1))["offer_sku"].alias("first_sku"))
 
 
 def order_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +140,7 @@ def acceptance_run(order_docs: DataFrame, history: DataFrame, api_calls: DataFra
 
 
 def record_acceptance(result: DataFrame, history: DataFrame, history_path: str,
-                      failures_path: str) -> None:
+                      failures_path: str, runs_dir: str | None = None) -> None:
     """Append one history row per decided order and a dead letter per failed one.
 
     Undecided orders stay queued. A rerun over the same input appends nothing:
@@ -147,11 +149,31 @@ def record_acceptance(result: DataFrame, history: DataFrame, history_path: str,
     decided = result.filter(F.col("outcome").isNotNull()).select(
         "order_id", F.col("outcome").alias("status"),
         F.lit(None).cast("string").alias("notes"), F.col("decided_at").alias("timestamp"))
-    decided = logs.new_events_only(decided, history).cache()
+    decided = logs.materialize(logs.new_events_only(decided, history),
+                               runs_dir or f"{history_path.rstrip('/')}_runs")
     logs.history_rows(decided, history).write.mode("append").parquet(history_path)
     failed = decided.filter(F.col("status") == "acceptance_failed").select(
         F.col("order_id").alias("related_id"), F.lit("OrderAcceptance").alias("process_name"),
         F.lit("acceptance failed").alias("details"), F.lit(None).cast("string").alias("payload"),
         "timestamp")
     logs.failure_rows(failed).write.mode("append").parquet(failures_path)
-    decided.unpersist()
+
+
+def run_order_migration(order_docs: DataFrame, history: DataFrame, out_dir: str) -> DataFrame:
+    """Backfill writes: the pending orders with their raw documents (last landing wins)
+    and one status_history row per order with its backfilled status, at the
+    document's landing time. Ids found only in the logs are ignored."""
+
+    def by_state(state: str) -> DataFrame:
+        return order_docs.filter(F.col("order_state") == state)
+
+    result = logs.materialize(
+        ops.backfill_orders(by_state("WAITING_ACCEPTANCE"), by_state("SHIPPING"), by_state("SHIPPED")),
+        f"{out_dir}/migration_runs")
+    docs = common.latest_documents(by_state("WAITING_ACCEPTANCE"))
+    docs.write.mode("overwrite").parquet(f"{out_dir}/orders")
+    events = result.select("order_id", "status", F.lit("backfill").alias("notes"),
+                           F.col("fetched_at").alias("timestamp"))
+    logs.history_rows(logs.new_events_only(events, history), history) \
+        .write.mode("append").parquet(f"{out_dir}/status_history")
+    return result

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.operators import exports as exp
 from shopfloor.operators import logs
+from shopfloor.operators import quality as qa
 from shopfloor.operators import orders as ops
 from shopfloor.operators import shipping as shp
 from shopfloor.plans.orders import DEFAULT_AS_OF
@@ -156,11 +158,7 @@ def parcel_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(outcomes: DataFrame, run_id: str) -> DataFrame:
     """Orders found, succeeded and failed in one workflow run."""
-    return outcomes.agg(
-        F.count(F.lit(1)).alias("found"),
-        F.count_if(F.col("outcome") == "label_created").alias("succeeded"),
-        F.count_if(F.col("outcome") == "failed").alias("failed"),
-    ).withColumn("run_id", F.lit(run_id))
+    return qa.workflow_summary(outcomes, "label_created").withColumn("run_id", F.lit(run_id))
 
 
 def address_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,3 +201,97 @@ def export_label_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Store(spark, data_dir)
     return exp.apply_label_results(s.order_export, s.api_calls).select(
         "order_number", "offer_sku", "quantity", "status", "tracking_number")
+
+
+def _append_history(events: DataFrame, history: DataFrame, history_path: str) -> None:
+    """Append history events not recorded yet (events must already be materialized)."""
+    logs.history_rows(logs.new_events_only(events, history), history).write.mode("append").parquet(history_path)
+
+
+def _append_failures(failures: DataFrame, failures_path: str) -> None:
+    logs.failure_rows(failures).write.mode("append").parquet(failures_path)
+
+
+def record_label_creation(spark: SparkSession, order_docs: DataFrame, history: DataFrame,
+                          shipments: DataFrame, api_calls: DataFrame, store_dir: str,
+                          shipments_out: str, label_dir: str) -> DataFrame:
+    """Label creation with its writes: a shipment row per decided order (pin, label URL
+    and file path on success), label_created or shipping_failed in the history, a
+    process failure per failed order. Shipments go to the new snapshot
+    ``shipments_out``; history and failures are appended under ``store_dir``. A
+    failed order keeps its row and never requeues, so a rerun over the same calls
+    records nothing twice."""
+    queue = ops.shippable_orders(order_docs, history, shipments)
+    decided = logs.materialize(shp.decide_labels(api_calls, order_docs, require_label=False)
+                               .join(queue.select("order_id"), "order_id", "left_semi"),
+                               f"{store_dir}/label_runs")
+    rows = shp.new_shipment_rows(decided, logs.next_id_base(shipments, "shipment_id"), label_dir)
+    shipments.select(*shp.SHIPMENT_COLUMNS).unionByName(rows.select(*shp.SHIPMENT_COLUMNS)) \
+        .write.mode("errorifexists").parquet(shipments_out)
+    events = decided.select("order_id", F.col("outcome").alias("status"),
+                            F.col("failure_process").alias("notes"), F.col("decided_at").alias("timestamp"))
+    _append_history(events, history, f"{store_dir}/status_history")
+    _append_failures(decided.filter(F.col("outcome") == "shipping_failed").select(
+        F.col("order_id").alias("related_id"), F.col("failure_process").alias("process_name"),
+        F.lit("label not created").alias("details"),
+        F.to_json(F.struct("attempts", "deciding_call_id")).alias("payload"),
+        F.col("decided_at").alias("timestamp")), f"{store_dir}/process_failures")
+    return decided.select("order_id", "outcome", "tracking_pin", "label_href", "failure_process")
+
+
+def record_tracking(result: DataFrame, history: DataFrame, store_dir: str) -> None:
+    """Append shipped / tracking_failed history rows and a process failure naming the
+    failed stage. Undecided shipments stay queued; a rerun records nothing twice."""
+    decided = logs.materialize(result.filter(F.col("outcome").isNotNull()), f"{store_dir}/tracking_runs")
+    events = decided.select("order_id", F.col("outcome").alias("status"), F.col("stage").alias("notes"),
+                            F.col("decided_at").alias("timestamp"))
+    _append_history(events, history, f"{store_dir}/status_history")
+    _append_failures(decided.filter(F.col("outcome") == "tracking_failed").select(
+        F.col("order_id").alias("related_id"), F.lit("TrackingUpdate").alias("process_name"),
+        F.col("stage").alias("details"), F.col("request_json").alias("payload"),
+        F.col("decided_at").alias("timestamp")), f"{store_dir}/process_failures")
+
+
+def record_cancellations(shipments: DataFrame, outcomes: DataFrame, history: DataFrame,
+                         store_dir: str, shipments_out: str, as_of: dt.datetime) -> None:
+    """Set shipment status and notes for decided cancellations (a new snapshot) and
+    append shipment_cancelled / refund_requested history rows; failed refunds leave
+    the status as it was."""
+    changes, events = cancellation_events(logs.materialize(outcomes, f"{store_dir}/cancellation_runs"), as_of)
+    shp.update_shipments(shipments, changes).write.mode("errorifexists").parquet(shipments_out)
+    _append_history(events, history, f"{store_dir}/status_history")
+
+
+def record_parcel_labels(results: DataFrame, history: DataFrame, store_dir: str,
+                         as_of: dt.datetime, run_id: str) -> DataFrame:
+    """Write the label table keyed by file name, append label_created then shipped per
+    success (one second apart at ``as_of``), a process failure per failure, and return
+    the run summary (orders found, succeeded, failed)."""
+    results = logs.materialize(results, f"{store_dir}/parcel_runs")
+    ok = results.filter(F.col("outcome") == "label_created")
+    ok.select("file_name", "order_id", "tracking_pin", "label").write.mode("append") \
+        .parquet(f"{store_dir}/labels")
+    ts = F.lit(as_of).cast("timestamp")
+    events = ok.select("order_id", F.explode(F.array(
+        F.struct(F.lit("label_created").alias("status"), ts.alias("timestamp")),
+        F.struct(F.lit("shipped").alias("status"), (ts + F.expr("INTERVAL 1 SECOND")).alias("timestamp"))
+    )).alias("e"), F.col("tracking_pin").alias("notes")).select("order_id", "e.status", "notes", "e.timestamp")
+    _append_history(events, history, f"{store_dir}/status_history")
+    _append_failures(results.filter(F.col("outcome") == "failed").select(
+        F.col("order_id").alias("related_id"), F.lit("ParcelLabel").alias("process_name"),
+        F.col("error").alias("details"), F.lit(None).cast("string").alias("payload"),
+        ts.alias("timestamp")), f"{store_dir}/process_failures")
+    return run_summary(results, run_id)
+
+
+def run_export_label_results(export: DataFrame, api_calls: DataFrame, out_path: str,
+                             log_path: str) -> DataFrame:
+    """Rewrite the order export with the label results (awaiting rows become Shipped or
+    Failed, even when nothing succeeded) and log each changed row."""
+    updated = exp.apply_label_results(export, api_calls)
+    updated.write.mode("overwrite").option("header", True).csv(out_path)
+    changed = updated.join(export.select("order_number", F.col("status").alias("_before")).distinct(),
+                           "order_number").filter(F.col("status") != F.col("_before"))
+    changed.select("order_number", "offer_sku", "status", "tracking_number").distinct() \
+        .write.mode("append").parquet(log_path)
+    return updated

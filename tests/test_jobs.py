@@ -115,3 +115,89 @@ def test_cancellation_and_artifact_events(spark, small_dir):
     ok = arts.filter("success").count()
     assert hist.count() == 2 * ok
     assert failures.count() == arts.filter("not success").count()
+
+
+def _store_copy(spark, src, dst, names):
+    s = Store(spark, src)
+    for n in names:
+        getattr(s, n).write.parquet(os.path.join(dst, n))
+
+
+def test_label_creation_records_once(spark, small_dir, scratch):
+    s = Store(spark, small_dir)
+    _store_copy(spark, small_dir, scratch, ["status_history"])
+    def hist():
+        return spark.read.parquet(os.path.join(scratch, "status_history"))
+    out = shipping.record_label_creation(spark, s.order_docs, hist(), s.shipments, s.api_calls, scratch,
+                                         os.path.join(scratch, "shipments_v1"), "labels")
+    n = out.count()
+    ships = spark.read.parquet(os.path.join(scratch, "shipments_v1"))
+    assert ships.count() == s.shipments.count() + n
+    assert ships.select("shipment_id").distinct().count() == ships.count()
+    after = hist().count()
+    again = shipping.record_label_creation(spark, s.order_docs, hist(), ships, s.api_calls, scratch,
+                                           os.path.join(scratch, "shipments_v2"), "labels")
+    assert again.count() == 0 and hist().count() == after
+
+
+def test_tracking_records_once(spark, small_dir, scratch):
+    s = Store(spark, small_dir)
+    _store_copy(spark, small_dir, scratch, ["status_history"])
+    hist_path = os.path.join(scratch, "status_history")
+    result = shipping.shp.tracking_update(
+        shipping.ops.tracking_queue(s.shipments, spark.read.parquet(hist_path)).join(
+            s.shipments.select("shipment_id", "created_at"), "shipment_id"), s.api_calls)
+    decided = result.filter("outcome is not null").count()
+    before = spark.read.parquet(hist_path).count()
+    shipping.record_tracking(result, spark.read.parquet(hist_path), scratch)
+    assert spark.read.parquet(hist_path).count() == before + decided
+    again = shipping.shp.tracking_update(
+        shipping.ops.tracking_queue(s.shipments, spark.read.parquet(hist_path)).join(
+            s.shipments.select("shipment_id", "created_at"), "shipment_id"), s.api_calls)
+    assert again.filter("outcome is not null").count() == 0
+
+
+def test_cancellations_update_snapshot(spark, small_dir, scratch):
+    s = Store(spark, small_dir)
+    _store_copy(spark, small_dir, scratch, ["status_history"])
+    outcomes = shipping.cancellation_outcomes(spark, small_dir)
+    shipping.record_cancellations(s.shipments, outcomes, spark.read.parquet(os.path.join(scratch, "status_history")),
+                                  scratch, os.path.join(scratch, "shipments_v1"), AS_OF)
+    snap = {r["order_id"]: r["status"] for r in spark.read.parquet(os.path.join(scratch, "shipments_v1")).collect()}
+    for r in outcomes.collect():
+        if r["order_id"] in snap and r["outcome"] in ("cancelled", "refund_requested", "cancellation_failed"):
+            assert snap[r["order_id"]] == r["outcome"]
+
+
+def test_parcel_labels_and_export_results(spark, small_dir, scratch):
+    s = Store(spark, small_dir)
+    _store_copy(spark, small_dir, scratch, ["status_history"])
+    results = shipping.parcel_label_job(spark, small_dir)
+    summary = shipping.record_parcel_labels(results, spark.read.parquet(os.path.join(scratch, "status_history")),
+                                            scratch, AS_OF, "run-1").first()
+    assert summary["found"] == results.count()
+    assert summary["succeeded"] == results.filter("outcome = 'label_created'").count()
+    updated = shipping.run_export_label_results(s.order_export, s.api_calls, os.path.join(scratch, "export"),
+                                                os.path.join(scratch, "export_log"))
+    written = spark.read.option("header", True).csv(os.path.join(scratch, "export"))
+    assert written.count() == s.order_export.count() == updated.count()
+
+
+def test_order_migration_writes(spark, small_dir, scratch):
+    s = Store(spark, small_dir)
+    result = orders.run_order_migration(s.order_docs, s.status_history, scratch)
+    assert spark.read.parquet(os.path.join(scratch, "orders")).count() == result.count()
+    assert spark.read.parquet(os.path.join(scratch, "status_history")).count() == result.count()
+
+
+def test_tracking_failures_are_recorded(spark, small_dir, scratch):
+    s = Store(spark, small_dir)
+    _store_copy(spark, small_dir, scratch, ["status_history"])
+    hist_path = os.path.join(scratch, "status_history")
+    result = shipping.shp.tracking_update(
+        shipping.ops.tracking_queue(s.shipments, spark.read.parquet(hist_path)).join(
+            s.shipments.select("shipment_id", "created_at"), "shipment_id"), s.api_calls)
+    failed = result.filter("outcome = 'tracking_failed'").count()
+    shipping.record_tracking(result, spark.read.parquet(hist_path), scratch)
+    got = spark.read.parquet(os.path.join(scratch, "process_failures")).count() if failed else 0
+    assert got == failed
