@@ -19,13 +19,14 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--out", help="write the result as Parquet here")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     run.add_argument("--master", help="Spark master, e.g. local[8]; leave unset under spark-submit")
+    run.add_argument("--cluster", action="store_true", help="use the large-store session settings")
     args = parser.parse_args(argv)
     if args.cmd == "list":
         for name in sorted(QUERIES):
             doc = (QUERIES[name].__doc__ or "").strip().splitlines()
             print(f"{name:28s} {doc[0] if doc else ''}")
         return
-    spark = build_session(args.master)
+    spark = build_session(args.master, cluster=args.cluster)
     df = QUERIES[args.query](spark, args.data)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

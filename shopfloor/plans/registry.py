@@ -64,4 +64,6 @@ QUERIES = {
     "auto_reply_stream": streams.auto_reply_stream,
     "order_cycle_replay": cycle.order_cycle_replay,
     "workflow_summary": reports.workflow_summary,
+    "unmapped_line_skus": catalogue.unmapped_line_skus,
+    "work_order_gaps": catalogue.work_order_gaps,
 }

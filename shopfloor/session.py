@@ -15,17 +15,33 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for very large stores (tens of terabytes on hundreds of executors):
+# many shuffle partitions that adaptive execution coalesces to ~256 MB each, large
+# scan splits, skew splitting for hot orders, and RocksDB for streaming state.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "20000",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "shopfloor",
-                  conf: dict[str, str] | None = None) -> SparkSession:
+                  conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
     """Create (or reuse) a session with UTC time and adaptive execution on.
 
-    On a cluster, leave ``master`` unset so spark-submit decides; local runs pass
-    ``local[N]``.
+    On a cluster, leave ``master`` unset so spark-submit decides and pass
+    ``cluster=True`` for the large-store settings; local runs pass ``local[N]``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    base = {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {})}
+    for key, value in {**base, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -201,3 +201,13 @@ def test_tracking_failures_are_recorded(spark, small_dir, scratch):
     shipping.record_tracking(result, spark.read.parquet(hist_path), scratch)
     got = spark.read.parquet(os.path.join(scratch, "process_failures")).count() if failed else 0
     assert got == failed
+
+
+def test_side_reports(spark, odd_dir):
+    from shopfloor.plans import catalogue
+    gaps = catalogue.work_order_gaps(spark, odd_dir)
+    wo = catalogue.work_orders(spark, odd_dir).select("order_id").distinct()
+    assert gaps.join(wo, "order_id", "left_semi").count() == 0
+    assert set(r["problem"] for r in gaps.collect()) <= {"no_lines", "unknown_sku"}
+    unmapped = catalogue.unmapped_line_skus(spark, odd_dir)
+    assert unmapped.filter("lines < 1 or orders < 1").count() == 0
