@@ -65,6 +65,11 @@ def current_queues(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_order_queues(spark: SparkSession, history_path: str, order_docs: DataFrame, shipments: DataFrame,
                      work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    run_to_end(start_order_queue_stream(spark, history_path, order_docs, shipments, f"{work_dir}/queues",
+    """Drain the history with the stored and shipped order ids written once to the
+    work folder, so each micro-batch joins small stored tables."""
+    order_docs.select("order_id").distinct().write.mode("overwrite").parquet(f"{work_dir}/orders")
+    shipments.select("order_id").distinct().write.mode("overwrite").parquet(f"{work_dir}/shipped")
+    docs, ships = spark.read.parquet(f"{work_dir}/orders"), spark.read.parquet(f"{work_dir}/shipped")
+    run_to_end(start_order_queue_stream(spark, history_path, docs, ships, f"{work_dir}/queues",
                                         f"{work_dir}/checkpoint", max_files_per_trigger))
     return current_queues(spark, f"{work_dir}/queues")

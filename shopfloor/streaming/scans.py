@@ -70,6 +70,10 @@ def stream_results(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_scan_stream(spark: SparkSession, scans_path: str, requirements: DataFrame, work_dir: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    run_to_end(start_scan_stream(spark, scans_path, requirements, f"{work_dir}/results",
+    """Drain the scans with the work orders written once to the work folder, so every
+    micro-batch joins a stored table instead of recomputing it."""
+    requirements.write.mode("overwrite").parquet(f"{work_dir}/work_orders")
+    fixed = spark.read.parquet(f"{work_dir}/work_orders")
+    run_to_end(start_scan_stream(spark, scans_path, fixed, f"{work_dir}/results",
                                  f"{work_dir}/checkpoint", max_files_per_trigger))
     return stream_results(spark, f"{work_dir}/results")
