@@ -223,3 +223,33 @@ def backfill_orders(pending: DataFrame, accepted: DataFrame, shipped: DataFrame)
     j = last.join(acc, "order_id", "left").join(shp, "order_id", "left")
     status = (F.when(F.col("_shp"), "shipped").when(F.col("_acc"), ACCEPTED).otherwise(PENDING))
     return j.select("order_id", "fetched_at", status.alias("status"))
+
+
+def assign_queue(latest: DataFrame, order_docs: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Queue of each order from its latest status: acceptance, labelling or tracking."""
+    docs = order_docs.select("order_id").distinct().withColumn("_doc", F.lit(True))
+    ships = shipments.select("order_id").distinct().withColumn("_ship", F.lit(True))
+    j = latest.join(docs, "order_id", "left").join(ships, "order_id", "left")
+    doc, ship = F.coalesce(F.col("_doc"), F.lit(False)), F.coalesce(F.col("_ship"), F.lit(False))
+    st = F.col("status")
+    queue = (F.when((st == "pending_acceptance") & doc, "acceptance")
+             .when((st == "accepted") & doc & ~ship, "labelling")
+             .when((st == "label_created") & ship, "tracking"))
+    return j.select("order_id", "status", "status_at", "history_id", queue.alias("queue"))
+
+
+# Age buckets of the queue report, as (column, lower bound in days, upper bound in days).
+AGE_BUCKETS = (("under_1d", 0, 1), ("d1_to_3", 1, 3), ("d3_to_7", 3, 7), ("over_7d", 7, None))
+
+
+def queue_aging(latest: DataFrame, order_docs: DataFrame, shipments: DataFrame, as_of) -> DataFrame:
+    """Orders per work queue at ``as_of``, with the oldest waiting time and age buckets
+    measured from the time the order entered its current status."""
+    q = assign_queue(latest, order_docs, shipments).filter(F.col("queue").isNotNull())
+    age = (F.lit(as_of).cast("timestamp").cast("double") - F.col("status_at").cast("double")) / 86400.0
+    buckets = []
+    for name, lo, hi in AGE_BUCKETS:
+        cond = age >= lo if hi is None else (age >= lo) & (age < hi)
+        buckets.append(F.count_if(cond).alias(name))
+    return q.groupBy("queue").agg(F.count(F.lit(1)).alias("orders"),
+                                  F.min("status_at").alias("oldest_since"), *buckets)

@@ -177,3 +177,10 @@ def run_order_migration(order_docs: DataFrame, history: DataFrame, out_dir: str)
     logs.history_rows(logs.new_events_only(events, history), history) \
         .write.mode("append").parquet(f"{out_dir}/status_history")
     return result
+
+
+def queue_aging(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Orders waiting in each work queue (acceptance, labelling, tracking) by age."""
+    s = Store(spark, data_dir)
+    latest = common.latest_status(s.status_history).select("order_id", "status", "status_at", "history_id")
+    return ops.queue_aging(latest, s.order_docs, s.shipments, as_of)

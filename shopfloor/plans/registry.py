@@ -66,4 +66,5 @@ QUERIES = {
     "workflow_summary": reports.workflow_summary,
     "unmapped_line_skus": catalogue.unmapped_line_skus,
     "work_order_gaps": catalogue.work_order_gaps,
+    "queue_aging": orders.queue_aging,
 }

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.operators.common import top_per_key
+from shopfloor.operators.orders import assign_queue
 from shopfloor.streaming.common import batch_sink, read_sink, run_to_end, stream_source
 
 QUEUE_SCHEMA = T.StructType([
@@ -22,19 +23,6 @@ QUEUE_SCHEMA = T.StructType([
 ])
 
 
-def assign_queue(latest: DataFrame, order_docs: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Queue of each order from its latest status: acceptance, labelling or tracking."""
-    docs = order_docs.select("order_id").distinct().withColumn("_doc", F.lit(True))
-    ships = shipments.select("order_id").distinct().withColumn("_ship", F.lit(True))
-    j = latest.join(docs, "order_id", "left").join(ships, "order_id", "left")
-    doc, ship = F.coalesce(F.col("_doc"), F.lit(False)), F.coalesce(F.col("_ship"), F.lit(False))
-    st = F.col("status")
-    queue = (F.when((st == "pending_acceptance") & doc, "acceptance")
-             .when((st == "accepted") & doc & ~ship, "labelling")
-             .when((st == "label_created") & ship, "tracking"))
-    return j.select("order_id", "status", "status_at", "history_id", queue.alias("queue"))
-
-
 def start_order_queue_stream(spark: SparkSession, history_path: str, order_docs: DataFrame,
                              shipments: DataFrame, out_dir: str, checkpoint: str,
                              max_files_per_trigger: int | None = None):
