@@ -211,3 +211,28 @@ def test_side_reports(spark, odd_dir):
     assert set(r["problem"] for r in gaps.collect()) <= {"no_lines", "unknown_sku"}
     unmapped = catalogue.unmapped_line_skus(spark, odd_dir)
     assert unmapped.filter("lines < 1 or orders < 1").count() == 0
+
+
+def test_replies_append_and_update(spark, small_dir):
+    from shopfloor.operators import support as sup
+    threads = Store(spark, small_dir).threads
+    msgs = sup.landed_messages(threads)
+    conv = sup.conversations(msgs, sup.thread_headers(threads)).join(sup.conversation_state(msgs), "thread_id")
+    rows, updated, outbox = support.run_auto_replies(spark, msgs, conv, AS_OF)
+    due = sup.auto_reply_due(msgs, AS_OF).count()
+    assert rows.count() == outbox.count() == due
+    assert rows.filter("sender_id <> 'auto_reply_bot' or message_type <> 'auto_reply'").count() == 0
+    before = {r["thread_id"]: r["status"] for r in conv.collect()}
+    after = {r["thread_id"]: (r["status"], r["last_message_at"]) for r in updated.collect()}
+    replied = {r["thread_id"] for r in outbox.collect()}
+    for t in replied:
+        assert after[t][0] == before[t]                       # auto-replies keep the status
+        assert after[t][1] == AS_OF.replace(tzinfo=None)
+    # with the replies stored, the same run finds the second template only
+    again = sup.auto_reply_due(sup.message_columns(msgs).unionByName(rows), AS_OF)
+    assert again.filter("template = 1").count() == 0
+    manual = sup.manual_replies(msgs, AS_OF, "ok").select("thread_id", "body")
+    mrows, mupdated, _ = support.run_manual_replies(spark, conv, manual, AS_OF)
+    statuses = {r["thread_id"]: r["status"] for r in mupdated.collect()}
+    assert all(statuses[r["thread_id"]] == "read" for r in manual.collect())
+    assert mrows.filter("sender_id <> 'tech_01'").count() == 0
