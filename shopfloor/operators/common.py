@@ -51,9 +51,15 @@ def first_calls(calls: DataFrame, service: str, endpoint: str) -> DataFrame:
     return top_per_key(sel, ["related_id"], [F.col("timestamp"), F.col("call_id")])
 
 
+# Orders with more follow-up calls than this are salted across SALT_BUCKETS tasks.
+HOT_KEY_ROWS = 100_000
+SALT_BUCKETS = 64
+
+
 def follow_ups(anchors: DataFrame, calls: DataFrame, service: str, endpoint: str, k: int,
                anchor_key: str = "anchor_id", inclusive: bool = False,
-               partition_by: str | None = None) -> DataFrame:
+               partition_by: str | None = None, hot_key_rows: int = HOT_KEY_ROWS,
+               salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Each anchor row with its first ``k`` follow-up calls to an endpoint.
 
     ``anchors`` has ``related_id``, ``anchor_ts`` and a unique ``anchor_key``. The
@@ -61,29 +67,37 @@ def follow_ups(anchors: DataFrame, calls: DataFrame, service: str, endpoint: str
     ``f_status``, ``f_body``, ``f_payload`` and ``f_rank`` (1..k); an anchor without
     follow-ups keeps one row with nulls. Follow-ups come after the anchor in
     (timestamp, call_id) order, or at its timestamp or later when ``inclusive``.
-    The anchors are scanned once, and the partial window limit before the shuffle
-    keeps a hot order's follow-ups to ``k`` rows per task. ``partition_by`` names
-    the window's partition column when it is coarser than ``anchor_key`` but still
-    one anchor per value (e.g. ``related_id``), so a later grouping on it reuses the
-    shuffle.
+    ``partition_by`` names the ranking's partition column when it is coarser than
+    ``anchor_key`` but still one anchor per value (e.g. ``related_id``).
+
+    Hot orders: orders with more than ``hot_key_rows`` calls to the endpoint (found
+    by a partial aggregate; there are at most total/hot_key_rows of them) have their
+    calls spread over ``salt_buckets`` salts and their anchors repeated per salt, so
+    the join of a stuck order's calls runs in many tasks. The partial window limit
+    then keeps ``k`` rows per anchor per task before the shuffle.
     """
     sel = calls.filter((F.col("service") == service) & (F.col("endpoint") == endpoint)).select(
         F.col("related_id").alias("f_rel"), F.col("call_id").alias("f_id"),
         F.col("timestamp").alias("f_ts"), F.col("is_success").alias("f_ok"),
         F.col("status_code").alias("f_status"), F.col("response_body").alias("f_body"),
         F.col("request_payload").alias("f_payload"))
+    hot = sel.groupBy("f_rel").agg(F.count(F.lit(1)).alias("_n")) \
+        .filter(F.col("_n") > hot_key_rows).select("f_rel", F.lit(True).alias("_hot"))
+    sel = sel.join(hot, "f_rel", "left").withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("f_id"), F.lit(salt_buckets))).otherwise(0)) \
+        .drop("_hot")
     part = partition_by or anchor_key
     keys = anchors.select(*{"related_id", "anchor_ts", anchor_key, part})
-    cond = F.col("related_id") == F.col("f_rel")
+    keys = keys.join(hot.withColumnRenamed("f_rel", "related_id"), "related_id", "left").withColumn(
+        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+                           .otherwise(F.array(F.lit(0))))).drop("_hot")
+    cond = (F.col("related_id") == F.col("f_rel")) & (keys["_salt"] == sel["_salt"])
     if inclusive:
         cond = cond & (F.col("f_ts") >= F.col("anchor_ts"))
     else:
         cond = cond & ((F.col("f_ts") > F.col("anchor_ts")) | (
             (F.col("f_ts") == F.col("anchor_ts")) & (F.col("f_id") > F.col(anchor_key))))
-    # Inner join with the calls on the streamed side: adaptive execution can split a
-    # hot order's calls across tasks, and the partial window limit then keeps k rows
-    # per anchor before the shuffle.
-    hits = sel.join(keys, cond, "inner")
+    hits = sel.join(keys, cond, "inner").drop(sel["_salt"]).drop(keys["_salt"])
     w = Window.partitionBy(part).orderBy(F.col("f_ts"), F.col("f_id"))
     hits = hits.withColumn("f_rank", F.row_number().over(w)).filter(F.col("f_rank") <= k)
     hits = hits.select(F.col(part).alias("_part"), "f_id", "f_ts", "f_ok", "f_status", "f_body",

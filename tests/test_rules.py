@@ -150,3 +150,17 @@ def test_rank_within_buckets(spark):
     got = {(r["k"], r["n"]): r["pos"] for r in rank_within(df, "k", "n", "pos", bucket_width=7).collect()}
     assert [got[("hot", i * 3)] for i in range(200)] == list(range(1, 201))
     assert (got[("cold", 1)], got[("cold", 5)]) == (1, 2)
+
+
+def test_follow_ups_salted_equals_plain(spark, odd_dir):
+    """Salting hot orders (a tiny row budget makes every order hot) changes nothing."""
+    from shopfloor.operators.common import first_calls, follow_ups
+    from shopfloor.sources.tables import Store
+    calls = Store(spark, odd_dir).api_calls
+    anchors = first_calls(calls, "marketplace", "AcceptOrder").select(
+        "related_id", F.col("timestamp").alias("anchor_ts"), F.col("call_id").alias("anchor_id"))
+    cols = ["related_id", "anchor_id", "f_id", "f_rank"]
+    plain = follow_ups(anchors, calls, "marketplace", "GetOrder", 3).select(*cols).collect()
+    salted = follow_ups(anchors, calls, "marketplace", "GetOrder", 3, hot_key_rows=1,
+                        salt_buckets=5).select(*cols).collect()
+    assert sorted(plain, key=repr) == sorted(salted, key=repr)
