@@ -58,7 +58,7 @@ SALT_BUCKETS = 64
 
 def follow_ups(anchors: DataFrame, calls: DataFrame, service: str, endpoint: str, k: int,
                anchor_key: str = "anchor_id", inclusive: bool = False,
-               partition_by: str | None = None, hot_key_rows: int = HOT_KEY_ROWS,
+               partition_by: str | None = None, hot_key_rows: int | None = HOT_KEY_ROWS,
                salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Each anchor row with its first ``k`` follow-up calls to an endpoint.
 
@@ -74,15 +74,19 @@ def follow_ups(anchors: DataFrame, calls: DataFrame, service: str, endpoint: str
     by a partial aggregate; there are at most total/hot_key_rows of them) have their
     calls spread over ``salt_buckets`` salts and their anchors repeated per salt, so
     the join of a stuck order's calls runs in many tasks. The partial window limit
-    then keeps ``k`` rows per anchor per task before the shuffle.
+    then keeps ``k`` rows per anchor per task before the shuffle. ``hot_key_rows=None``
+    skips the detection (for inputs known to have no hot order).
     """
     sel = calls.filter((F.col("service") == service) & (F.col("endpoint") == endpoint)).select(
         F.col("related_id").alias("f_rel"), F.col("call_id").alias("f_id"),
         F.col("timestamp").alias("f_ts"), F.col("is_success").alias("f_ok"),
         F.col("status_code").alias("f_status"), F.col("response_body").alias("f_body"),
         F.col("request_payload").alias("f_payload"))
-    hot = sel.groupBy("f_rel").agg(F.count(F.lit(1)).alias("_n")) \
-        .filter(F.col("_n") > hot_key_rows).select("f_rel", F.lit(True).alias("_hot"))
+    if hot_key_rows is None:
+        hot = sel.sparkSession.createDataFrame([], "f_rel string, _hot boolean")
+    else:
+        hot = sel.groupBy("f_rel").agg(F.count(F.lit(1)).alias("_n")) \
+            .filter(F.col("_n") > hot_key_rows).select("f_rel", F.lit(True).alias("_hot"))
     sel = sel.join(hot, "f_rel", "left").withColumn(
         "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("f_id"), F.lit(salt_buckets))).otherwise(0)) \
         .drop("_hot")
