@@ -1,6 +1,5 @@
 """Post-carrier label requests: the XML document round-trips to the row's columns."""
 
-import os
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
