@@ -236,3 +236,20 @@ def test_replies_append_and_update(spark, small_dir):
     statuses = {r["thread_id"]: r["status"] for r in mupdated.collect()}
     assert all(statuses[r["thread_id"]] == "read" for r in manual.collect())
     assert mrows.filter("sender_id <> 'tech_01'").count() == 0
+
+
+def test_shipments_snapshot_and_log_append(spark, small_dir, scratch):
+    from shopfloor.sources.files import append_logs
+    s = Store(spark, small_dir)
+    merged = shipping.shipment_merge(spark, small_dir)
+    out = os.path.join(scratch, "shipments_v2")
+    shipping.write_shipments_snapshot(merged, s.shipments, out)
+    snap = spark.read.parquet(out)
+    assert snap.count() == merged.count()
+    assert snap.select("shipment_id").distinct().count() == snap.count()
+    assert snap.select("order_id").distinct().count() == snap.count()
+    events = spark.createDataFrame([("9-A", "note", {"k": "v"})], "related_id string, details string, payload map<string,string>")
+    append_logs(events, os.path.join(scratch, "failures"), json_columns=("payload",))
+    append_logs(events, os.path.join(scratch, "failures"), json_columns=("payload",))
+    rows = spark.read.parquet(os.path.join(scratch, "failures")).collect()
+    assert len(rows) == 2 and rows[0]["payload"] == '{"k":"v"}'
