@@ -56,6 +56,12 @@ HOT_KEY_ROWS = 100_000
 SALT_BUCKETS = 64
 
 
+def hot_orders(calls: DataFrame, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Orders with more than ``min_rows`` logged calls (``f_rel``, ``_hot``)."""
+    return calls.groupBy(F.col("related_id").alias("f_rel")).agg(F.count(F.lit(1)).alias("_n")) \
+        .filter(F.col("_n") > min_rows).select("f_rel", F.lit(True).alias("_hot"))
+
+
 def follow_ups(anchors: DataFrame, calls: DataFrame, service: str, endpoint: str, k: int,
                anchor_key: str = "anchor_id", inclusive: bool = False,
                partition_by: str | None = None, hot_key_rows: int | None = HOT_KEY_ROWS,
@@ -70,10 +76,11 @@ def follow_ups(anchors: DataFrame, calls: DataFrame, service: str, endpoint: str
     ``partition_by`` names the ranking's partition column when it is coarser than
     ``anchor_key`` but still one anchor per value (e.g. ``related_id``).
 
-    Hot orders: orders with more than ``hot_key_rows`` calls to the endpoint (found
-    by a partial aggregate; there are at most total/hot_key_rows of them) have their
-    calls spread over ``salt_buckets`` salts and their anchors repeated per salt, so
-    the join of a stuck order's calls runs in many tasks. The partial window limit
+    Hot orders: orders with more than ``hot_key_rows`` logged calls (found by a
+    partial aggregate over the whole log, the same subplan for every lookup of a
+    query so its shuffle can be reused; there are at most total/hot_key_rows of them)
+    have their calls spread over ``salt_buckets`` salts and their anchors repeated
+    per salt, so the join of a stuck order's calls runs in many tasks. The partial window limit
     then keeps ``k`` rows per anchor per task before the shuffle. ``hot_key_rows=None``
     skips the detection (for inputs known to have no hot order).
     """
@@ -85,8 +92,7 @@ def follow_ups(anchors: DataFrame, calls: DataFrame, service: str, endpoint: str
     if hot_key_rows is None:
         hot = sel.sparkSession.createDataFrame([], "f_rel string, _hot boolean")
     else:
-        hot = sel.groupBy("f_rel").agg(F.count(F.lit(1)).alias("_n")) \
-            .filter(F.col("_n") > hot_key_rows).select("f_rel", F.lit(True).alias("_hot"))
+        hot = hot_orders(calls, hot_key_rows)
     sel = sel.join(hot, "f_rel", "left").withColumn(
         "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("f_id"), F.lit(salt_buckets))).otherwise(0)) \
         .drop("_hot")
