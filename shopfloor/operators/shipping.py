@@ -458,3 +458,17 @@ def new_shipment_rows(decisions: DataFrame, base_id, label_dir: str) -> DataFram
         F.when(ok, F.col("label_href")).alias("label_url"),
         F.col("first_attempt_at").alias("created_at"),
         F.lit(None).cast("string").alias("status"), F.lit(None).cast("string").alias("notes"))
+
+
+def carrier_error_summary(api_calls: DataFrame) -> DataFrame:
+    """Post-carrier error replies per endpoint, code and description: replies, distinct
+    orders, first and last time seen."""
+    sel = api_calls.filter((F.col("service") == POST) & F.col("response_body").isNotNull()
+                           & (F.col("response_body") != ""))
+    r = parse_reply("response_body")
+    errs = sel.select("endpoint", "related_id", "timestamp", r["error_code"].alias("error_code"),
+                      r["error_description"].alias("error_description")) \
+        .filter(F.col("error_code").isNotNull())
+    return errs.groupBy("endpoint", "error_code", "error_description").agg(
+        F.count(F.lit(1)).alias("replies"), F.countDistinct("related_id").alias("orders"),
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))

@@ -67,4 +67,5 @@ QUERIES = {
     "unmapped_line_skus": catalogue.unmapped_line_skus,
     "work_order_gaps": catalogue.work_order_gaps,
     "queue_aging": orders.queue_aging,
+    "carrier_error_summary": shipping.carrier_error_summary,
 }

@@ -294,3 +294,8 @@ def run_export_label_results(export: DataFrame, api_calls: DataFrame, out_path:
     changed.select("order_number", "offer_sku", "status", "tracking_number").distinct() \
         .write.mode("append").parquet(log_path)
     return updated
+
+
+def carrier_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post-carrier error codes per endpoint with affected orders and first/last seen."""
+    return shp.carrier_error_summary(Store(spark, data_dir).api_calls)
