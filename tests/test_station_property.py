@@ -64,3 +64,18 @@ def test_replay_matches_simulation(spark, events, span):
     got = sorted((r["seq"], r["result"], list(r["missing"]) if r["missing"] is not None else None)
                  for r in ful.replay_station(scans, requirements, span).collect())
     assert got == simulate(rows)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 500)), min_size=1,
+                       max_size=60, unique_by=lambda t: t[1]),
+       width=st.integers(min_value=1, max_value=50))
+def test_rank_within_matches_sorting(spark, values, width):
+    from shopfloor.operators.common import rank_within
+    df = spark.createDataFrame(values, "k string, n long")
+    got = {(r["k"], r["n"]): r["pos"] for r in rank_within(df, "k", "n", "pos", width).collect()}
+    want = {}
+    for k in {k for k, _ in values}:
+        for i, n in enumerate(sorted(n for kk, n in values if kk == k)):
+            want[(k, n)] = i + 1
+    assert got == want
