@@ -27,10 +27,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.common import once_per_worker, read_vocabulary, shared_folder, stored, table
+from shopfloor.llm.common import once_per_worker, portions, read_vocabulary, shared_folder, stored, table
 
 END_ID = 2
-PORTION_BYTES = 4 << 20
 REMEMBERED_WORDS = 900_000
 HEADER = "shard int, block int, shard_start long, doc_ids array<long>, lengths array<int>"
 BLOCKS = f"{HEADER}, control binary, data binary"
@@ -109,17 +108,6 @@ class WordIds(dict):
         return np.insert(ids, bounds[1:], END_ID), np.diff(bounds) + 1
 
 
-def portions(batch: pa.RecordBatch, size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of about ``size`` bytes of text, one row at least."""
-    ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64))
-    at = 0
-    while at < batch.num_rows:
-        before = ends[at - 1] if at else 0
-        upto = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
-        yield batch.slice(at, upto - at)
-        at = upto
-
-
 def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Token ids of whole texts in doc_id order, as packed blocks of some MB of text."""
     spark = docs.sparkSession
