@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from shopfloor.llm.common import once_per_worker, portions, read_vocabulary, shared_folder, stored, table
 
 END_ID = 2
-REMEMBERED_WORDS = 900_000
+REMEMBERED_WORDS = 600_000
 HEADER = "shard int, block int, shard_start long, doc_ids array<long>, lengths array<int>"
 BLOCKS = f"{HEADER}, control binary, data binary"
 
@@ -91,9 +91,9 @@ class WordIds(dict):
 
     def ids_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, the end id behind each text, and their numbers."""
-        lists = pc.ascii_split_whitespace(texts)
+        lists = pc.ascii_split_whitespace(separated(texts))
         words = lists.flatten().dictionary_encode()
-        unique = words.dictionary.to_pylist()
+        unique = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         self.learn(unique)
         packed = list(map(self.__getitem__, unique))
         pool = np.frombuffer(b"".join(packed), "<u4")
@@ -102,12 +102,20 @@ class WordIds(dict):
         taken = sizes[word]
         ends = np.concatenate([[0], np.cumsum(taken)])
         # Where each word's ids lie in the pool, less where they go.
-        shift = (np.cumsum(sizes) - sizes)[word] - ends[:-1]
-        ids = pool[np.repeat(shift, taken) + np.arange(ends[-1])]
+        shift = ((np.cumsum(sizes) - sizes)[word] - ends[:-1]).astype(np.int32)
+        ids = pool[np.repeat(shift, taken) + np.arange(ends[-1], dtype=np.int32)]
         bounds = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])]
         return np.insert(ids, bounds[1:], END_ID), np.diff(bounds) + 1
 
 
+def separated(texts: pa.Array) -> pa.Array:
+    """The texts in lower case and with punctuation set off from the letters before it. The
+    vocabulary does both itself, so the ids stay the same, but fewer words are distinct. The
+    string of a special token, which is matched before that, is not touched."""
+    texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+    return pc.replace_substring_regex(texts, r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?*&%$#])", r"\1 \2")
+
+
 def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Token ids of whole texts in doc_id order, as packed blocks of some MB of text."""
     spark = docs.sparkSession
