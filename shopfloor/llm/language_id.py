@@ -35,7 +35,7 @@ LEAST_PROBABILITY = 0.5
 
 def trigram_classes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashed byte trigrams of the texts in lower case, in a row, and each one's bounds."""
-    texts = pc.utf8_lower(texts)
+    texts = pc.utf8_lower(pc.ascii_trim_whitespace(texts))
     sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
     # Two spaces between texts, and around them, keep every trigram inside one text.
     joined = ("  " + "  ".join(texts.to_pylist()) + "  ").encode()
