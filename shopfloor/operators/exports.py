@@ -91,12 +91,13 @@ def carrier_manifest(export: DataFrame, listings: DataFrame, as_of: dt.date,
         F.coalesce(F.col("already"), F.lit(False)).alias("already"))
 
 
-def apply_label_results(export: DataFrame, api_calls: DataFrame) -> DataFrame:
+def apply_label_results(export: DataFrame, api_calls: DataFrame, changed: str | None = None) -> DataFrame:
     """Write parcel-carrier label results back onto the export.
 
     Only awaiting rows change, from the order's latest ProcessShipment reply: a reply
     with packages makes the row Shipped with the first package's barcode as tracking
-    number; any other reply makes it Failed. Rows without a call are unchanged.
+    number; any other reply makes it Failed. Rows without a call are unchanged. With
+    ``changed``, a column of that name tells which rows were written to.
     """
     calls = api_calls.filter((F.col("service") == "carrier_parcel")
                              & (F.col("endpoint") == "ProcessShipment"))
@@ -114,4 +115,5 @@ def apply_label_results(export: DataFrame, api_calls: DataFrame) -> DataFrame:
     tracking = F.when(awaiting & has_call & F.col("_ok"), F.col("_pin")) \
         .otherwise(F.col("tracking_number"))
     return j.select(*[c for c in export.columns if c not in ("status", "tracking_number")],
-                    status.alias("status"), tracking.alias("tracking_number"))
+                    status.alias("status"), tracking.alias("tracking_number"),
+                    *([F.coalesce(awaiting & has_call, F.lit(False)).alias(changed)] if changed else []))

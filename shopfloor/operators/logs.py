@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HISTORY_COLUMNS = ("history_id", "order_id", "status", "notes", "timestamp")
@@ -44,6 +45,21 @@ def failure_rows(events: DataFrame, existing_failures: DataFrame | None = None)
         payload.alias("payload"), F.col("timestamp").cast("timestamp").alias("timestamp"))
 
 
+def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when nothing has been stored there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def append_failures(events: DataFrame, path: str) -> None:
+    """Append dead letters to the log at ``path``, numbered after the stored ones."""
+    failure_rows(events, stored_rows(events.sparkSession, path)).write.mode("append").parquet(path)
+
+
 def new_events_only(events: DataFrame, history: DataFrame) -> DataFrame:
     """Drop events already recorded (same order, status and time), so reruns append nothing."""
     return events.join(history.select("order_id", "status", "timestamp"),

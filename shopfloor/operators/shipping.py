@@ -238,14 +238,16 @@ def merge_shipments(shipments: DataFrame, changes: DataFrame) -> DataFrame:
 
     One row per order in either input. A change sets pin and label URL where it has
     values; an order without a shipment gets a new row (null shipment_id). A change
-    whose pin already belongs to another order's shipment is rejected and the row
-    stays as it was. Replaying the same changes gives the same table.
+    whose pin already belongs to another order's shipment, or to a change of an order
+    with a smaller id, is rejected and the row stays as it was. Replaying the same changes gives the same table.
     """
     ch = changes.select("order_id", F.col("tracking_pin").alias("c_pin"),
                         F.col("label_href").alias("c_href"))
     owners = shipments.filter(F.col("tracking_pin").isNotNull()).select(
         F.col("order_id").alias("owner"), F.col("tracking_pin").alias("c_pin"))
-    clash = ch.join(owners, "c_pin").filter(F.col("owner") != F.col("order_id")) \
+    first = ch.filter(F.col("c_pin").isNotNull()).groupBy("c_pin").agg(F.min("order_id").alias("owner"))
+    clash = ch.join(owners, "c_pin").filter(F.col("owner") != F.col("order_id")).select("order_id") \
+        .unionByName(ch.join(first, "c_pin").filter(F.col("owner") != F.col("order_id")).select("order_id")) \
         .select("order_id").distinct().withColumn("rejected", F.lit(True))
     ch = ch.join(clash, "order_id", "left")
     base = shipments.select("order_id", "shipment_id", "tracking_pin", "label_url")

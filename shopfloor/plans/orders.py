@@ -94,13 +94,18 @@ def shipped_order_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_shipped_order_import(order_docs: DataFrame, history: DataFrame, out_dir: str,
                              as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Store new SHIPPING orders with their raw documents and lines, and append one
-    'accepted' history row per newly stored order at ``as_of``.
+    'accepted' history row per newly stored order at ``as_of``. A line id is stored once,
+    as it first occurred.
 
     Appending the history rows makes the orders "stored", so a rerun adds nothing.
     """
     new = logs.materialize(ops.new_shipping_orders(order_docs, history), f"{out_dir}/import_runs")
     new.write.mode("append").parquet(f"{out_dir}/orders")
-    ops.flatten_order_lines(new).write.mode("append").parquet(f"{out_dir}/order_lines")
+    lines = ops.flatten_order_lines(new)
+    stored = logs.stored_rows(order_docs.sparkSession, f"{out_dir}/order_lines")
+    if stored is not None:
+        lines = lines.join(stored.select("order_line_id"), "order_line_id", "left_anti").select(*lines.columns)
+    lines.write.mode("append").parquet(f"{out_dir}/order_lines")
     events = new.select("order_id", F.lit(ops.ACCEPTED).alias("status"),
                         F.lit(None).cast("string").alias("notes"),
                         F.lit(as_of).cast("timestamp").alias("timestamp"))
@@ -156,11 +161,12 @@ def record_acceptance(result: DataFrame, history: DataFrame, history_path: str,
         F.col("order_id").alias("related_id"), F.lit("OrderAcceptance").alias("process_name"),
         F.lit("acceptance failed").alias("details"), F.lit(None).cast("string").alias("payload"),
         "timestamp")
-    logs.failure_rows(failed).write.mode("append").parquet(failures_path)
+    logs.append_failures(failed, failures_path)
 
 
 def run_order_migration(order_docs: DataFrame, history: DataFrame, out_dir: str) -> DataFrame:
-    """Backfill writes: the pending orders with their raw documents (last landing wins)
+    """Backfill writes: the pending orders with their raw documents (last landing wins),
+    upserted into the stored orders,
     and one status_history row per order with its backfilled status, at the
     document's landing time. Ids found only in the logs are ignored."""
 
@@ -171,7 +177,12 @@ def run_order_migration(order_docs: DataFrame, history: DataFrame, out_dir: str)
         ops.backfill_orders(by_state("WAITING_ACCEPTANCE"), by_state("SHIPPING"), by_state("SHIPPED")),
         f"{out_dir}/migration_runs")
     docs = common.latest_documents(by_state("WAITING_ACCEPTANCE"))
-    docs.write.mode("overwrite").parquet(f"{out_dir}/orders")
+    stored = logs.stored_rows(order_docs.sparkSession, f"{out_dir}/orders")
+    if stored is not None:
+        docs = docs.unionByName(stored.join(docs.select("order_id"), "order_id", "left_anti"),
+                                allowMissingColumns=True)
+    # The merged store is written aside first: the folder being replaced is also read.
+    logs.materialize(docs, f"{out_dir}/orders_runs").write.mode("overwrite").parquet(f"{out_dir}/orders")
     events = result.select("order_id", "status", F.lit("backfill").alias("notes"),
                            F.col("fetched_at").alias("timestamp"))
     logs.history_rows(logs.new_events_only(events, history), history) \

@@ -59,16 +59,18 @@ def shipment_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return shp.merge_shipments(s.shipments, changes)
 
 
-def write_shipments_snapshot(merged: DataFrame, shipments: DataFrame, out_path: str) -> None:
+def write_shipments_snapshot(merged: DataFrame, shipments: DataFrame, out_path: str,
+                             created_at: dt.datetime | None = None) -> None:
     """Write the merged shipments as a new snapshot (never over the one being read).
 
     Rejected changes leave their rows as they were; new orders get a shipment id
-    after the largest stored one.
+    after the largest stored one and ``created_at`` (by default the time of writing).
     """
     base = logs.next_id_base(shipments, "shipment_id")
     full = merged.join(shipments.drop("tracking_pin", "label_url"), ["order_id", "shipment_id"], "left")
     full = full.withColumn("shipment_id", F.coalesce(
         F.col("shipment_id"), base + F.monotonically_increasing_id()))
+    full = full.withColumn("created_at", F.coalesce("created_at", F.lit(created_at) if created_at else F.now()))
     full.drop("rejected").write.mode("errorifexists").parquet(out_path)
 
 
@@ -208,7 +210,7 @@ def _append_history(events: DataFrame, history: DataFrame, history_path: str) ->
 
 
 def _append_failures(failures: DataFrame, failures_path: str) -> None:
-    logs.failure_rows(failures).write.mode("append").parquet(failures_path)
+    logs.append_failures(failures, failures_path)
 
 
 def record_label_creation(spark: SparkSession, order_docs: DataFrame, history: DataFrame,
@@ -287,11 +289,10 @@ def run_export_label_results(export: DataFrame, api_calls: DataFrame, out_path:
                              log_path: str) -> DataFrame:
     """Rewrite the order export with the label results (awaiting rows become Shipped or
     Failed, even when nothing succeeded) and log each changed row."""
-    updated = exp.apply_label_results(export, api_calls)
+    marked = exp.apply_label_results(export, api_calls, changed="_changed")
+    updated = marked.drop("_changed")
     updated.write.mode("overwrite").option("header", True).csv(out_path)
-    changed = updated.join(export.select("order_number", F.col("status").alias("_before")).distinct(),
-                           "order_number").filter(F.col("status") != F.col("_before"))
-    changed.select("order_number", "offer_sku", "status", "tracking_number").distinct() \
+    marked.filter("_changed").select("order_number", "offer_sku", "status", "tracking_number") \
         .write.mode("append").parquet(log_path)
     return updated
 

@@ -1,26 +1,19 @@
 """Fire auto-replies as conversations wait after the last customer message.
 
-Messages stream in (landed from thread pages, each message id counted once per
-conversation). Per conversation the state store keeps the message ids seen, the
-customer-message count, the auto-replies sent, the last customer message time and
-whether the latest message is from a customer. Each customer message sets an
-event-time timeout at its time plus the delay; when the watermark passes it and
-the conversation is still unread, the first or second template fires (at most
-two replies, as in the batch rule) and the reply counts as an auto-reply from then
-on. Firing needs later input to move the watermark; the batch job
-``auto_reply_due`` remains the sweep for conversations still waiting at the end.
+Messages are landed as they stream in. After each micro-batch every conversation is judged
+over all its landed messages, late ones included, at the time of the newest message seen: a
+customer message that nothing followed for the delay gets a reply. The first such message
+gets the first template; the second template follows as soon as the conversation holds two
+customer messages, so never more than two replies. A reply that has fired stays.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopfloor.operators import support as sup
 from shopfloor.streaming.common import batch_sink, read_sink, run_to_end, stream_source
@@ -30,61 +23,34 @@ REPLY_SCHEMA = T.StructType([
     T.StructField("customer_messages", T.IntegerType()), T.StructField("auto_replies", T.IntegerType()),
     T.StructField("last_customer_at", T.TimestampType()), T.StructField("reply_at", T.TimestampType()),
 ])
-STATE_SCHEMA = ("seen array<string>, customers int, replies int, last_customer_us long, "
-                "latest_us long, latest_id string, latest_is_customer boolean")
-
-
-def _template(customers: int, replies: int) -> int | None:
-    if customers >= 1 and replies == 0:
-        return 1
-    if customers >= 2 and replies == 1:
-        return 2
-    return None
-
-
-def _micros(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
-
-
-def _make_handler(delay_us: int):
-    def reply(key, c, a, last_c) -> pd.DataFrame:
-        return pd.DataFrame({"thread_id": [key[0]], "template": [_template(c, a)], "customer_messages": [c],
-                             "auto_replies": [a], "last_customer_at": [pd.Timestamp(last_c, unit="us")],
-                             "reply_at": [pd.Timestamp(last_c + delay_us, unit="us")]})
-
-    def handle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            seen, c, a, last_c, latest_us, latest_id, latest_cust = state.get
-            seen = set(seen)
-        else:
-            seen, c, a, last_c, latest_us, latest_id, latest_cust = set(), 0, 0, None, None, None, False
-        if not state.hasTimedOut:
-            for pdf in batches:
-                for mid, stype, sent in zip(pdf["message_id"], pdf["sender_type"], pdf["sent_at"]):
-                    if mid in seen or pd.isna(sent):
-                        continue
-                    seen.add(mid)
-                    us = _micros(sent)
-                    is_cust = stype == sup.CUSTOMER
-                    if is_cust:
-                        c += 1
-                        last_c = us if last_c is None else max(last_c, us)
-                    if latest_us is None or (us, mid) > (latest_us, latest_id):
-                        latest_us, latest_id, latest_cust = us, mid, is_cust
-        due = latest_cust and last_c is not None and _template(c, a) is not None
-        fire_ms = (last_c + delay_us) // 1000 if last_c is not None else None
-        if due and (state.hasTimedOut or fire_ms <= state.getCurrentWatermarkMs()):
-            yield reply(key, c, a, last_c)
-            a += 1
-            due = False
-        state.update((sorted(seen), c, a, last_c, latest_us, latest_id, latest_cust))
-        if due:
-            state.setTimeoutTimestamp(int(fire_ms))
-    return handle
+MESSAGE_SCHEMA = "thread_id string, message_id string, sender_type string, sent_at timestamp"
+
+
+def replies_due(messages: DataFrame, delay: dt.timedelta = sup.REPLY_DELAY) -> DataFrame:
+    """Replies due by the time of the newest of ``messages``, each counted once."""
+    messages = messages.select("thread_id", "message_id", "sender_type", "sent_at") \
+        .dropDuplicates(["thread_id", "message_id"])
+    newest = messages.agg(F.max("sent_at").alias("newest"))
+    order = Window.partitionBy("thread_id").orderBy("sent_at", "message_id")
+    reply_at = F.col("sent_at") + F.lit(delay)
+    waiting = messages.select(
+        "thread_id", "sent_at", (F.col("sender_type") == sup.CUSTOMER).alias("is_customer"),
+        F.count_if(F.col("sender_type") == sup.CUSTOMER).over(order).cast("int").alias("customer_messages"),
+        F.lead("sent_at").over(order).alias("next_at"), reply_at.alias("reply_at")) \
+        .filter(F.col("is_customer") & (F.col("next_at").isNull() | (F.col("next_at") > F.col("reply_at")))) \
+        .join(F.broadcast(newest), F.col("reply_at") <= F.col("newest"))
+
+    def first(rows: DataFrame, template: int) -> DataFrame:
+        least = F.min(F.struct("reply_at", "customer_messages", F.col("sent_at").alias("last_customer_at")))
+        return rows.groupBy("thread_id").agg(least.alias("m")).select(
+            "thread_id", F.lit(template).alias("template"), "m.customer_messages", F.lit(template - 1).alias("auto_replies"),
+            "m.last_customer_at", "m.reply_at")
+
+    return first(waiting, 1).unionByName(first(waiting.filter("customer_messages >= 2"), 2))
 
 
 def start_auto_reply_stream(spark: SparkSession, threads_path: str, out_dir: str, checkpoint: str,
-                            delay: dt.timedelta = sup.REPLY_DELAY, watermark: str = "1 hour",
+                            delay: dt.timedelta = sup.REPLY_DELAY,
                             max_files_per_trigger: int | None = None):
     schema = spark.read.parquet(threads_path).schema
     reader = spark.readStream.schema(schema)
@@ -96,11 +62,19 @@ def start_auto_reply_stream(spark: SparkSession, threads_path: str, out_dir: str
         "thread_id", "message_id",
         F.coalesce(F.lower(sender["type"]), F.lit(sup.CUSTOMER)).alias("sender_type"),
         F.col("m.date_created").try_cast("timestamp").alias("sent_at"))
-    msgs = msgs.filter(F.col("sent_at").isNotNull()).withWatermark("sent_at", watermark)
-    delay_us = int(delay.total_seconds() * 1_000_000)
-    replies = msgs.groupBy("thread_id").applyInPandasWithState(
-        _make_handler(delay_us), REPLY_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    return (replies.writeStream.outputMode("append").foreachBatch(batch_sink(out_dir))
+    msgs = msgs.filter(F.col("sent_at").isNotNull())
+    land, fire = batch_sink(f"{out_dir}/messages"), batch_sink(f"{out_dir}/fired")
+
+    def reply(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        land(batch, batch_id)
+        due = replies_due(read_sink(session, f"{out_dir}/messages", MESSAGE_SCHEMA), delay)
+        fired = read_sink(session, f"{out_dir}/fired", REPLY_SCHEMA)
+        if "batch_id" in fired.columns:  # a batch that runs again fires its own replies again
+            due = due.join(fired.filter(F.col("batch_id") < batch_id), ["thread_id", "template"], "left_anti")
+        fire(due, batch_id)
+
+    return (msgs.writeStream.foreachBatch(reply)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -108,4 +82,4 @@ def run_auto_reply_stream(spark: SparkSession, threads_path: str, work_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     run_to_end(start_auto_reply_stream(spark, threads_path, f"{work_dir}/replies", f"{work_dir}/checkpoint",
                                        max_files_per_trigger=max_files_per_trigger))
-    return read_sink(spark, f"{work_dir}/replies", REPLY_SCHEMA).select(*REPLY_SCHEMA.fieldNames())
+    return read_sink(spark, f"{work_dir}/replies/fired", REPLY_SCHEMA).select(*REPLY_SCHEMA.fieldNames())

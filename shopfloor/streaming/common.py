@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,8 +14,11 @@ from shopfloor.session import checkpoint_dir
 
 def stream_source(path: str) -> str:
     """A path the file stream source accepts: folders as they are; a single file as a
-    glob that matches exactly that file."""
-    if os.path.isdir(path) or not os.path.exists(path):
+    glob that matches exactly that file. The path may lie in any store that Spark reads."""
+    context = SparkSession.active().sparkContext
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(context._jsc.hadoopConfiguration())
+    if not store.exists(place) or store.getFileStatus(place).isDirectory():
         return path
     head, last = path[:-1], path[-1]
     return f"{head}[{last}]"
@@ -52,6 +55,9 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def read_sink(spark: SparkSession, out_dir: str, schema) -> DataFrame:
     """All rows a sink has written (empty with ``schema`` when nothing was written)."""
-    if not os.path.exists(out_dir) and "://" not in out_dir:
+    try:
+        return spark.read.schema(schema).parquet(out_dir)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(out_dir)

@@ -1,54 +1,24 @@
 """Classify packing-station events as they stream in.
 
-Events are joined to the fixed work orders and grouped by order; the session
-state (CLOSED or the mask of scanned components) and the last processed ``seq``
-live in the state store, so sessions survive restarts, and a replayed event (a
-``seq`` already processed) is skipped instead of being applied twice.
+Each micro-batch is landed first. Then the orders that it touches are replayed over all their
+landed events in ``seq`` order, so files may arrive in any order and more than once, and
+sessions survive restarts. An event's latest replay counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopfloor.operators import fulfilment as ful
+from shopfloor.operators.common import top_per_key
 from shopfloor.streaming.common import batch_sink, read_sink, run_to_end, stream_source
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("order_id", T.StringType()),
     T.StructField("action", T.StringType()), T.StructField("result", T.StringType()),
 ])
-STATE_SCHEMA = "state int, last_seq long"
-
-
-def _classify(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches)).sort_values("seq")
-    session, last_seq = state.get if state.exists else (ful.CLOSED, -1)
-    pdf = pdf[pdf["seq"] > last_seq]
-    if pdf.empty:
-        return
-    has_wo = bool(pdf["has_wo"].iloc[0])
-    if has_wo:
-        k = int(pdf["k"].iloc[0])
-        names = list(pdf["names"].iloc[0]) if k else []
-        gen = ful.replay_events(session, k, names, pdf["op"].to_numpy(), pdf["idx"].to_numpy())
-        results = []
-        while True:
-            try:
-                results.append(next(gen)[0])
-            except StopIteration as stop:
-                session = stop.value
-                break
-    else:
-        results = ["rejected" if op == 0 else ("not_started" if op in (1, 2) else None)
-                   for op in pdf["op"]]
-    state.update((int(session), int(pdf["seq"].max())))
-    yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "order_id": key[0],
-                        "action": pdf["action"].to_numpy(), "result": results})
 
 
 def start_scan_stream(spark: SparkSession, scans_path: str, requirements: DataFrame, out_dir: str,
@@ -57,15 +27,24 @@ def start_scan_stream(spark: SparkSession, scans_path: str, requirements: DataFr
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    events = ful.coded_events(reader.parquet(stream_source(scans_path)), requirements)
-    classified = events.groupBy("order_id").applyInPandasWithState(
-        _classify, RESULT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return (classified.writeStream.outputMode("append").foreachBatch(batch_sink(out_dir))
+    land, classify = batch_sink(f"{out_dir}/events"), batch_sink(f"{out_dir}/results")
+
+    def replay(batch: DataFrame, batch_id: int) -> None:
+        land(batch, batch_id)
+        events = read_sink(batch.sparkSession, f"{out_dir}/events", schema)
+        touched = events.filter(F.col("batch_id") == batch_id).select("order_id").distinct()
+        events = events.join(touched, "order_id", "left_semi").select(*schema.fieldNames()).dropDuplicates(["seq"])
+        classify(ful.replay_station(events, requirements).select(*RESULT_SCHEMA.fieldNames()), batch_id)
+
+    return (reader.parquet(stream_source(scans_path)).writeStream.foreachBatch(replay)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def stream_results(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_sink(spark, out_dir, RESULT_SCHEMA).select(*RESULT_SCHEMA.fieldNames()).dropDuplicates(["seq"])
+    rows = read_sink(spark, f"{out_dir}/results", RESULT_SCHEMA)
+    if "batch_id" in rows.columns:
+        rows = top_per_key(rows, ["seq"], [F.col("batch_id").desc()])
+    return rows.select(*RESULT_SCHEMA.fieldNames())
 
 
 def run_scan_stream(spark: SparkSession, scans_path: str, requirements: DataFrame, work_dir: str,

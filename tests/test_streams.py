@@ -108,3 +108,27 @@ def test_auto_reply_stream_fires_after_delay(spark, work):
     got = auto_replies.run_auto_reply_stream(spark, flat, os.path.join(work, "run"), max_files_per_trigger=1)
     fired = {(r["thread_id"], r["template"]) for r in got.collect()}
     assert fired == {("T1", 1)}
+
+
+def test_scan_stream_accepts_files_in_reverse_order(spark, odd_dir, work):
+    src = split_table(os.path.join(odd_dir, "scans.parquet"), os.path.join(work, "in"), "seq", 4)
+    for age, name in enumerate(sorted(os.listdir(src))):
+        os.utime(os.path.join(src, name), (1_700_000_000 - age, 1_700_000_000 - age))
+    s = Store(spark, odd_dir)
+    req = ful.work_order_requirements(s.order_docs, s.catalogue)
+    got = scans.run_scan_stream(spark, f"file:{src}", req, f"file:{work}/run", 1)
+    same(got, ful.replay_station(s.scans, req).select("seq", "order_id", "action", "result"))
+
+
+def test_waiting_conversation_gets_both_replies(spark):
+    """Made-up messages: T1 waits after two customer messages; T2 was answered in time; T3's
+    first message landed late, T4 only moves the clock."""
+    def at(hour):
+        return dt.datetime(2025, 3, 1, hour)
+    rows = [("T1", "a", "customer", at(1)), ("T1", "b", "customer", at(2)), ("T1", "b", "customer", at(2)),
+            ("T2", "c", "customer", at(1)), ("T2", "d", "shop_user", at(3)), ("T4", "f", "customer", at(20)),
+            ("T3", "e", "customer", at(4))]
+    sender = {"customer": sup.CUSTOMER}
+    messages_in = spark.createDataFrame([(t, m, sender.get(s, s), x) for t, m, s, x in rows], auto_replies.MESSAGE_SCHEMA)
+    fired = {(r["thread_id"], r["template"]) for r in auto_replies.replies_due(messages_in).collect()}
+    assert fired == {("T1", 1), ("T1", 2), ("T3", 1)}
