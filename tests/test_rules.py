@@ -115,6 +115,15 @@ def test_add_and_patch_variants(spark):
     assert ("P4", "S8") in rows and rows[("P4", "S8")]["storage"] == "1TB"
     assert rows[("P4", "S8")]["entry_no"] == 3
     assert {(r["seq"], r["reason"]) for r in rejected.collect()} == {(1, "sku_exists"), (3, "missing_brand_or_model")}
+    adds = spark.createDataFrame([
+        (1, "P5", None, "M5", "S1", None, None, None, None, None),       # no product yet, and no brand
+        (2, "P5", "New", "M5", "S1", None, "8GB", None, None, None),     # creates the product
+        (3, "P5", None, None, "S2", None, "4GB", None, None, None),      # joins it
+        (4, "P5", None, None, "S2", None, "2GB", None, None, None)], adds.schema)
+    updated, rejected = cat.add_variants(c, adds)
+    added = {r["sku"]: r["ram"] for r in cat.catalogue_variants(updated).filter("product_id = 'P5'").collect()}
+    assert added == {"S1": "8GB", "S2": "4GB"}
+    assert {(r["seq"], r["reason"]) for r in rejected.collect()} == {(1, "missing_brand_or_model"), (4, "sku_exists")}
     patches = spark.createDataFrame([(1, "S1", "32GB", "1TB", None, None), (2, "S1", None, None, "white", None)],
                                     "seq long, sku string, ram string, storage string, color string, processor string")
     patched, _ = cat.patch_variants(c, patches)
