@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions.columns import (
     MONEY, int_or_null, parse_ledger_date, parse_ledger_timestamp, parse_money, strip_ws,
 )
-from shopfloor.operators.common import rank_within
+from shopfloor.operators.common import rank_within, top_per_key
 
 # Ledger row types that feed the order measures, as exported by the marketplace.
 ORDER_AMOUNT = "Order amount"
@@ -206,3 +206,36 @@ def normalize_api_ledger(docs: DataFrame) -> DataFrame:
         F.replace(F.replace(F.date_format("date_created", "MMM d, yyyy, h:mm a"),
                             F.lit("AM"), F.lit("a.m.")), F.lit("PM"), F.lit("p.m.")).alias("creation_date"),
     )
+
+
+def _latest_transactions(ledger_docs: DataFrame) -> DataFrame:
+    """Each API transaction as last fetched, with the export's row type (null: none)."""
+    mapping = F.create_map(*[x for kv in API_TYPE_CODES.items() for x in map(F.lit, kv)])
+    return top_per_key(ledger_docs, ["id"], [F.col("fetched_at").desc()]).select(
+        F.col("entities.order.id").alias("order_id"), F.try_element_at(mapping, F.col("type")).alias("type"),
+        F.col("type").alias("api_code"), F.col("amount").cast(MONEY).alias("amt"))
+
+
+def reconcile_ledger(ledger: DataFrame, ledger_docs: DataFrame) -> DataFrame:
+    """Amounts of the settlement export against the API's transactions, per order and type.
+
+    Both sides are summed before they meet, so an order with very many rows stays small.
+    """
+    def summed(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy("order_id", "type").agg(
+            F.coalesce(F.sum("amt"), F.lit(0)).cast(MONEY).alias(f"{side}_amount"), F.count("*").alias(f"{side}_rows"))
+
+    exported = with_amount(order_rows(ledger).filter(F.col("type").isin(*API_TYPE_CODES.values())))
+    fetched = _latest_transactions(ledger_docs).filter("type is not null and order_id <> ''")
+    both = summed(exported, "export").join(summed(fetched, "api"), ["order_id", "type"], "full_outer").fillna(0)
+    difference = (F.col("export_amount") - F.col("api_amount")).cast(MONEY)
+    status = F.when(F.col("api_rows") == 0, "only_export").when(F.col("export_rows") == 0, "only_api") \
+        .when(difference == 0, "match").otherwise("differs")
+    return both.select("order_id", "type", F.col("export_amount").cast(MONEY).alias("export_amount"),
+                       F.col("api_amount").cast(MONEY).alias("api_amount"), "export_rows", "api_rows",
+                       difference.alias("difference"), status.alias("status"))
+
+
+def unmapped_transactions(ledger_docs: DataFrame) -> DataFrame:
+    """API transaction codes without a row type in the export, with their transactions."""
+    return _latest_transactions(ledger_docs).filter("type is null").groupBy("api_code").agg(F.count("*").alias("transactions"))

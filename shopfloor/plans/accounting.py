@@ -44,3 +44,8 @@ def write_ledger_report(ledger: DataFrame, out_path: str) -> DataFrame:
 def api_ledger_normalize(api_docs: DataFrame) -> DataFrame:
     """Ledger API transactions in the export's row shape (see ``normalize_api_ledger``)."""
     return acc.normalize_api_ledger(api_docs)
+
+
+def ledger_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settlement export against the API's transactions, per order and type."""
+    return acc.reconcile_ledger(read_table(spark, data_dir, "ledger"), read_table(spark, data_dir, "ledger_docs"))
