@@ -55,9 +55,14 @@ def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def append_failures(events: DataFrame, path: str) -> None:
-    """Append dead letters to the log at ``path``, numbered after the stored ones."""
-    failure_rows(events, stored_rows(events.sparkSession, path)).write.mode("append").parquet(path)
+def append_failures(events: DataFrame, path: str,
+                    same: tuple[str, ...] = ("related_id", "process_name", "timestamp")) -> None:
+    """Append dead letters to the log at ``path``, numbered after the stored ones. One that
+    equals a stored one in the columns ``same`` is left out."""
+    stored = stored_rows(events.sparkSession, path)
+    if stored is not None:
+        events = events.join(stored.select(*same), list(same), "left_anti")
+    failure_rows(events, stored).write.mode("append").parquet(path)
 
 
 def new_events_only(events: DataFrame, history: DataFrame) -> DataFrame:
@@ -72,6 +77,30 @@ def materialize(df: DataFrame, runs_dir: str) -> DataFrame:
     Later appends to the logs the decisions came from cannot change them, and the
     lineage is cut before anything is appended.
     """
-    path = f"{runs_dir.rstrip('/')}/run={uuid.uuid4().hex}"
+    path = f"{runs_dir.rstrip('/')}/run=r{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def begin_run(decisions: DataFrame, runs_dir: str, key: str) -> DataFrame:
+    """Store a run's decisions before any of its other writes, and return them.
+
+    Decisions of earlier runs that stopped before ``finish_runs`` join in and come first:
+    what they decided for a ``key`` stands, so a rerun completes their writes.
+    """
+    spark = decisions.sparkSession
+    left = _unfinished(spark, runs_dir)
+    if left is not None:
+        left = left.dropDuplicates([key]).select(*decisions.columns)
+        decisions = decisions.join(left.select(key), key, "left_anti").select(*decisions.columns).unionByName(left)
+    return materialize(decisions, runs_dir)
+
+
+def _unfinished(spark: SparkSession, runs_dir: str) -> DataFrame | None:
+    runs, finished = stored_rows(spark, runs_dir), stored_rows(spark, f"{runs_dir}_finished")
+    return runs if runs is None or finished is None else runs.join(finished, "run", "left_anti")
+
+
+def finish_runs(spark: SparkSession, runs_dir: str) -> None:
+    """Mark all stored runs as finished, once everything they decided is written."""
+    _unfinished(spark, runs_dir).select("run").distinct().write.mode("append").parquet(f"{runs_dir}_finished")

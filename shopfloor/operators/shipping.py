@@ -8,7 +8,7 @@ ordered per order by (timestamp, call_id).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.carrier_xml import parse_reply
@@ -137,12 +137,30 @@ def label_checks(doc_ship: Column, dest_postal: Column, dest_name: Column, pin:
 
 
 def _with_label_texts(attempts: DataFrame, api_calls: DataFrame) -> DataFrame:
-    """Attempts with the body of the earliest GetLabel call at or after each one."""
-    a = attempts.withColumn("anchor_ts", F.col("timestamp"))
-    j = follow_ups(a, api_calls, POST, "GetLabel", 1, anchor_key="attempt_id", inclusive=True)
-    return j.withColumn("label_text", F.col("f_body")) \
-        .withColumn("has_label", F.col("f_id").isNotNull()) \
-        .drop("anchor_ts", "f_id", "f_ts", "f_ok", "f_status", "f_body", "f_payload", "f_rank")
+    """Attempts with the body of the earliest GetLabel call at or after each one.
+
+    An order's attempts and label calls are read in one sequence, latest first, in which an
+    attempt takes the last label seen. The sequence is cut into days, so an order with very
+    many calls spreads over tasks; what finds no label on its day takes the first one of the
+    next day that has any.
+    """
+    labels = api_calls.filter((F.col("service") == POST) & (F.col("endpoint") == "GetLabel")
+                              & F.col("related_id").isNotNull() & F.col("timestamp").isNotNull()) \
+        .select("related_id", "timestamp", F.col("call_id").alias("id"),
+                F.struct(F.col("response_body").alias("text")).alias("label"))
+    tried = attempts.select("related_id", "timestamp", F.col("attempt_id").alias("id"),
+                            F.struct(*attempts.columns).alias("tried"))
+    calls = tried.unionByName(labels, allowMissingColumns=True).withColumn("day", F.to_date("timestamp"))
+    seen = Window.partitionBy("related_id", "day").orderBy(
+        F.desc("timestamp"), F.col("tried").isNotNull(), F.desc("id")).rowsBetween(Window.unboundedPreceding, 0)
+    later_days = Window.partitionBy("day_order").orderBy(F.desc("of_day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = calls.groupBy(F.col("related_id").alias("day_order"), F.col("day").alias("of_day")).agg(
+        F.min_by("label", F.when(F.col("label").isNotNull(), F.struct("timestamp", "id"))).alias("first_label"))
+    days = days.withColumn("next_label", F.last("first_label", ignorenulls=True).over(later_days))
+    found = calls.withColumn("label", F.last("label", ignorenulls=True).over(seen)).filter(F.col("tried").isNotNull()) \
+        .join(days, (F.col("related_id") == F.col("day_order")) & (F.col("day") == F.col("of_day")), "left")
+    label = F.coalesce("label", "next_label")
+    return found.select("tried.*", label["text"].alias("label_text"), label.isNotNull().alias("has_label"))
 
 
 def _parsed_creates(api_calls: DataFrame, k: int | None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopfloor.plans import accounting, catalogue, cycle, orders, reports, shipping, streams, support
+from shopfloor.plans import accounting, catalogue, cycle, message_store, orders, reports, shipping, streams, support
 
 QUERIES = {
     "order_financials": accounting.order_financials,
@@ -68,4 +68,7 @@ QUERIES = {
     "work_order_gaps": catalogue.work_order_gaps,
     "queue_aging": orders.queue_aging,
     "carrier_error_summary": shipping.carrier_error_summary,
+    "ledger_reconciliation_job": accounting.ledger_reconciliation_job,
+    "auto_reply_storage_job": message_store.auto_reply_storage_job,
+    "message_sync_catch_up_job": message_store.message_sync_catch_up_job,
 }

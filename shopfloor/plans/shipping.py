@@ -220,13 +220,13 @@ def record_label_creation(spark: SparkSession, order_docs: DataFrame, history: D
     and file path on success), label_created or shipping_failed in the history, a
     process failure per failed order. Shipments go to the new snapshot
     ``shipments_out``; history and failures are appended under ``store_dir``. A
-    failed order keeps its row and never requeues, so a rerun over the same calls
-    records nothing twice."""
+    failed order keeps its row and never requeues. After a stop between two writes, a
+    rerun completes them; nothing is recorded twice."""
     queue = ops.shippable_orders(order_docs, history, shipments)
-    decided = logs.materialize(shp.decide_labels(api_calls, order_docs, require_label=False)
-                               .join(queue.select("order_id"), "order_id", "left_semi"),
-                               f"{store_dir}/label_runs")
-    rows = shp.new_shipment_rows(decided, logs.next_id_base(shipments, "shipment_id"), label_dir)
+    decided = logs.begin_run(shp.decide_labels(api_calls, order_docs, require_label=False)
+                             .join(queue.select("order_id"), "order_id", "left_semi"),
+                             f"{store_dir}/label_runs", "order_id")
+    rows = shp.new_shipment_rows(decided.join(shipments.select("order_id"), "order_id", "left_anti"), logs.next_id_base(shipments, "shipment_id"), label_dir)
     shipments.select(*shp.SHIPMENT_COLUMNS).unionByName(rows.select(*shp.SHIPMENT_COLUMNS)) \
         .write.mode("errorifexists").parquet(shipments_out)
     events = decided.select("order_id", F.col("outcome").alias("status"),
@@ -237,13 +237,15 @@ def record_label_creation(spark: SparkSession, order_docs: DataFrame, history: D
         F.lit("label not created").alias("details"),
         F.to_json(F.struct("attempts", "deciding_call_id")).alias("payload"),
         F.col("decided_at").alias("timestamp")), f"{store_dir}/process_failures")
+    logs.finish_runs(spark, f"{store_dir}/label_runs")
     return decided.select("order_id", "outcome", "tracking_pin", "label_href", "failure_process")
 
 
 def record_tracking(result: DataFrame, history: DataFrame, store_dir: str) -> None:
     """Append shipped / tracking_failed history rows and a process failure naming the
-    failed stage. Undecided shipments stay queued; a rerun records nothing twice."""
-    decided = logs.materialize(result.filter(F.col("outcome").isNotNull()), f"{store_dir}/tracking_runs")
+    failed stage. Undecided shipments stay queued. After a stop between the two, a rerun
+    completes them; nothing is recorded twice."""
+    decided = logs.begin_run(result.filter(F.col("outcome").isNotNull()), f"{store_dir}/tracking_runs", "shipment_id")
     events = decided.select("order_id", F.col("outcome").alias("status"), F.col("stage").alias("notes"),
                             F.col("decided_at").alias("timestamp"))
     _append_history(events, history, f"{store_dir}/status_history")
@@ -251,6 +253,7 @@ def record_tracking(result: DataFrame, history: DataFrame, store_dir: str) -> No
         F.col("order_id").alias("related_id"), F.lit("TrackingUpdate").alias("process_name"),
         F.col("stage").alias("details"), F.col("request_json").alias("payload"),
         F.col("decided_at").alias("timestamp")), f"{store_dir}/process_failures")
+    logs.finish_runs(result.sparkSession, f"{store_dir}/tracking_runs")
 
 
 def record_cancellations(shipments: DataFrame, outcomes: DataFrame, history: DataFrame,
@@ -263,6 +266,13 @@ def record_cancellations(shipments: DataFrame, outcomes: DataFrame, history: Dat
     _append_history(events, history, f"{store_dir}/status_history")
 
 
+def record_bulk_cancellation(shipments: DataFrame, outcomes: DataFrame, history: DataFrame,
+                             store_dir: str, shipments_out: str, as_of: dt.datetime) -> None:
+    """Record the outcomes of ``bulk_cancellation``, whose identifiers are order ids."""
+    record_cancellations(shipments, outcomes.withColumnRenamed("identifier", "order_id"), history,
+                         store_dir, shipments_out, as_of)
+
+
 def record_parcel_labels(results: DataFrame, history: DataFrame, store_dir: str,
                          as_of: dt.datetime, run_id: str) -> DataFrame:
     """Write the label table keyed by file name, append label_created then shipped per
@@ -270,18 +280,22 @@ def record_parcel_labels(results: DataFrame, history: DataFrame, store_dir: str,
     the run summary (orders found, succeeded, failed)."""
     results = logs.materialize(results, f"{store_dir}/parcel_runs")
     ok = results.filter(F.col("outcome") == "label_created")
-    ok.select("file_name", "order_id", "tracking_pin", "label").write.mode("append") \
-        .parquet(f"{store_dir}/labels")
+    labels = ok.select("file_name", "order_id", "tracking_pin", "label")
+    stored = logs.stored_rows(results.sparkSession, f"{store_dir}/labels")
+    if stored is not None:
+        labels = labels.join(stored.select("file_name"), "file_name", "left_anti")
+    labels.write.mode("append").parquet(f"{store_dir}/labels")
     ts = F.lit(as_of).cast("timestamp")
     events = ok.select("order_id", F.explode(F.array(
         F.struct(F.lit("label_created").alias("status"), ts.alias("timestamp")),
         F.struct(F.lit("shipped").alias("status"), (ts + F.expr("INTERVAL 1 SECOND")).alias("timestamp"))
     )).alias("e"), F.col("tracking_pin").alias("notes")).select("order_id", "e.status", "notes", "e.timestamp")
     _append_history(events, history, f"{store_dir}/status_history")
-    _append_failures(results.filter(F.col("outcome") == "failed").select(
+    # A failed order stays queued, so later runs meet the same failure again.
+    logs.append_failures(results.filter(F.col("outcome") == "failed").select(
         F.col("order_id").alias("related_id"), F.lit("ParcelLabel").alias("process_name"),
-        F.col("error").alias("details"), F.lit(None).cast("string").alias("payload"),
-        ts.alias("timestamp")), f"{store_dir}/process_failures")
+        F.coalesce("error", F.lit("no label in the reply")).alias("details"), F.lit(None).cast("string").alias("payload"),
+        ts.alias("timestamp")), f"{store_dir}/process_failures", same=("related_id", "process_name", "details"))
     return run_summary(results, run_id)
 
 

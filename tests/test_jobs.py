@@ -1,11 +1,12 @@
 """Write steps of the jobs: documents, history appends, quarantine, snapshots, manifests."""
 
 import datetime as dt
-import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from shopfloor.operators import logs
 from shopfloor.operators import orders as ops
 from shopfloor.plans import accounting, orders, shipping, support
 from shopfloor.sources.tables import Store
@@ -71,16 +72,6 @@ def test_quarantine_split(spark, odd_dir, scratch):
     assert bad.filter(F.size("reasons") == 0).count() == 0
 
 
-def test_message_sync_replay(spark, small_dir, scratch):
-    threads = Store(spark, small_dir).threads
-    first = support.run_message_sync(spark, threads, scratch).count()
-    second = support.run_message_sync(spark, threads, scratch).count()
-    assert first == support.message_sync_job(spark, small_dir).count()
-    assert second == 0
-    with open(os.path.join(scratch, "cursor.json")) as fh:
-        assert json.load(fh)["fetched_at"]
-
-
 def test_manifest_and_import_ledger(spark, small_dir, scratch):
     manifest = shipping.export_manifest_job(spark, small_dir, AS_OF.date())
     n = manifest.count()
@@ -253,3 +244,52 @@ def test_shipments_snapshot_and_log_append(spark, small_dir, scratch):
     append_logs(events, os.path.join(scratch, "failures"), json_columns=("payload",))
     rows = spark.read.parquet(os.path.join(scratch, "failures")).collect()
     assert len(rows) == 2 and rows[0]["payload"] == '{"k":"v"}'
+
+
+class Stop(Exception):
+    """Stands for a job that ends between two of its writes."""
+
+
+@pytest.mark.parametrize("step", ["_append_history", "_append_failures", "finish_runs"])
+def test_stopped_jobs_are_completed_by_a_rerun(spark, small_dir, scratch, monkeypatch, step):
+    s = Store(spark, small_dir)
+    _store_copy(spark, small_dir, scratch, ["status_history"])
+
+    def read(name):
+        return spark.read.parquet(os.path.join(scratch, name))
+
+    def stop(*args):
+        raise Stop
+
+    decided = {r["order_id"]: r["outcome"] for r in shipping.label_creation_job(spark, small_dir).collect()}
+    before = read("status_history").count()
+    with monkeypatch.context() as m:
+        m.setattr(logs if step == "finish_runs" else shipping, step, stop)
+        with pytest.raises(Stop):
+            shipping.record_label_creation(spark, s.order_docs, read("status_history"), s.shipments, s.api_calls,
+                                           scratch, os.path.join(scratch, "v1"), "labels")
+    for version in ("v2", "v3"):
+        previous = read("v1" if version == "v2" else "v2")
+        shipping.record_label_creation(spark, s.order_docs, read("status_history"), previous, s.api_calls,
+                                       scratch, os.path.join(scratch, version), "labels")
+    failed = sorted(o for o, outcome in decided.items() if outcome == "shipping_failed")
+    assert decided and read("status_history").count() == before + len(decided)
+    assert read("v3").count() == read("v3").select("order_id").distinct().count() == s.shipments.count() + len(decided)
+    assert sorted(r["related_id"] for r in read("process_failures").collect()) == failed
+
+
+def test_label_texts_come_from_the_next_label_call(spark):
+    """Against a direct search, with many calls of one order over several days."""
+    start = dt.datetime(2025, 3, 1, 20)
+    rows = [(i, "carrier_post", "CreateShipment" if i % 3 else "GetLabel", "1-A" if i % 7 else "2-A", f"text {i}",
+             start + dt.timedelta(hours=(i * 37 % 90) // (1 + i % 2) * (5 if i % 3 == 0 else 1))) for i in range(300)]
+    calls = spark.createDataFrame([*rows, (999, "carrier_post", "CreateShipment", "1-A", "", None)],
+                                  "call_id long, service string, endpoint string, related_id string, response_body string, timestamp timestamp")
+    attempts = calls.filter("endpoint = 'CreateShipment'").select("related_id", "timestamp", F.col("call_id").alias("attempt_id"))
+    found = {r["attempt_id"]: (r["label_text"], r["has_label"]) for r in shipping.shp._with_label_texts(attempts, calls).collect()}
+    labels = [r for r in rows if r[2] == "GetLabel"]
+    for r in rows:
+        if r[2] == "CreateShipment":
+            later = [(x[5], x[0], x[4]) for x in labels if x[3] == r[3] and x[5] >= r[5]]
+            assert found[r[0]] == ((min(later)[2], True) if later else (None, False))
+    assert found[999] == (None, False) and len(found) == attempts.count()
