@@ -1,10 +1,10 @@
-"""Benchmark items that leaked into documents, found through rare word seeds and scored by
+"""Benchmark items that leaked into documents, found through shared word seeds and scored by
 local alignment.
 
 1. The benchmark's n-grams (seeds) are entered in a bitmap of fixed size, which every task
    gets. One pass over the documents keeps the few passages that contain a seed.
-2. Spark joins the passages' seeds to the items. Seeds far more frequent in the corpus than
-   an item's others, like a common phrase that the item quotes, are left out.
+2. Spark joins the passages' seeds to the items. One shared seed is enough, however common
+   it is: a widespread edited copy makes its own seeds common.
 3. Each passage is aligned with its items word by word (Smith-Waterman), which also scores
    copies with words changed, added or left out.
 
@@ -26,7 +26,6 @@ from shopfloor.llm.common import portions, stored, table
 
 SEED_WORDS = 5
 LEAST_SIMILARITY = 0.8
-COMMON = 10
 BITMAP_BITS = 26
 EDGES = ".,;:!?\"'()[]{}<>|*#%$&-_/\\"
 
@@ -136,7 +135,7 @@ def alignment(item: list[str], passage: list[str]) -> int:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, seed_words: int = SEED_WORDS,
-               least_similarity: float = LEAST_SIMILARITY, common: int = COMMON) -> DataFrame:
+               least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """Items found in documents: doc_id, item_id, similarity (the alignment's score over the
     item's number of words, 1 for a full copy), from ``least_similarity`` on.
 
@@ -146,12 +145,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, seed_words: int = SEED_WORDS,
     seeds = stored(item_seeds(items, seed_words))
     longest = seeds.agg(F.max("words")).first()[0] or 0
     passages = stored(suspect_passages(docs.filter("doc_id is not null"), seed_bitmap(seeds), seed_words, longest))
-    kinds = passages.groupBy("seeds").count()
-    hits = kinds.select("seeds", "count", F.explode("seeds").alias("seed"))
-    frequency = hits.groupBy("seed").agg(F.sum("count").alias("frequency")).join(seeds.select("seed", "item_id"), "seed")
-    usual = frequency.groupBy("item_id").agg(F.percentile("frequency", 0.5).alias("usual"))
-    rare = frequency.join(usual, "item_id").filter(F.col("frequency") <= common * F.col("usual")).select("seed", "item_id")
-    pairs = hits.join(rare, "seed").select("seeds", "item_id").distinct() \
+    kinds = passages.select("seeds").distinct()
+    pairs = kinds.select("seeds", F.explode("seeds").alias("seed")).join(seeds.select("seed", "item_id"), "seed") \
+        .select("seeds", "item_id").distinct() \
         .join(items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").alias("item")), "item_id") \
         .join(passages, "seeds").select("doc_id", "item_id", "item", "passage")
 
@@ -159,8 +155,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, seed_words: int = SEED_WORDS,
         for batch in batches:
             scores = []
             for item, passage in zip(batch.column("item").to_pylist(), batch.column("passage").to_pylist()):
-                words = [w for w in (x.strip(EDGES) for x in item.lower().split()) if w]
-                scores.append(alignment(words, passage.split(" ")) / max(len(words), 1))
+                words, around = [w for w in (x.strip(EDGES) for x in item.lower().split()) if w], passage.split(" ")
+                # No alignment matches more words than the passage has of the item's.
+                most = sum(map(set(around).__contains__, words)) / max(len(words), 1)
+                scores.append(alignment(words, around) / len(words) if most >= least_similarity else 0.0)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"),
                                               pa.array(scores, pa.float64())], names=["doc_id", "item_id", "similarity"])
 

@@ -56,6 +56,17 @@ def test_leaks(spark, docs, none):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_a_rare_copy_is_found_beside_a_widespread_edited_one(spark):
+    """The edited copy makes the seeds that it shares with the item common. The texts are
+    made up for the test."""
+    item = "eleven brown otters swam slowly past the old mill before noon"
+    edited = item.replace("past", "round")
+    rows = [(i, f"note {i} {edited} end") for i in range(60)] + [(60, f"start {item} end")]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(r["doc_id"] for r in found.collect()) == list(range(61))
+
+
 def test_source_mix(docs, none):
     rows = source_mix.mix_sources(docs).collect()
     assert len(rows) == docs.count() and all(0 <= r["taken"] <= 3 * r["size"] for r in rows)
