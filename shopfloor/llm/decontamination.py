@@ -1,12 +1,12 @@
 """Benchmark items that leaked into documents, found through shared word seeds and scored by
-local alignment.
+alignment.
 
 1. The benchmark's n-grams (seeds) are entered in a bitmap of fixed size, which every task
    gets. One pass over the documents keeps the few passages that contain a seed.
 2. Spark joins the passages' seeds to the items. One shared seed is enough, however common
    it is: a widespread edited copy makes its own seeds common.
-3. Each passage is aligned with its items word by word (Smith-Waterman), which also scores
-   copies with words changed, added or left out.
+3. Each passage is aligned with its items word by word, which also finds copies with words
+   changed, added or left out. The share of the item's words that match is the similarity.
 
 Passages that contain the same seeds are joined once, however many documents repeat them.
 """
@@ -117,27 +117,27 @@ def suspect_passages(docs: DataFrame, bitmap: np.ndarray, n: int, margin: int) -
         .mapInArrow(run, "doc_id long, passage string, seeds array<long>")
 
 
-def alignment(item: list[str], passage: list[str]) -> int:
-    """Best local alignment (Smith-Waterman): 1 for a word in common, -1 for a word changed,
-    added or left out."""
+def matched_words(item: list[str], passage: list[str]) -> int:
+    """How many of the item's words match in its best alignment with a part of the passage:
+    1 for a word in common, -1 for a word changed, added or left out; among equals, the one
+    with the most matches. The whole item is aligned, so words behind a change count too."""
     numbers: dict[str, int] = {}
     across = np.array([numbers.setdefault(w, len(numbers)) for w in passage], np.int64)
-    steps = np.arange(len(across) + 1)
+    # One number holds both: the score in units of ``point``, and the matches below that.
+    point = len(item) + 1
+    steps = np.arange(len(across) + 1) * point
     row = np.zeros(len(across) + 1, np.int64)
-    best = 0
     for word in item:
-        same = np.where(across == numbers.get(word, -1), 1, -1)
-        below = np.maximum(row - 1, 0)
-        below[1:] = np.maximum(below[1:], row[:-1] + same)
+        below = row - point
+        below[1:] = np.maximum(below[1:], row[:-1] + np.where(across == numbers.get(word, -1), point + 1, -point))
         row = np.maximum.accumulate(below + steps) - steps
-        best = max(best, int(row.max()))
-    return best
+    return int(row.max()) % point
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, seed_words: int = SEED_WORDS,
                least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
-    """Items found in documents: doc_id, item_id, similarity (the alignment's score over the
-    item's number of words, 1 for a full copy), from ``least_similarity`` on.
+    """Items found in documents: doc_id, item_id, similarity (the share of the item's words
+    that match, 1 for a full copy), from ``least_similarity`` on.
 
     A document and an item make one row, with their best passage. Null texts and ids take
     no part; neither do items with fewer than ``seed_words`` words.
@@ -158,7 +158,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, seed_words: int = SEED_WORDS,
                 words, around = [w for w in (x.strip(EDGES) for x in item.lower().split()) if w], passage.split(" ")
                 # No alignment matches more words than the passage has of the item's.
                 most = sum(map(set(around).__contains__, words)) / max(len(words), 1)
-                scores.append(alignment(words, around) / len(words) if most >= least_similarity else 0.0)
+                scores.append(matched_words(words, around) / len(words) if most >= least_similarity else 0.0)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"),
                                               pa.array(scores, pa.float64())], names=["doc_id", "item_id", "similarity"])
 

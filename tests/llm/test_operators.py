@@ -50,7 +50,7 @@ def test_crowded_block_values_give_the_same_groups(spark):
 def test_leaks(spark, docs, none):
     items = spark.createDataFrame([(1, ITEM), (2, None), (None, ITEM), (3, "too short")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]): r["similarity"] for r in decontamination.find_leaks(docs, items).collect()}
-    assert found == {(7, 1): 1.0, (10, 1): pytest.approx(10 / 12)}
+    assert found == {(7, 1): 1.0, (10, 1): pytest.approx(11 / 12)}
     assert decontamination.drop_leaks(docs, items).filter("doc_id in (7, 10)").count() == 0
     assert decontamination.find_leaks(none, items).count() == 0
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
