@@ -4,7 +4,8 @@ Three formats are found by pattern: values assigned to a password-like name, acc
 ids, and long hexadecimal strings. Other long strings are judged by two character Markov
 models, one of random strings and one of ordinary identifiers: a string is reported when
 its transitions are much likelier under the first. Both models are counted from labelled
-samples by Spark.
+samples by Spark. Identifiers are made of words, so theirs are the corpus's recurring short
+words, and numbers; strings long enough to be a key are never taken for ordinary.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,6 +29,9 @@ KINDS = ("assign", "access", "hex", "random")
 # Characters of identifiers and encoded keys; shorter strings say too little.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 STRING = re.compile(r"(?<![\w+/=-])[A-Za-z0-9+/_=-]{16,}(?![\w+/=-])")
+WORD = re.compile(r"(?<![\w+/=-])(?:[A-Za-z0-9+/_=-]{2,15}|[0-9]{16,23})(?![\w+/=-])")
+# Different texts that a word must occur in to count as ordinary.
+RECURRING = 5
 SAMPLED_DOCUMENTS = 20_000
 LEAST_RATIO = 12.0
 # Weight of what is expected beside the transitions seen.
@@ -51,20 +55,23 @@ def other_strings(text: str, known: list[tuple[int, int, int]]) -> Iterator[re.M
 
 
 def labelled_strings(docs: DataFrame) -> DataFrame:
-    """Samples for the two models: (string, secret). Values in a known format are secrets,
-    other long strings are not."""
+    """Samples for the two models: (string, secret). Values in a known format are secrets;
+    numbers, and short words that recur in different texts, are not."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            texts: Counter[tuple[str, bool]] = Counter()
             for text in batch.column("text").to_pylist():
-                known = known_secrets(text)
-                values = (ASSIGN.match(text, a)[2] if kind == 0 else text[a:b] for a, kind, b in known)
-                rows += [(v, True) for v in values] + [(m[0], False) for m in other_strings(text, known)]
+                values = (ASSIGN.match(text, a)[2] if kind == 0 else text[a:b] for a, kind, b in known_secrets(text))
+                texts.update({(v, True) for v in values} | {(w, False) for w in WORD.findall(text)})
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.bool_())],
-                names=["string", "secret"])
-
-    return docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, "string string, secret boolean")
+                [pa.array([s for s, _ in texts], pa.string()), pa.array([k for _, k in texts], pa.bool_()),
+                 pa.array(texts.values(), pa.int64())], names=["string", "secret", "texts"])
+
+    return docs.filter("text is not null").select("text").distinct() \
+        .mapInArrow(run, "string string, secret boolean, texts long") \
+        .groupBy("string", "secret").agg(F.sum("texts").alias("texts")) \
+        .filter(F.col("secret") | (F.col("texts") >= RECURRING) | F.col("string").rlike("^[0-9]+$")) \
+        .select("string", "secret")
 
 
 def transition_ratios(samples: DataFrame) -> dict[str, float]:

@@ -1,10 +1,14 @@
 """Every operator on small tables with odd rows, and on empty ones."""
 
+import random
+import string
+
 import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.llm import decontamination, language_id, near_duplicates, quality, secrets
 from shopfloor.llm import source_mix, token_counts, token_files, toxicity, vector_search
+from shopfloor.llm.common import table
 
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, size long, score double, "
           "passage string, fingerprint string, component_id long")
@@ -118,6 +122,16 @@ def test_secrets(spark, docs, none):
     assert secrets.transition_ratios(samples.limit(0))["ab"] == pytest.approx(0)
 
 
+def test_many_keys_in_the_corpus_do_not_pass_for_ordinary(spark, small_dir):
+    """The keys are made up for the test."""
+    rng = random.Random(4)
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=32)) for _ in range(1200)]
+    texts = [r["text"] for r in table(spark, small_dir, "documents").filter("text is not null").collect()]
+    corpus = spark.createDataFrame([(f"{texts[i % len(texts)]} session {key}",) for i, key in enumerate(keys[:1000])], "text string")
+    ratios = secrets.transition_ratios(secrets.labelled_strings(corpus))
+    assert all(secrets.random_ratio(key, ratios) > secrets.LEAST_RATIO for key in keys)
+
+
 def test_classifiers(docs, none):
     labelled = docs.withColumn("toxic", F.when(F.col("doc_id") > 2, (F.col("doc_id") % 2).cast("int"))) \
         .withColumn("quality", F.col("toxic"))
