@@ -23,10 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.common import bounded_sample, portions, stored, table
+from shopfloor.llm.common import portions, share_of, stored, table
 
 CLASSES = 1 << 16
 LABELLED_TEXTS = 10_000
+# Texts to expect of each language that has them, however many languages there are.
+LEAST_TEXTS = 100
 # A text's trigrams depend on each other: its evidence grows up to that of so many.
 TELLING_TRIGRAMS = 100
 SMOOTHING = 20
@@ -153,10 +155,27 @@ def identify_languages(rows: DataFrame, languages: list[str], model: np.ndarray,
         .withColumn("accepted", F.col("probability") >= LEAST_PROBABILITY)
 
 
+def even_quota(sizes: list[int], rows: int) -> float:
+    """The most rows to take from each group so that all groups together give ``rows``."""
+    for i, size in enumerate(sorted(sizes)):
+        quota = rows / (len(sizes) - i)
+        if size > quota:
+            return quota
+        rows -= size
+    return float("inf")
+
+
 def labelled_model(docs: DataFrame, texts: int = LABELLED_TEXTS) -> tuple[list[str], np.ndarray]:
-    """The text model of a bounded sample of documents that name their language."""
-    named = docs.filter("lang is not null and text is not null").select("doc_id", "text", F.col("lang").alias("language"))
-    return text_model(bounded_sample(named, "doc_id", texts))
+    """The text model of a bounded sample of the documents that name their language. Each
+    language is sampled by itself, so that a rare one is among the model's too."""
+    named = docs.filter("lang is not null and text is not null").select(
+        F.coalesce(F.col("doc_id").cast("string"), "text").alias("key"), "text", F.col("lang").alias("language"))
+    sizes = {r["language"]: r["count"] for r in named.groupBy("language").count().collect()}
+    quota = max(even_quota(list(sizes.values()), texts), LEAST_TEXTS)
+    shares = [F.lit(x) for language, size in sizes.items() if size > quota for x in (language, quota / size)]
+    if shares:
+        named = named.filter(share_of("key") < F.coalesce(F.create_map(*shares)[F.col("language")], F.lit(1.0)))
+    return text_model(named)
 
 
 def document_evidence(docs: DataFrame) -> DataFrame:

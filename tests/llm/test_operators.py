@@ -110,6 +110,13 @@ def test_languages(spark, docs, none):
     assert language_id.drop_unidentified(none).count() == 0
 
 
+def test_rare_languages_are_in_the_model_of_a_large_corpus(spark):
+    rare = [f"r{i}" for i in range(10)]
+    rows = [(i, f"common text {i}", "en") for i in range(3000)] + [(3000 + i, f"rare text {i}", name) for i, name in enumerate(rare)]
+    languages, _ = language_id.labelled_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), texts=300)
+    assert languages == ["en", *rare]
+
+
 def test_secrets(spark, docs, none):
     """The strings are made up for the test."""
     samples = spark.createDataFrame([("theronthershanting", False), ("getCustomerName", False), ("9f86d081884c7d65", True)],
