@@ -129,12 +129,15 @@ def source_mix(spark, data_dir: str) -> DataFrame:
 def take_mix(docs: DataFrame, **settings) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``. A document that is taken
     several times comes as often; one at the end of its source's quota is cut behind its
-    last taken word. Rows that repeat a doc_id are one document; a null doc_id is none and
-    its rows are left out."""
-    mix = mix_sources(docs, **settings).filter("taken > 0 and doc_id is not null").groupBy("doc_id") \
+    last taken word. Rows that repeat a doc_id are one document; so are rows without a
+    doc_id that have the same source and text."""
+    content = F.sha2(F.to_json(F.struct("source", "text")), 256)
+    keyed = docs.withColumn("mix_key", F.coalesce(F.col("doc_id").cast("string"), content))
+    mix = mix_sources(keyed.select(F.col("mix_key").alias("doc_id"), "source", "text"), **settings) \
+        .filter("taken > 0").groupBy("doc_id") \
         .agg(F.max("size").alias("mix_size"), F.max("taken").alias("mix_taken")) \
         .withColumnRenamed("doc_id", "mix_id")
-    copies = docs.join(mix, docs["doc_id"] == mix["mix_id"]) \
+    copies = keyed.join(mix, F.col("mix_key") == F.col("mix_id")) \
         .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("mix_taken") / F.col("mix_size")))))
     left = F.col("mix_taken") - (F.col("mix_copy") - 1) * F.col("mix_size")
     cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), left.cast("int")), " ")

@@ -84,6 +84,12 @@ def test_source_mix(docs, none):
     assert source_mix.mix_sources(none).count() == source_mix.take_mix(none).count() == 0
 
 
+def test_the_mix_keeps_documents_without_an_id(spark):
+    rows = [(i if i % 2 else None, f"text number {i} of one source", "a") for i in range(40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(r["text"] for r in source_mix.take_mix(documents).collect()) == sorted(r[1] for r in rows)
+
+
 def test_tokens(spark, docs, none):
     path = token_files.shared_folder(spark)
     rows = token_files.tokenize(docs, path=path).orderBy("start").collect()
