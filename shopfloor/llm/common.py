@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +74,16 @@ def bounded_sample(df: DataFrame, key: str, rows: int, total: int | None = None)
     return df.filter(share_of(key) < rows / total)
 
 
+def split_words(text: Column) -> Column:
+    """The text's words in order."""
+    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def share_of(key: str, seed: int = 7) -> Column:
     """A number from 0 to 1 drawn from the key by hashing."""
     return F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
