@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopfloor.session import work_folder
+
 
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int = 1,
                 rank_col: str | None = None) -> DataFrame:
@@ -122,17 +124,19 @@ def sort_by_field(arr: Column, field: str) -> Column:
 
 
 def dense_index(df: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
-    """Number rows 0, 1, 2... (plus ``start``) in ``order`` without a single-task window.
+    """Number rows ``start``, ``start`` + 1, ... in ``order`` without a single-task window.
 
-    The sort range-partitions the rows; ``zipWithIndex`` counts each partition and
-    offsets the next, so the numbering is dense and distributed.
+    Rows are sorted into ranges and written with their place in their range; what the
+    ranges before it hold is then added to each row's place.
     """
-    ordered = df.orderBy(*order)
-    schema = ordered.schema
-    indexed = ordered.rdd.zipWithIndex().map(lambda p: (*p[0], p[1] + start))
-    from pyspark.sql.types import LongType, StructField, StructType
-    return df.sparkSession.createDataFrame(
-        indexed, StructType(list(schema.fields) + [StructField(name, LongType(), False)]))
+    path = work_folder(df.sparkSession, "numbered")
+    df.repartitionByRange(*order).sortWithinPartitions(*order) \
+        .withColumn("_at", F.monotonically_increasing_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path).withColumn("_part", F.shiftright("_at", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_off"))
+    at = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return rows.join(offsets, "_part").withColumn(name, at + F.col("_off") + start).drop("_part", "_at", "_off")
 
 
 def rank_within(df: DataFrame, key: str, order_col: str, name: str,

@@ -15,8 +15,8 @@ from shopfloor.operators import logs
 from shopfloor.operators import orders as ops
 from shopfloor.operators import shipping as shp
 from shopfloor.plans.orders import acceptance_run
+from shopfloor.session import work_folder
 from shopfloor.sources.tables import Store
-from shopfloor.streaming.common import work_folder
 
 EVENT_COLUMNS = ("order_id", "stage", "history_id", "status", "notes", "timestamp")
 

@@ -19,8 +19,9 @@ from shopfloor.operators import logs
 from shopfloor.operators import support as sup
 from shopfloor.plans.orders import DEFAULT_AS_OF
 from shopfloor.plans.support import run_auto_replies
+from shopfloor.session import work_folder
 from shopfloor.sources.tables import Store
-from shopfloor.streaming.common import read_sink, work_folder
+from shopfloor.streaming.common import read_sink
 
 SCHEMAS = {
     "runs": "run string, cursor timestamp",

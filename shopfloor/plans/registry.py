@@ -51,6 +51,7 @@ QUERIES = {
     "export_manifest_job": shipping.export_manifest_job,
     "export_label_results_job": shipping.export_label_results_job,
     "catalogue_variants": catalogue.catalogue_variants,
+    "catalogue_maintenance_job": catalogue.catalogue_maintenance_job,
     "component_demand": catalogue.component_demand,
     "work_orders": catalogue.work_orders,
     "scan_classification": catalogue.scan_classification,

@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import fulfilment as ful
+from shopfloor.session import work_folder
 from shopfloor.sources.tables import Store, table_path
 from shopfloor.streaming import auto_replies, messages, order_queues, scans
-from shopfloor.streaming.common import work_folder
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:

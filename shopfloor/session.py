@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -54,3 +57,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def work_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run's files under the shared checkpoint folder.
+
+    Uses ``spark.checkpoint.dir``; only a local-mode session without one falls back
+    to a new local temporary folder.
+    """
+    root = checkpoint_dir(spark)
+    if root:
+        return f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex}"
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix=f"{job}-")
+    raise RuntimeError("set spark.checkpoint.dir to a shared folder that all executors reach")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 STORE_TABLES = (
     "order_docs", "status_history", "shipments", "api_calls", "ledger", "threads",
     "scans", "order_export", "catalogue", "sku_listings", "bom", "components", "ledger_docs",
+    "catalogue_changes", "technician_replies",
 )
 
 

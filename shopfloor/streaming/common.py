@@ -1,16 +1,11 @@
-"""Shared pieces of the streaming jobs: sources, work folders and idempotent sinks."""
+"""Shared pieces of the streaming jobs: sources and idempotent sinks."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shopfloor.session import checkpoint_dir
-
 
 def stream_source(path: str) -> str:
     """A path the file stream source accepts: folders as they are; a single file as a
@@ -24,20 +19,6 @@ def stream_source(path: str) -> str:
     return f"{head}[{last}]"
 
 
-def work_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run's checkpoint and sink under the shared checkpoint folder.
-
-    Uses ``spark.checkpoint.dir``; only a local-mode session without one falls back
-    to a new local temporary folder.
-    """
-    root = checkpoint_dir(spark)
-    if root:
-        return f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex}"
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix=f"{job}-")
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder before running streams")
-
-
 def batch_sink(out_dir: str):
     """foreachBatch writer: each micro-batch replaces its own ``batch_id=N`` folder, so a
     batch replayed after a restart rewrites the same rows instead of adding more."""

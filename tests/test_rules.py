@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators import accounting as acc
 from shopfloor.operators import catalogue as cat
+from shopfloor.operators import catalogue_edits as edits
 from shopfloor.operators import support as sup
 
 LEDGER = ("row_no long, creation_date string, billing_cycle_date string, order_id string, "
@@ -109,7 +110,7 @@ def test_add_and_patch_variants(spark):
         (4, "P4", "New", "M4", "S8", None, None, "1TB", None, None),     # new product
     ], "seq long, product_id string, brand string, model string, sku string, upc string, ram string, "
        "storage string, color string, processor string")
-    updated, rejected = cat.add_variants(c, adds)
+    updated, rejected = edits.add_variants(c, adds)
     rows = {(r["product_id"], r["sku"]): r for r in cat.catalogue_variants(updated).collect()}
     assert ("P1", "S9") in rows and rows[("P1", "S9")]["ram"] == "16GB"
     assert ("P4", "S8") in rows and rows[("P4", "S8")]["storage"] == "1TB"
@@ -120,13 +121,13 @@ def test_add_and_patch_variants(spark):
         (2, "P5", "New", "M5", "S1", None, "8GB", None, None, None),     # creates the product
         (3, "P5", None, None, "S2", None, "4GB", None, None, None),      # joins it
         (4, "P5", None, None, "S2", None, "2GB", None, None, None)], adds.schema)
-    updated, rejected = cat.add_variants(c, adds)
+    updated, rejected = edits.add_variants(c, adds)
     added = {r["sku"]: r["ram"] for r in cat.catalogue_variants(updated).filter("product_id = 'P5'").collect()}
     assert added == {"S1": "8GB", "S2": "4GB"}
     assert {(r["seq"], r["reason"]) for r in rejected.collect()} == {(1, "missing_brand_or_model"), (4, "sku_exists")}
     patches = spark.createDataFrame([(1, "S1", "32GB", "1TB", None, None), (2, "S1", None, None, "white", None)],
                                     "seq long, sku string, ram string, storage string, color string, processor string")
-    patched, _ = cat.patch_variants(c, patches)
+    patched, _ = edits.patch_variants(c, patches)
     rows = {(r["entry_no"], r["variant_pos"]): r for r in cat.catalogue_variants(patched).collect()}
     assert (rows[(1, 1)]["ram"], rows[(1, 1)]["storage"], rows[(1, 1)]["color"]) == ("32GB", None, "white")
     assert rows[(2, 1)]["ram"] == "4GB"     # second S1 is not the first match
@@ -136,11 +137,11 @@ def test_offers_and_components(spark):
     c = _catalogue(spark)
     offers = spark.createDataFrame([("S1", Decimal("10.00"), 1)], "sku string, price decimal(18,2), stock int")
     changes = spark.createDataFrame([(1, "S1", Decimal("12.00"), 5), (2, "S1", Decimal("11.00"), 4),
-                                     (3, "S2", Decimal("20.00"), 2), (4, "NOPE", Decimal("1.00"), 1)],
+                                     (3, "S2", Decimal("20.00"), 2), (4, "NOPE", Decimal("1.00"), 1), (5, "S2", None, None)],
                                     "seq long, sku string, price decimal(18,2), stock int")
-    new, rejected = cat.upsert_offers(offers, changes, c)
+    new, rejected = edits.upsert_offers(offers, changes, c)
     assert {r["sku"]: (r["price"], r["stock"]) for r in new.collect()} == {
-        "S1": (Decimal("11.00"), 4), "S2": (Decimal("20.00"), 2)}
+        "S1": (Decimal("11.00"), 4), "S2": (None, None)}
     assert [r["sku"] for r in rejected.collect()] == ["NOPE"]
     comps = spark.createDataFrame([(1, "RAM 8GB", "RAM", "{}")], "component_id int, name string, type string, specs string")
     incoming = spark.createDataFrame([("SSD 1TB", "SSD", " "), ("RAM 8GB", "RAM", '{"speed": 3200}')],
