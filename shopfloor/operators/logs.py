@@ -1,7 +1,7 @@
 """Rows for the append-only logs: status history and process failures (dead letters).
 
-New history ids continue after the largest stored id. ``monotonically_increasing_id``
-keeps them unique and increasing without pulling rows into one partition.
+New ids continue after the largest stored id without gaps; rows are numbered in ranges, never
+in one task.
 """
 
 from __future__ import annotations
@@ -9,40 +9,39 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.operators.common import dense_index
+
 HISTORY_COLUMNS = ("history_id", "order_id", "status", "notes", "timestamp")
 FAILURE_COLUMNS = ("failure_id", "related_id", "process_name", "details", "payload", "timestamp")
 
 
-def next_id_base(existing: DataFrame, id_col: str) -> Column:
-    """One more than the largest id already stored (1 for an empty log), as a literal."""
-    top = existing.agg(F.max(id_col).alias("m")).collect()[0]["m"]
-    return F.lit((top or 0) + 1).cast("long")
+def next_id(existing: DataFrame, id_col: str) -> int:
+    """One more than the largest id already stored (1 for an empty log)."""
+    return (existing.agg(F.max(id_col)).first()[0] or 0) + 1
 
 
 def history_rows(events: DataFrame, existing_history: DataFrame) -> DataFrame:
-    """Status history rows from ``order_id``, ``status``, ``notes``, ``timestamp`` columns."""
-    base = next_id_base(existing_history, "history_id")
-    return events.select(
-        (base + F.monotonically_increasing_id()).alias("history_id"),
-        F.col("order_id"), F.col("status"), F.col("notes").cast("string").alias("notes"),
-        F.col("timestamp").cast("timestamp").alias("timestamp"))
+    """Status history rows from ``order_id``, ``status``, ``notes``, ``timestamp`` columns, with
+    ids that follow the stored ones in order of time."""
+    rows = events.select("order_id", "status", F.col("notes").cast("string").alias("notes"),
+                         F.col("timestamp").cast("timestamp").alias("timestamp"))
+    return dense_index(rows, ["timestamp", "order_id", "status"], "history_id", next_id(existing_history, "history_id")) \
+        .select(*HISTORY_COLUMNS)
 
 
 def failure_rows(events: DataFrame, existing_failures: DataFrame | None = None) -> DataFrame:
     """Dead-letter rows from ``related_id``, ``process_name``, ``details``, ``payload``,
-    ``timestamp``; a structured payload becomes JSON text."""
-    base = (next_id_base(existing_failures, "failure_id") if existing_failures is not None
-            else F.lit(1).cast("long"))
+    ``timestamp``; a structured payload becomes JSON text. Ids follow the stored ones."""
     payload = F.col("payload")
     if events.schema["payload"].dataType.simpleString() != "string":
         payload = F.to_json(payload)
-    return events.select(
-        (base + F.monotonically_increasing_id()).alias("failure_id"),
-        "related_id", "process_name", F.col("details").cast("string").alias("details"),
-        payload.alias("payload"), F.col("timestamp").cast("timestamp").alias("timestamp"))
+    rows = events.select("related_id", "process_name", F.col("details").cast("string").alias("details"),
+                         payload.alias("payload"), F.col("timestamp").cast("timestamp").alias("timestamp"))
+    start = 1 if existing_failures is None else next_id(existing_failures, "failure_id")
+    return dense_index(rows, ["timestamp", "related_id", "process_name"], "failure_id", start).select(*FAILURE_COLUMNS)
 
 
 def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.columns import MONEY, blank, json_field
-from shopfloor.operators.common import (
-    first_calls, follow_ups, latest_documents, latest_status, top_per_key,
-)
+from shopfloor.operators.call_sequences import Sequence, match_calls
+from shopfloor.operators.common import dense_index, latest_documents, latest_status, top_per_key
 
 PENDING = "pending_acceptance"
 ACCEPTED = "accepted"
@@ -94,48 +93,65 @@ def acceptance_requests(order_docs: DataFrame, history: DataFrame) -> DataFrame:
         F.size("order_lines").cast("int").alias("line_count"))
 
 
-def _poll_state(body: Column) -> Column:
-    return json_field(body, "$.order_state")
+def _polled_state() -> Column:
+    return json_field("response_body", "$.order_state")
 
 
-def acceptance_outcomes(api_calls: DataFrame, max_polls: int = MAX_POLLS) -> DataFrame:
-    """Acceptance outcome per order from its first accept call and up to three polls.
+ACCEPTANCE = Sequence("marketplace", "AcceptOrder", "GetOrder", later_text=_polled_state, laters=MAX_POLLS)
+
+
+def acceptance_decisions(accepts: DataFrame) -> DataFrame:
+    """Decide each matched accept call (``first``) by its polls (``later``): order_id, outcome,
+    polls, ``deciding`` (the call that decided, or the last one looked at) and final_state.
 
     A failed accept call fails the order. Otherwise the first poll whose state is
     WAITING_DEBIT_PAYMENT or SHIPPING accepts it and CANCELLED cancels it; three
     indecisive polls fail it; fewer than three leave it undecided (null).
     """
-    accepts = first_calls(api_calls, "marketplace", "AcceptOrder").select(
-        "related_id", F.col("timestamp").alias("anchor_ts"), F.col("call_id").alias("anchor_id"),
-        F.col("is_success").alias("accept_ok"))
-    polls = follow_ups(accepts, api_calls, "marketplace", "GetOrder", max_polls,
-                       partition_by="related_id")
-    state = _poll_state(F.col("f_body"))
-    decision = (F.when(~F.col("f_ok"), None)
-                .when(state.isin(*ACCEPTED_STATES), "accepted")
-                .when(state == CANCELLED_STATE, "cancelled"))
-    j = polls.withColumn("decision", decision).groupBy("related_id").agg(
-        F.first("anchor_ts").alias("anchor_ts"), F.first("accept_ok").alias("accept_ok"),
-        F.count("f_id").alias("n_polls"),
-        F.min(F.when(F.col("decision").isNotNull(),
-                     F.struct(F.col("f_rank").alias("rank"), F.col("f_ts").alias("timestamp"),
-                              "decision"))).alias("first_decisive"),
-        F.max(F.struct(F.col("f_rank").alias("rank"), F.col("f_ts").alias("timestamp"))).alias("last_poll"))
-    n = F.col("n_polls")
-    fd = F.col("first_decisive")
-    outcome = (F.when(~F.col("accept_ok"), "acceptance_failed")
-               .when(fd.isNotNull(), fd["decision"])
-               .when(n >= max_polls, "acceptance_failed"))
-    polls_used = (F.when(~F.col("accept_ok"), 0)
-                  .when(fd.isNotNull(), fd["rank"])
-                  .otherwise(n))
-    decided_at = (F.when(~F.col("accept_ok"), F.col("anchor_ts"))
-                  .when(fd.isNotNull(), fd["timestamp"])
-                  .when(n >= max_polls, F.col("last_poll")["timestamp"]))
-    return j.select(
-        F.col("related_id").alias("order_id"), outcome.alias("outcome"),
-        polls_used.cast("int").alias("polls"), decided_at.alias("decided_at"),
-        F.coalesce(outcome == "acceptance_failed", F.lit(False)).alias("dead_letter"))
+    state = F.when(F.col("poll.is_success"), F.col("poll.text"))
+    decision = F.when(state.isin(*ACCEPTED_STATES), "accepted").when(state == CANCELLED_STATE, "cancelled")
+    polls = accepts.select("order_id", "first", F.size("later").alias("n"), F.posexplode_outer("later").alias("at", "poll")) \
+        .select("order_id", "first", "n", "at", "poll", state.alias("state"), decision.alias("decision"))
+    poll = F.struct("at", "decision", "state", "poll")
+    found = polls.groupBy("order_id").agg(
+        F.first("first").alias("first"), F.first("n").alias("n"), F.max_by(poll, "at").alias("last"),
+        F.min_by(poll, F.when(F.col("decision").isNotNull(), F.col("at"))).alias("decisive"))
+    failed, enough = ~F.col("first.is_success"), F.col("n") >= MAX_POLLS
+    by = F.coalesce("decisive", "last")
+    return found.select(
+        "order_id",
+        F.when(failed | (F.col("decisive").isNull() & enough), "acceptance_failed").otherwise(F.col("decisive.decision")).alias("outcome"),
+        F.when(failed, 0).when(F.col("decisive").isNotNull(), F.col("decisive.at") + 1).otherwise(F.col("n")).cast("int").alias("polls"),
+        F.when(failed | (F.col("n") == 0), F.col("first")).otherwise(by["poll"]).alias("deciding"),
+        F.when(~failed, by["state"]).alias("final_state"))
+
+
+def acceptance_outcomes(api_calls: DataFrame) -> DataFrame:
+    """Acceptance outcome per order from its first accept call and up to three polls."""
+    return outcomes_of_acceptance(acceptance_decisions(match_calls(api_calls, {"acceptance": ACCEPTANCE})))
+
+
+def outcomes_of_acceptance(decisions: DataFrame) -> DataFrame:
+    return decisions.select(
+        "order_id", "outcome", "polls", F.when(F.col("outcome").isNotNull(), F.col("deciding.timestamp")).alias("decided_at"),
+        F.coalesce(F.col("outcome") == "acceptance_failed", F.lit(False)).alias("dead_letter"))
+
+
+def acceptance_history(queue: DataFrame, decisions: DataFrame, as_of: Column, first_id: int) -> DataFrame:
+    """Status history rows of the queued orders that were decided, with the reason in the notes.
+    Ids count up from ``first_id`` in the order of the deciding calls."""
+    refused = F.concat(F.lit("Initial API call to accept order failed with status "),
+                       F.coalesce("deciding.status_code", F.lit(500)).cast("string"), F.lit("."))
+    state = F.coalesce("final_state", F.lit("None"))
+    notes = F.when(F.col("polls") == 0, refused) \
+        .when(F.col("outcome") == "acceptance_failed", F.concat(F.lit(f"Validation failed after {MAX_POLLS} attempts. Final status was '"),
+                                                                state, F.lit("'."))) \
+        .otherwise(F.concat(F.lit("Validated as '"), state, F.lit("'.")))
+    rows = decisions.filter("outcome is not null").join(queue.select("order_id"), "order_id", "left_semi").select(
+        "order_id", F.col("outcome").alias("status"), notes.alias("notes"), as_of.alias("timestamp"),
+        F.col("deciding.timestamp").alias("decided_at"), F.col("deciding.call_id").alias("deciding_id"))
+    return dense_index(rows, ["decided_at", "deciding_id"], "history_id", first_id) \
+        .select("history_id", "order_id", "status", "notes", "timestamp")
 
 
 def prune_pending(order_docs: DataFrame, shipments: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ ordered per order by (timestamp, call_id).
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from shopfloor.functions.columns import MONEY, join_name, line_label, json_field
 from shopfloor.functions.parcel_json import (
     decode_label, first_package, has_packages, parse_parcel_reply,
 )
-from shopfloor.operators.common import first_calls, follow_ups, latest_documents, top_per_key
+from shopfloor.functions.xml_text import xml_text
+from shopfloor.operators.call_sequences import Sequence, match_calls, reply_body
+from shopfloor.operators.common import follow_ups, latest_documents, top_per_key
 
 POST = "carrier_post"
 PARCEL = "carrier_parcel"
@@ -24,6 +28,7 @@ MARKETPLACE = "marketplace"
 MAX_LABEL_ATTEMPTS = 3
 
 # Fixed parts of a post-carrier label request.
+POST_NAMESPACE = "http://www.example.com/ws/shipment-v8"
 POST_SERVICE_CODE = "DOM.EP"
 POST_OPTION_CODE = "DC"
 POST_WEIGHT_KG = 1.8
@@ -37,6 +42,21 @@ CARRIER_CODE_PARCEL = "CPAR"
 # Void reply code meaning the label was already transmitted, so a refund is needed.
 ALREADY_TRANSMITTED = "8064"
 
+
+def _tracking_request() -> Column:
+    return F.col("request_payload")
+
+
+def _parcel_result() -> Column:
+    return F.when(parcel_success(parse_parcel_reply("response_body")), "label")
+
+
+# The calls that decide each workflow.
+POST_LABELS = Sequence(POST, "CreateShipment", "GetLabel", reply_body, reply_body, starts=MAX_LABEL_ATTEMPTS, same_time=True)
+PARCEL_LABELS = Sequence(PARCEL, "ProcessShipment", start_text=_parcel_result, newest=True, unassigned=True)
+TRACKING = Sequence(MARKETPLACE, "UpdateTracking", "MarkAsShipped", _tracking_request)
+CANCELLATION = Sequence(POST, "VoidShipment", "RequestRefund", reply_body, reply_body)
+
 DEFAULT_SHIPPER = {
     "name": "Shop Warehouse", "street": "100 Example Road", "city": "Toronto",
     "province": "ON", "postal_code": "M5V 0A1", "phone": "555-0100",
@@ -89,6 +109,43 @@ def label_requests_xml(queue: DataFrame, order_docs: DataFrame,
                        F.to_xml(doc, {"rowTag": "shipment"}).alias("xml"))
 
 
+class Sender(NamedTuple):
+    """The seller's part of a post-carrier request."""
+    name: str = "SELLER"
+    phone: str = "5552001000"
+    street: str = "WAREHOUSE"
+    city: str = "Brenvale"
+    province: str = "ON"
+    postal_code: str = "A1A1A1"
+    customer: str = "0000000"
+    contract: str = "0000000"
+
+
+def label_request_documents(queue: DataFrame, order_docs: DataFrame, sender: Sender = Sender()) -> DataFrame:
+    """The post carrier's request document per queued order, as it is sent. The company line
+    describes the first order line."""
+    ship, line = F.col("customer.shipping_address"), F.try_element_at("order_lines", F.lit(1))
+    length, width, height = POST_DIMENSIONS_CM
+    document = {f'shipment xmlns="{POST_NAMESPACE}"': {
+        "transmit-shipment": "true", "requested-shipping-point": sender.postal_code, "delivery-spec": {
+            "service-code": POST_SERVICE_CODE,
+            "sender": {"name": sender.name, "company": sender.name, "contact-phone": sender.phone, "address-details": {
+                "address-line-1": sender.street, "city": sender.city, "prov-state": sender.province,
+                "postal-zip-code": sender.postal_code}},
+            "destination": {
+                "name": F.concat_ws(" ", ship["firstname"], ship["lastname"]),
+                "company": F.when(line.isNotNull(), line_label(line["quantity"], line["offer_sku"])),
+                "address-details": {"address-line-1": ship["street_1"], "city": ship["city"], "prov-state": ship["state"],
+                                    "postal-zip-code": ship["zip_code"]}},
+            "options": {"option": {"option-code": POST_OPTION_CODE}},
+            "parcel-characteristics": {"weight": str(POST_WEIGHT_KG), "dimensions": {
+                "length": str(length), "width": str(width), "height": str(height)}},
+            "preferences": {"show-packing-instructions": "true", "show-postage-rate": "false"},
+            "references": {"customer-ref-1": F.col("order_id")},
+            "settlement-info": {"paid-by-customer": sender.customer, "contract-id": sender.contract}}}}
+    return _queue_documents(queue, order_docs).select("order_id", xml_text(document).alias("xml"))
+
+
 def attention_all_lines(lines: Column) -> Column:
     """``{qty}x {sku}`` of every line in list order joined by ', ' ('' without lines)."""
     return F.array_join(F.transform(lines, lambda l: line_label(l["quantity"], l["offer_sku"])), ", ")
@@ -163,19 +220,12 @@ def _with_label_texts(attempts: DataFrame, api_calls: DataFrame) -> DataFrame:
     return found.select("tried.*", label["text"].alias("label_text"), label.isNotNull().alias("has_label"))
 
 
-def _parsed_creates(api_calls: DataFrame, k: int | None) -> DataFrame:
-    """CreateShipment calls with parsed replies; with ``k``, each order's first ``k``
-    by (timestamp, call_id), numbered in ``attempt``."""
+def _parsed_creates(api_calls: DataFrame) -> DataFrame:
+    """CreateShipment calls with parsed replies."""
     sel = api_calls.filter((F.col("service") == POST) & (F.col("endpoint") == "CreateShipment")
                            & F.col("related_id").isNotNull())
-    if k is not None:
-        sel = top_per_key(sel, ["related_id"], [F.col("timestamp"), F.col("call_id")], k,
-                          rank_col="attempt")
-    else:
-        sel = sel.withColumn("attempt", F.lit(None).cast("int"))
-    r = parse_reply("response_body")
-    return sel.select("related_id", F.col("call_id").alias("attempt_id"), "attempt",
-                      "timestamp", "is_success", r.alias("r"))
+    return sel.select("related_id", F.col("call_id").alias("attempt_id"), "timestamp", "is_success",
+                      parse_reply("response_body").alias("r"))
 
 
 def _ship_addresses(order_docs: DataFrame) -> DataFrame:
@@ -185,7 +235,7 @@ def _ship_addresses(order_docs: DataFrame) -> DataFrame:
 
 def label_audit(api_calls: DataFrame, order_docs: DataFrame) -> DataFrame:
     """Audit each successful shipment-info reply against its order document and label."""
-    creates = _parsed_creates(api_calls, None).filter(
+    creates = _parsed_creates(api_calls).filter(
         F.col("is_success") & F.col("r.parsed") & (F.col("r.root") == "shipment-info"))
     j = _with_label_texts(creates, api_calls).join(_ship_addresses(order_docs), "related_id", "left")
     postal_ok, name_ok, pin_ok = label_checks(F.col("ship"), F.col("r.dest_postal"),
@@ -197,9 +247,14 @@ def label_audit(api_calls: DataFrame, order_docs: DataFrame) -> DataFrame:
                     (postal_ok & name_ok & pin_ok).alias("valid"))
 
 
-def decide_labels(api_calls: DataFrame, order_docs: DataFrame, require_label: bool,
-                  max_attempts: int = MAX_LABEL_ATTEMPTS) -> DataFrame:
-    """Label outcome per order from its first ``max_attempts`` CreateShipment calls.
+def decide_labels(api_calls: DataFrame, order_docs: DataFrame, require_label: bool) -> DataFrame:
+    """Label outcome per order from its first CreateShipment calls."""
+    return label_decisions(match_calls(api_calls, {"post_labels": POST_LABELS}), order_docs, require_label)
+
+
+def label_decisions(attempts: DataFrame, order_docs: DataFrame, require_label: bool) -> DataFrame:
+    """Label outcome per order from its matched attempts (``first``) and the label call behind
+    each (``later``).
 
     An attempt succeeds when the call succeeded and its reply is a shipment-info with a
     tracking pin (and, when ``require_label``, a GetLabel call follows it). The first
@@ -207,11 +262,14 @@ def decide_labels(api_calls: DataFrame, order_docs: DataFrame, require_label: bo
     ``shipping_failed`` (ShippingLabelValidation) with no retry. No success gives
     ``shipping_failed`` (ShippingLabelCreation).
     """
-    a = _with_label_texts(_parsed_creates(api_calls, max_attempts), api_calls)
+    label = F.get("later", F.lit(0))
+    a = attempts.select(F.col("order_id").alias("related_id"), F.col("nth").alias("attempt"), F.col("first.call_id").alias("attempt_id"),
+                        "first.timestamp", "first.is_success", parse_reply(F.col("first.text")).alias("r"),
+                        label["text"].alias("label_text"), label.isNotNull().alias("has_label"))
     ok = (F.col("is_success") & F.col("r.parsed") & (F.col("r.root") == "shipment-info")
           & F.col("r.tracking_pin").isNotNull())
     if require_label:
-        ok = ok & F.coalesce(F.col("has_label"), F.lit(False))
+        ok = ok & F.col("has_label")
     a = a.withColumn("ok", F.coalesce(ok, F.lit(False)))
     summary = a.groupBy("related_id").agg(
         F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("last_ts"),
@@ -281,33 +339,26 @@ def merge_shipments(shipments: DataFrame, changes: DataFrame) -> DataFrame:
         F.when(take, rej).otherwise(F.lit(False)).alias("rejected"))
 
 
-def _tracking_decision(updates: DataFrame, api_calls: DataFrame, partition_by: str) -> DataFrame:
-    """Given the counted UpdateTracking call per order (``related_id, anchor_ts,
-    anchor_id, update_ok`` and any carried columns), decide shipped or
-    tracking_failed from the first MarkAsShipped call after it."""
-    j = follow_ups(updates, api_calls, MARKETPLACE, "MarkAsShipped", 1, partition_by=partition_by)
-    mark_ok = F.coalesce(F.col("f_ok"), F.lit(False))
-    outcome = F.when(~F.col("update_ok"), "tracking_failed") \
-        .when(mark_ok, "shipped").otherwise("tracking_failed")
-    stage = F.when(~F.col("update_ok"), "UpdateTracking") \
-        .when(mark_ok, None).otherwise("MarkAsShipped")
-    decided = F.when(F.col("update_ok") & F.col("f_ts").isNotNull(), F.col("f_ts")) \
-        .otherwise(F.col("anchor_ts"))
-    carried = [c for c in updates.columns if c not in ("anchor_ts", "anchor_id", "update_ok")]
-    return j.select(*carried, outcome.alias("outcome"), stage.alias("stage"), decided.alias("decided_at"))
+def _tracking_result(update: Column, mark: Column) -> Column:
+    """Struct of outcome, stage (where it failed) and decided_at for an UpdateTracking call and
+    the MarkAsShipped call after it (null if there is none)."""
+    updated, marked = update["is_success"], F.coalesce(mark["is_success"], F.lit(False))
+    return F.struct(
+        F.when(updated & marked, "shipped").otherwise("tracking_failed").alias("outcome"),
+        F.when(~updated, "UpdateTracking").when(~marked, "MarkAsShipped").alias("stage"),
+        F.when(updated & mark.isNotNull(), mark["timestamp"]).otherwise(update["timestamp"]).alias("decided_at"))
 
 
 def tracking_outcomes(api_calls: DataFrame) -> DataFrame:
     """Shipped or tracking_failed per order from its first UpdateTracking call and the
     MarkAsShipped call after it."""
-    first = first_calls(api_calls, MARKETPLACE, "UpdateTracking").select(
-        "related_id", F.col("timestamp").alias("anchor_ts"), F.col("call_id").alias("anchor_id"),
-        F.col("is_success").alias("update_ok"), F.col("request_payload").alias("payload"))
-    d = _tracking_decision(first, api_calls, "related_id")
-    return d.select(F.col("related_id").alias("order_id"), "outcome", "stage",
-                    json_field("payload", "$.carrier_code").alias("carrier_code"),
-                    json_field("payload", "$.tracking_number").alias("tracking_number"),
-                    "decided_at")
+    return tracking_decisions(match_calls(api_calls, {"tracking": TRACKING}))
+
+
+def tracking_decisions(updates: DataFrame) -> DataFrame:
+    return updates.withColumn("r", _tracking_result(F.col("first"), F.get("later", F.lit(0)))).select(
+        "order_id", "r.outcome", "r.stage", json_field("first.text", "$.carrier_code").alias("carrier_code"),
+        json_field("first.text", "$.tracking_number").alias("tracking_number"), "r.decided_at")
 
 
 def tracking_requests(queue: DataFrame, api_calls: DataFrame) -> DataFrame:
@@ -329,17 +380,14 @@ def tracking_update(queue: DataFrame, api_calls: DataFrame) -> DataFrame:
                          "request_json", F.col("created_at").alias("anchor_ts"))
     ups = follow_ups(anchors, api_calls, MARKETPLACE, "UpdateTracking", 1, anchor_key="shipment_id",
                      inclusive=True)
-    ups = ups.select("related_id", "shipment_id", "tracking_pin", "request_json",
-                     F.col("f_id").isNotNull().alias("has_update"),
-                     F.col("f_ts").alias("anchor_ts"), F.col("f_id").alias("anchor_id"),
-                     F.col("f_ok").alias("update_ok"))
-    d = _tracking_decision(ups, api_calls, "shipment_id")
-    undecided = ~F.col("has_update")
-    return d.select(
-        "shipment_id", F.col("related_id").alias("order_id"), "tracking_pin", "request_json",
-        F.when(undecided, None).otherwise(F.col("outcome")).alias("outcome"),
-        F.when(undecided, None).otherwise(F.col("stage")).alias("stage"),
-        F.when(undecided, None).otherwise(F.col("decided_at")).alias("decided_at"))
+    update = F.when(F.col("f_id").isNotNull(), F.struct(F.col("f_ts").alias("timestamp"), F.col("f_ok").alias("is_success")))
+    ups = ups.select("related_id", "shipment_id", "tracking_pin", "request_json", update.alias("update"),
+                     F.col("f_ts").alias("anchor_ts"), F.col("f_id").alias("anchor_id"))
+    marks = follow_ups(ups, api_calls, MARKETPLACE, "MarkAsShipped", 1, partition_by="shipment_id")
+    mark = F.when(F.col("f_id").isNotNull(), F.struct(F.col("f_ts").alias("timestamp"), F.col("f_ok").alias("is_success")))
+    result = F.when(F.col("update").isNotNull(), _tracking_result(F.col("update"), mark))
+    return marks.withColumn("r", result).select("shipment_id", F.col("related_id").alias("order_id"), "tracking_pin", "request_json",
+                                                "r.outcome", "r.stage", "r.decided_at")
 
 
 def shipment_urls(label_url: Column) -> tuple[Column, Column]:
@@ -370,34 +418,52 @@ def cancellation_targets(identifiers: DataFrame, shipments: DataFrame, kind: str
                     shipment_url.alias("shipment_url"), refund_url.alias("refund_url"))
 
 
-def _void_decisions(api_calls: DataFrame) -> DataFrame:
-    voids = first_calls(api_calls, POST, "VoidShipment")
-    r = parse_reply("response_body")
-    voids = voids.select("related_id", F.col("timestamp").alias("anchor_ts"),
-                         F.col("call_id").alias("anchor_id"), "status_code", r.alias("r"))
-    j = follow_ups(voids, api_calls, POST, "RequestRefund", 1, partition_by="related_id")
-    ticket = parse_reply(F.col("f_body"))["refund_ticket"]
-    code = F.col("r.error_code")
-    refund_ok = (F.col("f_status") == 200) & ticket.isNotNull()
-    outcome = F.when(F.col("status_code") == 204, "cancelled") \
-        .when(code == ALREADY_TRANSMITTED,
-              F.when(F.coalesce(refund_ok, F.lit(False)), "refund_requested").otherwise("refund_failed")) \
-        .otherwise("cancellation_failed")
-    return j.select(F.col("related_id").alias("order_id"), outcome.alias("outcome"),
-                    F.when(outcome == "refund_requested", ticket).alias("refund_ticket"),
-                    code.alias("error_code"))
+def cancellation_decisions(voids: DataFrame) -> DataFrame:
+    """What each order's first void call (``first``) and the refund request after it (``later``)
+    decide: outcome, refund_ticket and error_code, and the shipment's new status and notes
+    (null where it stays as it is)."""
+    refund = F.get("later", F.lit(0))
+    read = voids.select("order_id", F.col("first.status_code").alias("code"), F.coalesce("first.text", F.lit("")).alias("body"),
+                        parse_reply(F.col("first.text")).alias("reply"),
+                        F.when(refund["status_code"] == 200, parse_reply(refund["text"])["refund_ticket"]).alias("ticket"))
+    error, ticket = F.col("reply.error_code"), F.col("ticket")
+    sent = error == ALREADY_TRANSMITTED
+    outcome = F.when(F.col("code") == 204, "cancelled") \
+        .when(sent, F.when(ticket.isNotNull(), "refund_requested").otherwise("refund_failed")).otherwise("cancellation_failed")
+    status = F.when(F.col("code").isNull(), "cancellation_failed").when(outcome != "refund_failed", outcome)
+    failed = F.lit("Failed to void shipment. ")
+    notes = F.when(F.col("code") == 204, "Shipment successfully voided.") \
+        .when(F.col("code").isNull(), F.concat(F.lit("Network error during void: "), "body")) \
+        .when(sent, F.concat(F.lit("Refund requested. Service Ticket ID: "), ticket)) \
+        .when(error.isNull(), F.concat(failed, F.lit("Unparsable API response: "), "body")) \
+        .otherwise(F.concat(failed, F.lit("CP Error: "), error, F.lit(" - "),
+                            F.coalesce("reply.error_description", F.lit("No description provided."))))
+    return read.select("order_id", outcome.alias("outcome"), F.when(outcome == "refund_requested", ticket).alias("refund_ticket"),
+                       error.alias("error_code"), status.alias("status"), notes.alias("notes"))
+
+
+def recorded_cancellations(api_calls: DataFrame) -> DataFrame:
+    return cancellation_decisions(match_calls(api_calls, {"cancellation": CANCELLATION}))
 
 
 def cancellation_outcomes(api_calls: DataFrame) -> DataFrame:
     """Cancelled, refund requested, refund failed or cancellation failed per order from
     its first VoidShipment reply and the RequestRefund call after it."""
-    return _void_decisions(api_calls)
+    return recorded_cancellations(api_calls).drop("status", "notes")
+
+
+def cancelled_shipments(shipments: DataFrame, decisions: DataFrame) -> DataFrame:
+    """shipment_id, order_id and the new status and notes of the shipments that cancellations
+    change: those with a label that are neither cancelled nor refunded yet."""
+    open_ones = shipments.filter("label_url <> '' and coalesce(status, '') not in ('cancelled', 'refund_requested')")
+    return open_ones.select("shipment_id", "order_id").join(
+        decisions.filter("status is not null").select("order_id", "status", "notes"), "order_id")
 
 
 def bulk_cancellation(identifiers: DataFrame, shipments: DataFrame, api_calls: DataFrame) -> DataFrame:
-    """Cancellation outcome per identifier (an order id)."""
+    """Cancellation outcome per identifier (an order id), with the shipment's new notes."""
     t = cancellation_targets(identifiers, shipments, "order_id")
-    d = _void_decisions(api_calls)
+    d = recorded_cancellations(api_calls).drop("status")
     j = t.join(d, "order_id", "left")
     outcome = F.when(F.col("action") == "not_found", "not_found") \
         .when(F.col("action") == "skip", "skipped") \
@@ -405,7 +471,12 @@ def bulk_cancellation(identifiers: DataFrame, shipments: DataFrame, api_calls: D
         .otherwise(F.col("outcome"))
     return j.select("identifier", "shipment_id", outcome.alias("outcome"),
                     F.when(outcome == "refund_requested", F.col("refund_ticket")).alias("refund_ticket"),
-                    "shipment_url", "refund_url")
+                    "shipment_url", "refund_url", F.when(outcome == F.col("outcome"), F.col("notes")).alias("notes"))
+
+
+def parcel_success(reply: Column) -> Column:
+    """Whether a parcel call gave a label."""
+    return F.coalesce(F.col("is_success") & (reply["error"].isNull() | (reply["error"] == "")) & has_packages(reply), F.lit(False))
 
 
 def label_artifacts(api_calls: DataFrame) -> DataFrame:
@@ -415,8 +486,7 @@ def label_artifacts(api_calls: DataFrame) -> DataFrame:
     r = parse_parcel_reply("response_body")
     p = first_package(r)
     err = r["error"]
-    success = F.coalesce(F.col("is_success") & (err.isNull() | (err == "")) & has_packages(r),
-                         F.lit(False))
+    success = parcel_success(r)
     pin = strip_ws(p["barcode"])
     oid = r["shipment"]["order_id"]
     return sel.select(

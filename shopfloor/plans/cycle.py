@@ -44,7 +44,7 @@ def run_order_cycle(spark: SparkSession, order_docs: DataFrame, history: DataFra
                         F.coalesce(F.col("failure_process"), F.lit("label created")).alias("notes"),
                         F.col("decided_at").alias("timestamp"))
     out2 = _append(spark, ev2, hist1, f"{work_dir}/history_labelling", "labelling")
-    base = logs.next_id_base(shipments, "shipment_id")
+    base = F.lit(logs.next_id(shipments, "shipment_id")).cast("long")
     new_ships = labels.select(
         (base + F.monotonically_increasing_id()).alias("shipment_id"), "order_id",
         F.when(F.col("outcome") == "label_created", F.col("tracking_pin")).alias("tracking_pin"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopfloor.operators import accounting as acc
 from shopfloor.operators import common, logs
 from shopfloor.operators import orders as ops
+from shopfloor.operators.call_sequences import match_calls
 from shopfloor.sources.tables import Store
 
 # Run time used when a job is started without one.
@@ -91,25 +92,32 @@ def shipped_order_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.shipped_order_import(s.order_docs, s.status_history)
 
 
+def _append_new(rows: DataFrame, path: str, key: str) -> None:
+    """Append the rows whose key is not stored at ``path`` yet."""
+    stored = logs.stored_rows(rows.sparkSession, path)
+    if stored is not None:
+        rows = rows.join(stored.select(key), key, "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(path)
+
+
 def run_shipped_order_import(order_docs: DataFrame, history: DataFrame, out_dir: str,
                              as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Store new SHIPPING orders with their raw documents and lines, and append one
     'accepted' history row per newly stored order at ``as_of``. A line id is stored once,
     as it first occurred.
 
-    Appending the history rows makes the orders "stored", so a rerun adds nothing.
+    Appending the history rows makes the orders "stored", so a rerun adds nothing. After a stop
+    between two writes, a rerun completes them.
     """
-    new = logs.materialize(ops.new_shipping_orders(order_docs, history), f"{out_dir}/import_runs")
-    new.write.mode("append").parquet(f"{out_dir}/orders")
-    lines = ops.flatten_order_lines(new)
-    stored = logs.stored_rows(order_docs.sparkSession, f"{out_dir}/order_lines")
-    if stored is not None:
-        lines = lines.join(stored.select("order_line_id"), "order_line_id", "left_anti").select(*lines.columns)
-    lines.write.mode("append").parquet(f"{out_dir}/order_lines")
-    events = new.select("order_id", F.lit(ops.ACCEPTED).alias("status"),
-                        F.lit(None).cast("string").alias("notes"),
-                        F.lit(as_of).cast("timestamp").alias("timestamp"))
-    logs.history_rows(events, history).write.mode("append").parquet(f"{out_dir}/status_history")
+    spark, runs_dir = order_docs.sparkSession, f"{out_dir}/import_runs"
+    new = logs.begin_run(ops.new_shipping_orders(order_docs, history).withColumn("imported_at", F.lit(as_of).cast("timestamp")),
+                         runs_dir, "order_id")
+    _append_new(new.drop("imported_at"), f"{out_dir}/orders", "order_id")
+    _append_new(ops.flatten_order_lines(new), f"{out_dir}/order_lines", "order_line_id")
+    events = new.select("order_id", F.lit(ops.ACCEPTED).alias("status"), F.lit(None).cast("string").alias("notes"),
+                        F.col("imported_at").alias("timestamp"))
+    logs.history_rows(logs.new_events_only(events, history), history).write.mode("append").parquet(f"{out_dir}/status_history")
+    logs.finish_runs(spark, runs_dir)
     return new.select("order_id", "fetched_at", "created_date",
                       F.size("order_lines").cast("int").alias("line_count"),
                       F.try_element_at("order_lines", F.lit(1))["offer_sku"].alias("first_sku"))
@@ -148,20 +156,36 @@ def record_acceptance(result: DataFrame, history: DataFrame, history_path: str,
                       failures_path: str, runs_dir: str | None = None) -> None:
     """Append one history row per decided order and a dead letter per failed one.
 
-    Undecided orders stay queued. A rerun over the same input appends nothing:
-    decided orders leave the queue and repeated events are filtered out.
+    Undecided orders stay queued. After a stop between the two, a rerun completes them;
+    nothing is recorded twice.
     """
-    decided = result.filter(F.col("outcome").isNotNull()).select(
-        "order_id", F.col("outcome").alias("status"),
-        F.lit(None).cast("string").alias("notes"), F.col("decided_at").alias("timestamp"))
-    decided = logs.materialize(logs.new_events_only(decided, history),
-                               runs_dir or f"{history_path.rstrip('/')}_runs")
-    logs.history_rows(decided, history).write.mode("append").parquet(history_path)
-    failed = decided.filter(F.col("status") == "acceptance_failed").select(
+    runs_dir = runs_dir or f"{history_path.rstrip('/')}_runs"
+    decided = logs.begin_run(result.filter(F.col("outcome").isNotNull()).select(
+        "order_id", F.col("outcome").alias("status"), F.lit(None).cast("string").alias("notes"),
+        F.col("decided_at").alias("timestamp")), runs_dir, "order_id")
+    logs.history_rows(logs.new_events_only(decided, history), history).write.mode("append").parquet(history_path)
+    logs.append_failures(decided.filter(F.col("status") == "acceptance_failed").select(
         F.col("order_id").alias("related_id"), F.lit("OrderAcceptance").alias("process_name"),
         F.lit("acceptance failed").alias("details"), F.lit(None).cast("string").alias("payload"),
-        "timestamp")
-    logs.append_failures(failed, failures_path)
+        "timestamp"), failures_path)
+    logs.finish_runs(history.sparkSession, runs_dir)
+
+
+def acceptance_history_append(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """The history rows that an acceptance run adds: one per queued order that its recorded
+    calls decide, at ``as_of`` (by default the time of the newest status or call)."""
+    s = Store(spark, data_dir)
+    newest = s.status_history.select("timestamp").unionByName(s.api_calls.select("timestamp")).agg(F.max("timestamp"))
+    at = F.lit(as_of or newest.first()[0] or DEFAULT_AS_OF).cast("timestamp")
+    decisions = ops.acceptance_decisions(match_calls(s.api_calls, {"acceptance": ops.ACCEPTANCE}))
+    return ops.acceptance_history(ops.acceptance_queue(s.order_docs, s.status_history), decisions, at,
+                                  logs.next_id(s.status_history, "history_id"))
+
+
+def append_acceptance_history(rows: DataFrame, history_path: str) -> None:
+    """Append the rows to the stored history. An order leaves the queue with its row, so a rerun
+    finds nothing to add."""
+    rows.write.mode("append").parquet(history_path)
 
 
 def run_order_migration(order_docs: DataFrame, history: DataFrame, out_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ QUERIES = {
     "shipped_order_import_job": orders.shipped_order_import_job,
     "order_migration_job": orders.order_migration_job,
     "order_acceptance_job": orders.order_acceptance_job,
+    "acceptance_history_append": orders.acceptance_history_append,
     "customer_upsert": support.customer_upsert,
     "conversation_upsert": support.conversation_upsert,
     "conversation_state": support.conversation_state,
@@ -34,6 +35,7 @@ QUERIES = {
     "message_sync_job": support.message_sync_job,
     "auto_reply_job": support.auto_reply_job,
     "label_requests_xml": shipping.label_requests_xml,
+    "label_request_documents": shipping.label_request_documents,
     "label_requests_flat": shipping.label_requests_flat,
     "carrier_responses": shipping.carrier_responses,
     "label_audit": shipping.label_audit,
@@ -41,6 +43,7 @@ QUERIES = {
     "shipment_merge": shipping.shipment_merge,
     "tracking_outcomes": shipping.tracking_outcomes,
     "cancellation_outcomes": shipping.cancellation_outcomes,
+    "shipment_cancellation_snapshot": shipping.shipment_cancellation_snapshot,
     "label_artifacts": shipping.label_artifacts,
     "label_creation_job": shipping.label_creation_job,
     "tracking_update_job": shipping.tracking_update_job,

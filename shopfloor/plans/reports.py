@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.operators import logs
 from shopfloor.operators import orders as ops
 from shopfloor.operators import shipping as shp
-from shopfloor.operators.common import top_per_key
+from shopfloor.operators.call_sequences import match_calls
+from shopfloor.session import work_folder
 from shopfloor.sources.tables import Store
 
 
@@ -25,17 +27,21 @@ def workflow_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders found, succeeded, failed and undecided per workflow over the recorded calls:
     acceptance, post-carrier labels, parcel-carrier labels, tracking, cancellation."""
     s = Store(spark, data_dir)
-    calls, docs = s.api_calls, s.order_docs
-    parcel = shp.label_artifacts(calls).join(
-        calls.select("call_id", "timestamp", F.col("related_id").alias("_order")), "call_id")
-    parcel = top_per_key(parcel, ["_order"], [F.col("timestamp").desc(), F.col("call_id").desc()]) \
-        .select(F.when(F.col("success"), "label_created").otherwise("failed").alias("outcome"))
+    matched = match_calls(s.api_calls, {
+        "acceptance": ops.ACCEPTANCE, "post_labels": shp.POST_LABELS, "parcel_labels": shp.PARCEL_LABELS,
+        "tracking": shp.TRACKING, "cancellation": shp.CANCELLATION})
+    matched = logs.materialize(matched, work_folder(spark, "workflow-calls"))
+
+    def of(workflow: str) -> DataFrame:
+        return matched.filter(F.col("workflow") == workflow)
+
+    parcel = of("parcel_labels").select(F.when(F.col("first.text").isNotNull(), "label_created").otherwise("failed").alias("outcome"))
     parts = [
-        _summary(ops.acceptance_outcomes(calls), "acceptance", ("accepted",)),
-        _summary(shp.label_outcomes(calls, docs), "post_labels", ("label_created",)),
+        _summary(ops.acceptance_decisions(of("acceptance")), "acceptance", ("accepted",)),
+        _summary(shp.label_decisions(of("post_labels"), s.order_docs, require_label=True), "post_labels", ("label_created",)),
         _summary(parcel, "parcel_labels", ("label_created",)),
-        _summary(shp.tracking_outcomes(calls), "tracking", ("shipped",)),
-        _summary(shp.cancellation_outcomes(calls), "cancellation", ("cancelled", "refund_requested")),
+        _summary(shp.tracking_decisions(of("tracking")), "tracking", ("shipped",)),
+        _summary(shp.cancellation_decisions(of("cancellation")), "cancellation", ("cancelled", "refund_requested")),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -13,6 +13,7 @@ from shopfloor.operators import quality as qa
 from shopfloor.operators import orders as ops
 from shopfloor.operators import shipping as shp
 from shopfloor.plans.orders import DEFAULT_AS_OF
+from shopfloor.session import work_folder
 from shopfloor.sources.files import write_manifest
 from shopfloor.sources.tables import Store
 
@@ -27,6 +28,12 @@ def label_requests_xml(spark: SparkSession, data_dir: str, shipper: dict | None
     return shp.label_requests_xml(_shippable(s), s.order_docs, shipper)
 
 
+def label_request_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post-carrier label request per shippable order, as the XML text that is sent."""
+    s = Store(spark, data_dir)
+    return shp.label_request_documents(_shippable(s), s.order_docs)
+
+
 def label_requests_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parcel-carrier label request per shippable order."""
     s = Store(spark, data_dir)
@@ -54,9 +61,8 @@ def shipment_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments after merging every created label's pin and link."""
     s = Store(spark, data_dir)
     d = shp.decide_labels(s.api_calls, s.order_docs, require_label=True)
-    changes = d.filter(F.col("outcome") == "label_created").select(
-        "order_id", "tracking_pin", "label_href")
-    return shp.merge_shipments(s.shipments, changes)
+    changes = d.filter(F.col("outcome") == "label_created").select("order_id", "tracking_pin", "label_href")
+    return shp.merge_shipments(s.shipments, logs.materialize(changes, work_folder(spark, "label-changes")))
 
 
 def write_shipments_snapshot(merged: DataFrame, shipments: DataFrame, out_path: str,
@@ -66,7 +72,7 @@ def write_shipments_snapshot(merged: DataFrame, shipments: DataFrame, out_path:
     Rejected changes leave their rows as they were; new orders get a shipment id
     after the largest stored one and ``created_at`` (by default the time of writing).
     """
-    base = logs.next_id_base(shipments, "shipment_id")
+    base = F.lit(logs.next_id(shipments, "shipment_id")).cast("long")
     full = merged.join(shipments.drop("tracking_pin", "label_url"), ["order_id", "shipment_id"], "left")
     full = full.withColumn("shipment_id", F.coalesce(
         F.col("shipment_id"), base + F.monotonically_increasing_id()))
@@ -93,28 +99,17 @@ def cancellation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_cancellation(spark: SparkSession, data_dir: str, identifiers: DataFrame) -> DataFrame:
     """Cancellation outcome per identifier (order id) from recorded carrier replies."""
     s = Store(spark, data_dir)
-    return shp.bulk_cancellation(identifiers, s.shipments, s.api_calls)
+    return shp.bulk_cancellation(identifiers, s.shipments, s.api_calls).drop("notes")
 
 
-def cancellation_events(outcomes: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """(shipment status/notes changes, history events) for decided cancellations.
-
-    Voided shipments become ``cancelled`` with a ``shipment_cancelled`` history row;
-    refunds requested become ``refund_requested`` (history too). A failed refund
-    leaves the status unchanged; a failed void marks ``cancellation_failed``.
-    """
-    decided = outcomes.filter(F.col("outcome").isin("cancelled", "refund_requested",
-                                                     "cancellation_failed"))
-    status = F.col("outcome")
-    notes = F.when(F.col("outcome") == "refund_requested",
-                   F.concat(F.lit("refund ticket "), F.col("refund_ticket")))
-    changes = decided.select("order_id", status.alias("status"), notes.alias("notes"))
-    history = decided.filter(F.col("outcome") != "cancellation_failed").select(
-        "order_id",
-        F.when(F.col("outcome") == "cancelled", "shipment_cancelled")
-        .otherwise("refund_requested").alias("status"),
-        notes.alias("notes"), F.lit(as_of).cast("timestamp").alias("timestamp"))
-    return changes, history
+def shipment_cancellation_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                   as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The shipments after all recorded void and refund replies are applied."""
+    s = Store(spark, data_dir)
+    out_dir = out_dir or work_folder(spark, "cancellations")
+    record_cancellations(s.shipments, shp.recorded_cancellations(s.api_calls), s.status_history, out_dir,
+                         f"{out_dir}/shipments", as_of)
+    return spark.read.parquet(f"{out_dir}/shipments")
 
 
 def label_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +221,7 @@ def record_label_creation(spark: SparkSession, order_docs: DataFrame, history: D
     decided = logs.begin_run(shp.decide_labels(api_calls, order_docs, require_label=False)
                              .join(queue.select("order_id"), "order_id", "left_semi"),
                              f"{store_dir}/label_runs", "order_id")
-    rows = shp.new_shipment_rows(decided.join(shipments.select("order_id"), "order_id", "left_anti"), logs.next_id_base(shipments, "shipment_id"), label_dir)
+    rows = shp.new_shipment_rows(decided.join(shipments.select("order_id"), "order_id", "left_anti"), F.lit(logs.next_id(shipments, "shipment_id")).cast("long"), label_dir)
     shipments.select(*shp.SHIPMENT_COLUMNS).unionByName(rows.select(*shp.SHIPMENT_COLUMNS)) \
         .write.mode("errorifexists").parquet(shipments_out)
     events = decided.select("order_id", F.col("outcome").alias("status"),
@@ -256,21 +251,29 @@ def record_tracking(result: DataFrame, history: DataFrame, store_dir: str) -> No
     logs.finish_runs(result.sparkSession, f"{store_dir}/tracking_runs")
 
 
-def record_cancellations(shipments: DataFrame, outcomes: DataFrame, history: DataFrame,
+def record_cancellations(shipments: DataFrame, decisions: DataFrame, history: DataFrame,
                          store_dir: str, shipments_out: str, as_of: dt.datetime) -> None:
-    """Set shipment status and notes for decided cancellations (a new snapshot) and
-    append shipment_cancelled / refund_requested history rows; failed refunds leave
-    the status as it was."""
-    changes, events = cancellation_events(logs.materialize(outcomes, f"{store_dir}/cancellation_runs"), as_of)
-    shp.update_shipments(shipments, changes).write.mode("errorifexists").parquet(shipments_out)
+    """Write a new shipments snapshot with the status and notes of cancelled shipments, and
+    append a shipment_cancelled or refund_requested history row for each one voided or refunded.
+
+    ``decisions``: order_id, status and notes. Failed refunds leave a shipment as it was. After a
+    stop between the two writes, a rerun completes them; nothing is recorded twice."""
+    changed = logs.begin_run(shp.cancelled_shipments(shipments, decisions).withColumn("timestamp", F.lit(as_of).cast("timestamp")),
+                             f"{store_dir}/cancellation_runs", "shipment_id")
+    shp.update_shipments(shipments, changed.select("order_id", "status", "notes")).write.mode("errorifexists").parquet(shipments_out)
+    done = F.when(F.col("status") == "cancelled", "shipment_cancelled").otherwise(F.col("status"))
+    events = changed.filter("status <> 'cancellation_failed'").select("order_id", done.alias("status"), "notes", "timestamp")
     _append_history(events, history, f"{store_dir}/status_history")
+    logs.finish_runs(shipments.sparkSession, f"{store_dir}/cancellation_runs")
 
 
 def record_bulk_cancellation(shipments: DataFrame, outcomes: DataFrame, history: DataFrame,
                              store_dir: str, shipments_out: str, as_of: dt.datetime) -> None:
-    """Record the outcomes of ``bulk_cancellation``, whose identifiers are order ids."""
-    record_cancellations(shipments, outcomes.withColumnRenamed("identifier", "order_id"), history,
-                         store_dir, shipments_out, as_of)
+    """Record the outcomes of ``operators.shipping.bulk_cancellation``, whose identifiers are
+    order ids."""
+    decided = outcomes.filter(F.col("outcome").isin("cancelled", "refund_requested", "cancellation_failed"))
+    record_cancellations(shipments, decided.select(F.col("identifier").alias("order_id"), F.col("outcome").alias("status"), "notes"),
+                         history, store_dir, shipments_out, as_of)
 
 
 def record_parcel_labels(results: DataFrame, history: DataFrame, store_dir: str,

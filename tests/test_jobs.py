@@ -2,12 +2,15 @@
 
 import datetime as dt
 import os
+import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shopfloor.operators import logs
 from shopfloor.operators import orders as ops
+from shopfloor.operators import shipping as shp
 from shopfloor.plans import accounting, orders, shipping, support
 from shopfloor.sources.tables import Store
 
@@ -95,12 +98,9 @@ def test_workflow_summary_counts(spark, small_dir):
     assert rows["acceptance"]["found"] == orders.acceptance_outcomes(spark, small_dir).count()
 
 
-def test_cancellation_and_artifact_events(spark, small_dir):
-    out = shipping.cancellation_outcomes(spark, small_dir)
-    changes, history = shipping.cancellation_events(out, AS_OF)
-    decided = out.filter("outcome in ('cancelled', 'refund_requested', 'cancellation_failed')").count()
-    assert changes.count() == decided
-    assert history.filter("status not in ('shipment_cancelled', 'refund_requested')").count() == 0
+def test_cancellation_notes_and_artifact_events(spark, small_dir):
+    decisions = shp.recorded_cancellations(Store(spark, small_dir).api_calls)
+    assert decisions.filter("status is not null").count() == decisions.filter("notes is not null").count() > 0
     arts = shipping.label_artifacts(spark, small_dir)
     hist, failures = shipping.artifact_events(arts)
     ok = arts.filter("success").count()
@@ -151,13 +151,84 @@ def test_tracking_records_once(spark, small_dir, scratch):
 def test_cancellations_update_snapshot(spark, small_dir, scratch):
     s = Store(spark, small_dir)
     _store_copy(spark, small_dir, scratch, ["status_history"])
-    outcomes = shipping.cancellation_outcomes(spark, small_dir)
-    shipping.record_cancellations(s.shipments, outcomes, spark.read.parquet(os.path.join(scratch, "status_history")),
-                                  scratch, os.path.join(scratch, "shipments_v1"), AS_OF)
+    hist_path, decisions = os.path.join(scratch, "status_history"), shp.recorded_cancellations(s.api_calls)
+
+    def record(shipments, out):
+        shipping.record_cancellations(shipments, decisions, spark.read.parquet(hist_path), scratch, os.path.join(scratch, out), AS_OF)
+        return spark.read.parquet(os.path.join(scratch, out))
+
+    first = record(s.shipments, "shipments_v1")
+    decided = {r["order_id"]: r for r in decisions.filter("status is not null").collect()}
+    before = {r["order_id"]: r for r in s.shipments.collect()}
+    changed = [r for r in first.collect() if r != before[r["order_id"]]]
+    assert changed and all((r["status"], r["notes"]) == (decided[r["order_id"]]["status"], decided[r["order_id"]]["notes"]) for r in changed)
+    added = spark.read.parquet(hist_path).count() - s.status_history.count()
+    assert added == sum(r["status"] != "cancellation_failed" for r in changed)
+    second = record(first, "shipments_v2")
+    assert first.exceptAll(second).count() == 0 and spark.read.parquet(hist_path).count() == added + s.status_history.count()
+
+
+def test_bulk_cancellations_are_recorded(spark, small_dir, scratch):
+    s = Store(spark, small_dir)
+    _store_copy(spark, small_dir, scratch, ["status_history"])
+    voids = s.api_calls.filter("endpoint = 'VoidShipment'").select(F.col("related_id").alias("identifier")).distinct()
+    outcomes = shp.bulk_cancellation(voids, s.shipments, s.api_calls)
+    shipping.record_bulk_cancellation(s.shipments, outcomes, spark.read.parquet(os.path.join(scratch, "status_history")),
+                                      scratch, os.path.join(scratch, "shipments_v1"), AS_OF)
     snap = {r["order_id"]: r["status"] for r in spark.read.parquet(os.path.join(scratch, "shipments_v1")).collect()}
-    for r in outcomes.collect():
-        if r["order_id"] in snap and r["outcome"] in ("cancelled", "refund_requested", "cancellation_failed"):
-            assert snap[r["order_id"]] == r["outcome"]
+    done = outcomes.filter("outcome in ('cancelled', 'refund_requested', 'cancellation_failed')").collect()
+    assert done and all(snap[r["identifier"]] == r["outcome"] for r in done)
+
+
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("job", ["acceptance", "import", "cancellation"])
+def test_a_stopped_job_is_completed_by_the_next(spark, small_dir, scratch, monkeypatch, job):
+    """The job is stopped at each of its writes in turn and started again; in the end its tables
+    hold what one undisturbed run writes."""
+    s = Store(spark, small_dir)
+
+    def run(folder):
+        hist = os.path.join(folder, "status_history")
+        if not os.path.exists(hist):
+            s.status_history.write.parquet(hist)
+        history = spark.read.parquet(hist)
+        if job == "acceptance":
+            orders.record_acceptance(orders.acceptance_run(s.order_docs, history, s.api_calls), history, hist,
+                                     os.path.join(folder, "failures"))
+        elif job == "import":
+            orders.run_shipped_order_import(s.order_docs, history, folder, AS_OF)
+        else:
+            shipping.record_cancellations(s.shipments, shp.recorded_cancellations(s.api_calls), history, folder,
+                                          tempfile.mkdtemp(prefix="shipments-") + "/new", AS_OF)
+
+    def tables(folder):
+        names = [n for n in ("status_history", "failures", "orders", "order_lines") if os.path.exists(os.path.join(folder, n))]
+        return {n: sorted(map(repr, spark.read.parquet(os.path.join(folder, n)).drop("failure_id").collect())) for n in names}
+
+    write, whole, stopped = DataFrameWriter.parquet, os.path.join(scratch, "whole"), os.path.join(scratch, "stopped")
+    run(whole)
+    for stop_at in range(2, 6):
+        left = [stop_at]
+
+        def parquet(self, path, *args, **kwargs):
+            if "numbered" not in path and "status_history" not in path or path.startswith(scratch):
+                left[0] -= 1
+                if not left[0]:
+                    raise Stopped
+            return write(self, path, *args, **kwargs)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+        try:
+            run(stopped)
+        except Stopped:
+            continue
+        finally:
+            monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    run(stopped)
+    assert tables(stopped) == tables(whole)
 
 
 def test_parcel_labels_and_export_results(spark, small_dir, scratch):
