@@ -74,5 +74,6 @@ QUERIES = {
     "carrier_error_summary": shipping.carrier_error_summary,
     "ledger_reconciliation_job": accounting.ledger_reconciliation_job,
     "auto_reply_storage_job": message_store.auto_reply_storage_job,
+    "manual_reply_storage_job": message_store.manual_reply_storage_job,
     "message_sync_catch_up_job": message_store.message_sync_catch_up_job,
 }

@@ -2,46 +2,76 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.plans import support
 from shopfloor.plans.message_store import (
-    MessageStore, auto_reply_storage_job, message_sync_catch_up_job, run_message_sync,
+    MessageStore, auto_reply_storage_job, manual_reply_storage_job, message_sync_catch_up_job, run_message_sync,
 )
 from shopfloor.sources.tables import Store
 
 
-def test_syncs_add_up_to_the_whole_table(spark, small_dir, scratch):
-    """Three syncs, the last ones over pages that are partly stored, give what one gives."""
-    threads = Store(spark, small_dir).threads
-    days = message_sync_catch_up_job(spark, small_dir).orderBy("run_date").collect()
-    middle = days[len(days) // 2]["run_date"]
-    folder = f"file:{scratch}"
-    first = run_message_sync(spark, threads.filter(F.to_date("fetched_at") <= F.lit(middle)), folder).count()
-    assert first == sum(d["messages_added"] for d in days if d["run_date"] <= middle)
-    second = run_message_sync(spark, threads, folder).count()
-    assert first + second == sum(d["messages_added"] for d in days) == support.message_sync_job(spark, small_dir).count()
-    assert run_message_sync(spark, threads, folder).count() == 0
-    store = MessageStore(spark, folder)
-    assert store.rows("customers").count() == sum(d["customers_added"] for d in days)
-    assert store.rows("conversations").count() == sum(d["conversations_added"] for d in days)
-    state = {tuple(r) for r in store.rows("conversations").select("thread_id", "status", "last_message_at").collect()}
-    assert state == {tuple(r)[:3] for r in support.conversation_state(spark, small_dir).collect()}
+def rows(df):
+    return sorted(map(repr, df.collect()))
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_several_syncs_equal_one(spark, scratch, folder, request):
+    threads = Store(spark, request.getfixturevalue(folder)).threads
+    days = [r["d"] for r in threads.select(F.to_date("fetched_at").alias("d")).distinct().orderBy("d").collect()]
+    one, several = MessageStore(spark, f"file:{scratch}/one"), MessageStore(spark, f"file:{scratch}/several")
+    run_message_sync(spark, threads, one.path)
+    for last in (days[len(days) // 3], days[len(days) // 2], days[-1], days[-1]):
+        run_message_sync(spark, threads.filter(F.to_date("fetched_at") <= F.lit(last)), several.path)
+    assert rows(several.runs()) == rows(one.runs()) and several.runs().count() == len(days)
+    assert rows(several.rows("messages")) == rows(one.rows("messages"))
+    assert rows(several.conversations()) == rows(one.conversations()) and rows(several.customers()) == rows(one.customers())
+    total = one.runs().agg(F.sum("messages_added"), F.sum("conversations_added"), F.sum("customers_added")).first()
+    assert tuple(total) == (one.rows("messages").count(), one.conversations().count(), one.customers().count())
+    columns = ["thread_id", "status", "last_message_at"]
+    assert rows(one.conversations().select(columns)) == rows(support.conversation_state(spark, request.getfixturevalue(folder)).select(columns))
+
+
+def test_a_message_dropped_once_stays_out(spark, scratch):
+    """The sender is missing when the thread is fetched first. The messages are made up here."""
+    schema = ("thread_id string, fetched_at timestamp, topic struct<value:string>, entities array<struct<id:string>>, messages array<struct<"
+              "id:string,body:string,date_created:string,from:struct<id:string,type:string,firstname:string,lastname:string,email:string>>>")
+
+    def page(day, sender):
+        return spark.createDataFrame([("t", None, None, [], [{"id": "m", "body": "hello", "date_created": "2025-01-01T00:00:00Z",
+                                                              "from": {"id": sender, "type": "CUSTOMER"}}])], schema) \
+            .withColumn("fetched_at", F.lit(f"2025-01-0{day}").cast("timestamp"))
+
+    assert [r["messages_added"] for r in run_message_sync(spark, page(1, None), scratch).collect()] == [0]
+    assert [r["messages_added"] for r in run_message_sync(spark, page(2, "c1"), scratch).collect()] == [0]
+    assert MessageStore(spark, scratch).rows("messages").count() == 0
 
 
 def test_unfinished_runs_do_not_count(spark, small_dir, scratch):
-    run_message_sync(spark, Store(spark, small_dir).threads, scratch)
+    log = message_sync_catch_up_job(spark, small_dir, scratch)
     store = MessageStore(spark, scratch)
     before = store.rows("messages").count()
+    assert before == log.agg(F.sum("messages_added")).first()[0] == support.message_sync_job(spark, small_dir).count()
     store.rows("messages").write.parquet(os.path.join(scratch, "messages", "run=r9"))
     assert store.rows("messages").count() == before
 
 
 def test_stored_replies_are_seen_by_the_next_cycle(spark, small_dir, scratch):
-    rows = auto_reply_storage_job(spark, small_dir, store_dir=scratch).collect()
+    found = auto_reply_storage_job(spark, small_dir, store_dir=scratch).collect()
     store = MessageStore(spark, scratch)
     replies = store.rows("messages").filter("message_type = 'auto_reply'")
-    assert sum(r["auto_replies"] for r in rows) == replies.count() == store.rows("outbox").count() > 0
-    assert all(r["auto_replies"] <= min(2, r["customer_messages"]) for r in rows)
+    assert sum(r["auto_replies"] for r in found) == replies.count() == store.rows("outbox").count() > 0
+    assert all(r["auto_replies"] <= min(2, r["customer_messages"]) for r in found)
     before = {r["thread_id"]: r["status"] for r in support.conversation_state(spark, small_dir).collect()}
-    assert {r["thread_id"]: r["status"] for r in rows} == before
+    assert {r["thread_id"]: r["status"] for r in found} == before
+
+
+def test_submitted_replies_are_stored_and_sent_once(spark, small_dir, scratch):
+    first = rows(manual_reply_storage_job(spark, small_dir, scratch))
+    store, submitted = MessageStore(spark, scratch), Store(spark, small_dir).technician_replies.count()
+    assert rows(manual_reply_storage_job(spark, small_dir, scratch)) == first
+    sent = store.rows("outbox")
+    assert sent.count() == sent.select("message_id").distinct().count() == store.rows("messages").filter("reply_no is not null").count() > 0
+    rejected = store.rows("rejected")
+    assert rejected.count() == submitted - sent.count() and rejected.filter("reason is null").count() == 0
