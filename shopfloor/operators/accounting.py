@@ -239,3 +239,17 @@ def reconcile_ledger(ledger: DataFrame, ledger_docs: DataFrame) -> DataFrame:
 def unmapped_transactions(ledger_docs: DataFrame) -> DataFrame:
     """API transaction codes without a row type in the export, with their transactions."""
     return _latest_transactions(ledger_docs).filter("type is null").groupBy("api_code").agg(F.count("*").alias("transactions"))
+
+
+def payout_reconciliation(ledger: DataFrame) -> DataFrame:
+    """Per billing cycle as exported: what all rows but payments add up to, what was paid out,
+    the difference, the orders concerned and the rows whose amount can't be read."""
+    rows = ledger.select("billing_cycle_date", "order_id", (F.col("type") == "Payment").alias("payment"), parse_money("amount").alias("amt"))
+    zero = F.lit(0).cast(MONEY)
+    sums = rows.groupBy("billing_cycle_date").agg(
+        F.coalesce(F.sum(F.when(~F.col("payment"), F.col("amt"))), zero).alias("earned"),
+        F.coalesce(-F.sum(F.when(F.col("payment"), F.col("amt"))), zero).alias("paid"),
+        F.countDistinct(F.when(~F.col("order_id").isin("", "-"), F.col("order_id"))).alias("orders"),
+        F.count_if(F.col("amt").isNull()).alias("unreadable_rows"))
+    return sums.select("billing_cycle_date", F.col("earned").cast(MONEY).alias("earned"), F.col("paid").cast(MONEY).alias("paid"),
+                       (F.col("earned") - F.col("paid")).cast(MONEY).alias("difference"), "orders", "unreadable_rows")

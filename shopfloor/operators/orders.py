@@ -7,7 +7,7 @@ latest history row (see ``common.latest_status``). Queues filter on that status
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.columns import MONEY, blank, json_field
@@ -269,3 +269,52 @@ def queue_aging(latest: DataFrame, order_docs: DataFrame, shipments: DataFrame,
         buckets.append(F.count_if(cond).alias(name))
     return q.groupBy("queue").agg(F.count(F.lit(1)).alias("orders"),
                                   F.min("status_at").alias("oldest_since"), *buckets)
+
+
+# Latest statuses of orders that need nothing more.
+FINISHED = ("shipped", "cancelled", "shipment_cancelled", "refund_requested")
+
+
+def stalled_orders(order_docs: DataFrame, history: DataFrame, shipments: DataFrame, api_calls: DataFrame) -> DataFrame:
+    """Unfinished orders that acceptance, labelling, tracking and the import all pass over, with
+    their last status and their last failed call."""
+    docs = order_docs.groupBy("order_id").agg(F.max(F.col("order_state") == "SHIPPING").alias("importable"))
+    shipped = shipments.select("order_id").distinct().withColumn("has_shipment", F.lit(True))
+    failed = api_calls.filter(~F.col("is_success")).groupBy(F.col("related_id").alias("order_id")).agg(
+        F.max(F.struct("timestamp", "call_id", "endpoint", "status_code")).alias("failed"))
+    found = latest_status(history).join(docs.withColumn("has_document", F.lit(True)), "order_id", "full_outer") \
+        .join(shipped, "order_id", "left").fillna(False, ["has_document", "has_shipment", "importable"])
+    status, document, shipment = F.col("status"), F.col("has_document"), F.col("has_shipment")
+    picked_up = F.when(status.isNull(), F.col("importable")).when(status == PENDING, document) \
+        .when(status == ACCEPTED, document & ~shipment).when(status == LABEL_CREATED, shipment).otherwise(status.isin(*FINISHED))
+    return found.filter(~picked_up).join(failed, "order_id", "left").select(
+        "order_id", "status", "notes", F.col("status_at").alias("since"), "has_document", "has_shipment",
+        F.col("failed.endpoint").alias("failed_endpoint"), F.col("failed.status_code").alias("failed_code"),
+        F.col("failed.timestamp").alias("failed_at"))
+
+
+def order_timeline(history: DataFrame) -> DataFrame:
+    """Each order's statuses as periods that follow each other without gaps, with the time spent
+    and the history rows in each.
+
+    Rows are compared with the one before them within a day, the first of a day with the last of
+    the day before, so an order with very many rows spreads over tasks. Only rows at which
+    the status changes are then put in order per order.
+    """
+    turn = ["timestamp", "history_id"]
+    rows = history.select("order_id", "status", *turn, F.to_date("timestamp").alias("day"))
+    in_day, by_day = Window.partitionBy("order_id", "day").orderBy(*turn), Window.partitionBy("order_id").orderBy("day")
+    days = rows.groupBy("order_id", "day").agg(F.count("*").alias("n"), F.max_by("status", F.struct(*turn)).alias("last"))
+    days = days.select("order_id", "day", F.lag("last").over(by_day).alias("yesterday"), F.sum("n").over(by_day).alias("upto"), "n",
+                       F.sum("n").over(Window.partitionBy("order_id")).alias("total"))
+    placed = rows.withColumn("before", F.lag("status").over(in_day)).withColumn("at", F.row_number().over(in_day)) \
+        .join(days, ["order_id", "day"])
+    before = F.when(F.col("at") == 1, F.col("yesterday")).otherwise(F.col("before"))
+    starts = placed.filter(~before.eqNullSafe(F.col("status"))).select(
+        "order_id", "status", *turn, (F.col("upto") - F.col("n") + F.col("at")).alias("place"), "total")
+    periods = Window.partitionBy("order_id").orderBy("place")
+    left = F.lead("timestamp").over(periods)
+    return starts.select(
+        "order_id", F.row_number().over(periods).alias("period_no"), "status", F.col("timestamp").alias("entered_at"), left.alias("left_at"),
+        F.floor((F.unix_micros(left) - F.unix_micros("timestamp")) / 1_000_000).alias("seconds"),
+        (F.coalesce(F.lead("place").over(periods), F.col("total") + 1) - F.col("place")).alias("entries"))

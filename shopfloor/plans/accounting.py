@@ -49,3 +49,8 @@ def api_ledger_normalize(api_docs: DataFrame) -> DataFrame:
 def ledger_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settlement export against the API's transactions, per order and type."""
     return acc.reconcile_ledger(read_table(spark, data_dir, "ledger"), read_table(spark, data_dir, "ledger_docs"))
+
+
+def payout_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the marketplace paid out per billing cycle against what the ledger adds up to."""
+    return acc.payout_reconciliation(read_table(spark, data_dir, "ledger"))

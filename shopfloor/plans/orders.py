@@ -219,3 +219,14 @@ def queue_aging(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT
     s = Store(spark, data_dir)
     latest = common.latest_status(s.status_history).select("order_id", "status", "status_at", "history_id")
     return ops.queue_aging(latest, s.order_docs, s.shipments, as_of)
+
+
+def stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unfinished orders that no workflow picks up again, for manual review."""
+    s = Store(spark, data_dir)
+    return ops.stalled_orders(s.order_docs, s.status_history, s.shipments, s.api_calls)
+
+
+def order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order's statuses as periods, with the time spent in each."""
+    return ops.order_timeline(Store(spark, data_dir).status_history)

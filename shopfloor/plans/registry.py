@@ -71,6 +71,9 @@ QUERIES = {
     "unmapped_line_skus": catalogue.unmapped_line_skus,
     "work_order_gaps": catalogue.work_order_gaps,
     "queue_aging": orders.queue_aging,
+    "stalled_orders": orders.stalled_orders,
+    "order_timeline": orders.order_timeline,
+    "payout_reconciliation_job": accounting.payout_reconciliation_job,
     "carrier_error_summary": shipping.carrier_error_summary,
     "ledger_reconciliation_job": accounting.ledger_reconciliation_job,
     "auto_reply_storage_job": message_store.auto_reply_storage_job,
