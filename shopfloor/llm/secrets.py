@@ -4,17 +4,21 @@ Three formats are found by pattern: values assigned to a password-like name, acc
 ids, and long hexadecimal strings. Other long strings are judged by two character Markov
 models, one of random strings and one of ordinary identifiers: a string is reported when
 its transitions are much likelier under the first. Both models are counted from labelled
-samples by Spark. Identifiers are made of words, so theirs are the corpus's recurring short
-words, and numbers; strings long enough to be a key are never taken for ordinary.
+samples by Spark. Ordinary ones are the names in Python's own library, dates, and the corpus's
+recurring short words and numbers; no string of a text that is long enough to be a key is taken
+for ordinary.
 """
 
 from __future__ import annotations
 
 import hashlib
+import importlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +37,10 @@ WORD = re.compile(r"(?<![\w+/=-])(?:[A-Za-z0-9+/_=-]{2,15}|[0-9]{16,23})(?![\w+/
 # Different texts that a word must occur in to count as ordinary.
 RECURRING = 5
 SAMPLED_DOCUMENTS = 20_000
+# Modules whose names are samples of ordinary identifiers.
+NAMED_IN = ("argparse", "asyncio", "builtins", "calendar", "concurrent.futures", "decimal", "email.message", "errno", "http.client",
+            "logging.handlers", "multiprocessing.pool", "os", "socket", "ssl", "subprocess", "tarfile", "threading", "unittest.mock",
+            "urllib.request", "xml.dom.minidom", "xml.sax.handler", "zipfile")
 LEAST_RATIO = 12.0
 # Weight of what is expected beside the transitions seen.
 PRIOR = 20
@@ -49,11 +57,27 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
 
 def other_strings(text: str, known: list[tuple[int, int, int]]) -> Iterator[re.Match]:
     """Long strings that overlap no known secret."""
+    starts = [start for start, _, _ in known]
+    reach = list(accumulate((end for _, _, end in known), max))
     for m in STRING.finditer(text):
-        if not any(start < m.end() and m.start() < end for start, _, end in known):
+        before = bisect_left(starts, m.end())
+        if not before or reach[before - 1] <= m.start():
             yield m
 
 
+def common_identifiers() -> list[str]:
+    """Identifiers as programmers write them: names in Python's library in all styles, the same
+    joined to paths, and dates with a word behind them."""
+    names = set()
+    for module in map(importlib.import_module, NAMED_IN):
+        names |= {part for name, value in vars(module).items() for part in (name, *(dir(value) if isinstance(value, type) else ()))}
+    names = sorted(name for name in names if name.strip("_") and name.isascii())
+    paths = ["/".join(names[i::len(names) // 4][:4]).lower() for i in range(len(names) // 4)]
+    dates = [f"{year}-{month:02}-{day:02}-{names[year + 31 * month + day].lower()}" for year in range(2000, 2030)
+             for month in range(1, 13) for day in (1, 15, 28)]
+    return names + paths + dates
+
+
 def labelled_strings(docs: DataFrame) -> DataFrame:
     """Samples for the two models: (string, secret). Values in a known format are secrets;
     numbers, and short words that recur in different texts, are not."""
@@ -67,11 +91,12 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
                 [pa.array([s for s, _ in texts], pa.string()), pa.array([k for _, k in texts], pa.bool_()),
                  pa.array(texts.values(), pa.int64())], names=["string", "secret", "texts"])
 
-    return docs.filter("text is not null").select("text").distinct() \
+    found = docs.filter("text is not null").select("text").distinct() \
         .mapInArrow(run, "string string, secret boolean, texts long") \
         .groupBy("string", "secret").agg(F.sum("texts").alias("texts")) \
-        .filter(F.col("secret") | (F.col("texts") >= RECURRING) | F.col("string").rlike("^[0-9]+$")) \
-        .select("string", "secret")
+        .filter(F.col("secret") | (F.col("texts") >= RECURRING) | F.col("string").rlike("^[0-9]+$"))
+    common = docs.sparkSession.createDataFrame([(name, False) for name in common_identifiers()], "string string, secret boolean")
+    return found.select("string", "secret").unionByName(common)
 
 
 def transition_ratios(samples: DataFrame) -> dict[str, float]:
