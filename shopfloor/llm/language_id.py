@@ -29,6 +29,7 @@ CLASSES = 1 << 16
 LABELLED_TEXTS = 10_000
 # Texts to expect of each language that has them, however many languages there are.
 LEAST_TEXTS = 100
+MOST_LANGUAGES = 300
 # A text's trigrams depend on each other: its evidence grows up to that of so many.
 TELLING_TRIGRAMS = 100
 SMOOTHING = 20
@@ -167,10 +168,13 @@ def even_quota(sizes: list[int], rows: int) -> float:
 
 def labelled_model(docs: DataFrame, texts: int = LABELLED_TEXTS) -> tuple[list[str], np.ndarray]:
     """The text model of a bounded sample of the documents that name their language. Each
-    language is sampled by itself, so that a rare one is among the model's too."""
+    language is sampled by itself, so that a rare one is among the model's too. Names are
+    compared in lower case; of more than MOST_LANGUAGES the most frequent count."""
     named = docs.filter("lang is not null and text is not null").select(
-        F.coalesce(F.col("doc_id").cast("string"), "text").alias("key"), "text", F.col("lang").alias("language"))
-    sizes = {r["language"]: r["count"] for r in named.groupBy("language").count().collect()}
+        F.coalesce(F.col("doc_id").cast("string"), "text").alias("key"), "text", F.lower("lang").alias("language"))
+    sizes = named.groupBy("language").count().orderBy(F.desc("count"), "language").limit(MOST_LANGUAGES).collect()
+    sizes = {r["language"]: r["count"] for r in sizes}
+    named = named.filter(F.col("language").isin(list(sizes)))
     quota = max(even_quota(list(sizes.values()), texts), LEAST_TEXTS)
     shares = [F.lit(x) for language, size in sizes.items() if size > quota for x in (language, quota / size)]
     if shares:

@@ -26,6 +26,7 @@ from shopfloor.llm.common import bounded_sample, portions, table
 LABELLED_DOCUMENTS = 8_000
 UNLABELLED_DOCUMENTS = 8_000
 ROUNDS = 4
+FEW_LABELS = 8
 HANDED_OVER = 0.05
 SURE = 0.95
 SOURCE_CLASSES = 64
@@ -93,7 +94,8 @@ def fit_logistic(view: np.ndarray, good: np.ndarray, penalty: float = 1.0, steps
 def co_train(views: tuple[np.ndarray, np.ndarray], good: np.ndarray) -> tuple[list[Logistic], list[Logistic], float]:
     """Fit both classifiers and their calibrations. ``good`` is 1, 0 or NaN (unlabelled)."""
     labelled = np.nonzero(~np.isnan(good))[0]
-    aside = labelled[::4]
+    # A quarter of the labels is kept for the calibration; with few labels, all serve for both.
+    aside = labelled[::4] if len(labelled) >= FEW_LABELS else labelled[:0]
     taught = [good.copy(), good.copy()]
     for labels in taught:
         labels[aside] = np.nan
@@ -115,6 +117,7 @@ def co_train(views: tuple[np.ndarray, np.ndarray], good: np.ndarray) -> tuple[li
                 most = int(np.ceil(HANDED_OVER * open_.sum() * part))
                 best = np.argsort(-sure, kind="stable")[:most]
                 other[free[best[sure[best] >= SURE]]] = kind
+    aside = aside if len(aside) else labelled
     calibrations = [fit_logistic(m.odds(v[aside])[:, None], good[aside]) for m, v in zip(models, views)]
     return models, calibrations, float(np.log(share / (1 - share)))
 

@@ -132,14 +132,12 @@ def take_mix(docs: DataFrame, **settings) -> DataFrame:
     last taken word. Rows that repeat a doc_id are one document; so are rows without a
     doc_id that have the same source and text."""
     content = F.sha2(F.to_json(F.struct("source", "text")), 256)
-    keyed = docs.withColumn("mix_key", F.coalesce(F.col("doc_id").cast("string"), content))
-    mix = mix_sources(keyed.select(F.col("mix_key").alias("doc_id"), "source", "text"), **settings) \
-        .filter("taken > 0").groupBy("doc_id") \
-        .agg(F.max("size").alias("mix_size"), F.max("taken").alias("mix_taken")) \
-        .withColumnRenamed("doc_id", "mix_id")
-    copies = keyed.join(mix, F.col("mix_key") == F.col("mix_id")) \
-        .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("mix_taken") / F.col("mix_size")))))
-    left = F.col("mix_taken") - (F.col("mix_copy") - 1) * F.col("mix_size")
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), left.cast("int")), " ")
-    text = F.when(left >= F.col("mix_size"), F.col("text")).otherwise(cut)
-    return copies.withColumn("text", text).select(*docs.columns)
+    keyed = docs.select(F.struct("*").alias("doc"), F.coalesce(F.col("doc_id").cast("string"), content).alias("doc_id"))
+    mix = mix_sources(keyed.select("doc_id", "doc.source", "doc.text"), **settings) \
+        .filter("taken > 0").groupBy("doc_id").agg(F.max("size").alias("size"), F.max("taken").alias("taken"))
+    copies = keyed.join(mix, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))))
+    left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
+    # Every word with the white space before it.
+    words = F.regexp_extract_all("doc.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    text = F.when(left >= F.col("size"), F.col("doc.text")).otherwise(F.array_join(F.slice(words, F.lit(1), left.cast("int")), ""))
+    return copies.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")

@@ -84,6 +84,27 @@ def test_source_mix(docs, none):
     assert source_mix.mix_sources(none).count() == source_mix.take_mix(none).count() == 0
 
 
+def test_cut_documents_keep_their_lines(spark):
+    """Also beside columns that the mix itself has."""
+    text = "one two\n\n three\tfour five\n" * 400
+    docs = spark.createDataFrame([(i, text, f"s{i}", i, "d") for i in range(3)], "doc_id long, text string, source string, taken long, doc string")
+    rows = source_mix.take_mix(docs).collect()
+    cut = [r["text"] for r in rows if r["text"] != text]
+    assert cut and all(text.startswith(c) and "\n\n" in c for c in cut) and {r["taken"] for r in rows} == {0, 1, 2}
+
+
+def test_spellings_of_a_language_name_are_one(spark):
+    rows = [(i, "the cat and the dog", "EN" if i % 2 else "en") for i in range(10)]
+    languages, _ = language_id.labelled_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert languages == ["en"]
+
+
+def test_one_label_is_enough_for_scores(docs):
+    one = docs.filter("doc_id = 6").withColumn("quality", F.lit(1))
+    scores = quality.score_quality(docs, quality.fit_quality(one, docs))
+    assert scores.filter("score between 0 and 1").count() == docs.count()
+
+
 def test_the_mix_keeps_documents_without_an_id(spark):
     rows = [(i if i % 2 else None, f"text number {i} of one source", "a") for i in range(40)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
