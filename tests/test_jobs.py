@@ -52,6 +52,17 @@ def test_acceptance_is_recorded_once(spark, small_dir, scratch):
     assert ids.distinct().count() == after
 
 
+def test_appended_acceptance_history_empties_the_queue(spark, small_dir, scratch):
+    for name in ("order_docs", "api_calls", "status_history"):
+        getattr(Store(spark, small_dir), name).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    rows = orders.acceptance_history_append(spark, scratch)
+    ids = sorted(r["history_id"] for r in rows.collect())
+    last = Store(spark, small_dir).status_history.agg(F.max("history_id")).first()[0]
+    assert ids == list(range(last + 1, last + 1 + len(ids))) and ids
+    orders.append_acceptance_history(rows, os.path.join(scratch, "status_history.parquet"))
+    assert orders.acceptance_history_append(spark, scratch).count() == 0
+
+
 def test_shipped_import_rerun_adds_nothing(spark, small_dir, scratch):
     s = Store(spark, small_dir)
     hist_path = os.path.join(scratch, "status_history")
