@@ -21,9 +21,10 @@ def stream_source(path: str) -> str:
 
 def batch_sink(out_dir: str):
     """foreachBatch writer: each micro-batch replaces its own ``batch_id=N`` folder, so a
-    batch replayed after a restart rewrites the same rows instead of adding more."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+    batch replayed after a restart rewrites the same rows instead of adding more. Within it,
+    rows may be laid out in folders ``by`` columns."""
+    def write(batch: DataFrame, batch_id: int, *by: str) -> None:
+        batch.write.mode("overwrite").partitionBy(*by).parquet(f"{out_dir}/batch_id={batch_id}")
     return write
 
 

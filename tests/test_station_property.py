@@ -1,6 +1,9 @@
 """Property test: the chunked packing replay equals a direct simulation on random
 event sequences (made-up orders and barcodes), for any chunk span."""
 
+import random
+
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -12,10 +15,10 @@ BARCODES = ["B1", "B2", "B3", "B4", "b1", None]
 ACTIONS = ["start", "scan", "finalize", "pause"]
 
 
-def simulate(events):
+def simulate(events, required=REQUIRED):
     sessions, out = {}, []
     for seq, order, action, barcode in events:
-        req = REQUIRED.get(order)
+        req = required.get(order)
         if action == "start":
             if req is not None and order not in sessions:
                 sessions[order] = set()
@@ -52,20 +55,45 @@ def simulate(events):
 event = st.tuples(st.sampled_from(ORDERS), st.sampled_from(ACTIONS), st.sampled_from(BARCODES))
 
 
+def stored_requirements(spark, required):
+    return spark.createDataFrame(
+        [(o, "SKU", sorted((b, n) for b, n in parts.items())) for o, parts in required.items()],
+        "order_id string, sku string, required array<struct<barcode:string,name:string>>")
+
+
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(events=st.lists(event, min_size=1, max_size=40), span=st.integers(min_value=1, max_value=12))
 def test_replay_matches_simulation(spark, events, span):
     rows = [(i + 1, o, a, b if a == "scan" else None) for i, (o, a, b) in enumerate(events)]
     scans = spark.createDataFrame(rows, "seq long, order_id string, action string, barcode string")
-    req_rows = [(o, sorted([(b, n) for b, n in m.items()])) for o, m in REQUIRED.items()]
-    requirements = spark.createDataFrame(
-        [(o, "SKU", r) for o, r in req_rows],
-        "order_id string, sku string, required array<struct<barcode:string,name:string>>")
+    requirements = stored_requirements(spark, REQUIRED)
     got = sorted((r["seq"], r["result"], list(r["missing"]) if r["missing"] is not None else None)
                  for r in ful.replay_station(scans, requirements, span).collect())
     assert got == simulate(rows)
 
 
+@pytest.mark.parametrize("span", [7, 60, 1 << 20])
+def test_replay_with_many_components(spark, span):
+    """Made-up orders of 20 and of 62 components, whose sessions complete several times."""
+    rng = random.Random(span)
+    required = {o: {f"B{i:02}": f"part {i:02}" for i in range(n)} for o, n in (("O1", 20), ("O2", 62))}
+    rows = []
+    for _ in range(6):
+        for order, parts in required.items():
+            events = [("scan", b) for b in parts] + [("scan", rng.choice(list(parts))) for _ in range(10)] \
+                + [("finalize", None)] * 6 + [("start", None)] * 2
+            rng.shuffle(events)
+            events = [("start", None)] * rng.randint(0, 1) + events + [("finalize", None)] * rng.randint(0, 2)
+            rows += [(order, a, b) for a, b in events]
+    rows = [(i + 1, *r) for i, r in enumerate(rows)]
+    scans = spark.createDataFrame(rows, "seq long, order_id string, action string, barcode string")
+    got = sorted((r["seq"], r["result"], r["missing"])
+                 for r in ful.replay_station(scans, stored_requirements(spark, required), span).collect())
+    want = simulate(rows, required)
+    assert sum(result == "ready" for _, result, _ in want) >= 4
+    assert got == want
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(values=st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 500)), min_size=1,
                        max_size=60, unique_by=lambda t: t[1]),

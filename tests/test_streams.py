@@ -132,3 +132,21 @@ def test_waiting_conversation_gets_both_replies(spark):
     messages_in = spark.createDataFrame([(t, m, sender.get(s, s), x) for t, m, s, x in rows], auto_replies.MESSAGE_SCHEMA)
     fired = {(r["thread_id"], r["template"]) for r in auto_replies.replies_due(messages_in).collect()}
     assert fired == {("T1", 1), ("T1", 2), ("T3", 1)}
+
+
+def test_late_scan_replays_only_the_chunks_it_changes(spark, work):
+    """Made-up scans in chunks of ten: the one part of the order arrives last, in the first chunk."""
+    kinds = "seq long, order_id string, action string, barcode string"
+    req = spark.createDataFrame([("O1", "SKU", [("B1", "RAM")])],
+                                "order_id string, sku string, required array<struct<barcode:string,name:string>>")
+    on_time = [(1, "O1", "start", None), (3, "O1", "finalize", None), (11, "O1", "finalize", None), (12, "O1", "start", None),
+               (25, "O1", "finalize", None), (26, "O1", "start", None), (31, "O1", "scan", "B9"), (32, None, "scan", "B1")]
+    late = [(4, "O1", "scan", "B1")]
+    src, out = os.path.join(work, "in"), os.path.join(work, "out")
+    for rows in (on_time, late):
+        spark.createDataFrame(rows, kinds).coalesce(1).write.mode("append").parquet(src)
+        run_to_end(scans.start_scan_stream(spark, src, req, out, os.path.join(work, "ck"), 1, chunk_span=10))
+    want = ful.replay_station(spark.createDataFrame(on_time + late, kinds), req)
+    same(scans.stream_results(spark, out), want.select("seq", "order_id", "action", "result"))
+    replayed = spark.read.parquet(f"{out}/sessions").filter("batch_id = 1").select("chunk").collect()
+    assert sorted(r[0] for r in replayed) == [0, 1]
