@@ -5,7 +5,9 @@ share. Each term has a weight and a short vector; the score adds the weights and
 pair of terms in the text, the product of their vectors. So two terms can weigh more (or
 less) together than apart, as an insult does next to a group's name.
 
-The model is fitted on a bounded sample of labelled documents; all documents are scored.
+The model is fitted on a bounded sample of labelled documents; all documents are scored. It
+holds the terms that tell toxic texts apart by themselves, and the terms of pairs that do so
+only together. Terms in fewer than LEAST_DOCUMENTS texts of the sample are left out.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ from shopfloor.llm.common import bounded_sample, portions, table
 LABELLED_DOCUMENTS = 20_000
 LEAST_DOCUMENTS = 3
 LEAST_SIGMAS = 7.0
+PAIRED_TERMS = 2_048
+PAIR_START = 1.5
+ODDS_CLASSES = 20
 FACTORS = 4
 EPOCHS = 30
 DROPPED = 0.5
@@ -68,6 +73,15 @@ def document_terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np
     return pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)
 
 
+def known_terms(ids: np.ndarray, bounds: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' terms that ``known`` (sorted) holds, as positions in it, and their bounds."""
+    if not len(known):
+        return np.zeros(0, np.int64), np.zeros_like(bounds)
+    at = np.minimum(np.searchsorted(known, ids), len(known) - 1)
+    here = known[at] == ids
+    return at[here], np.concatenate([[0], np.cumsum(here)])[bounds]
+
+
 @dataclass
 class FactorizationMachine:
     """Weights and vectors of known terms (sorted hashes)."""
@@ -93,47 +107,82 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(odds, -40, 40)))
 
 
+def rows_of(ids: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of the given texts in a row, and their bounds."""
+    sizes = bounds[rows + 1] - bounds[rows]
+    ends = np.cumsum(sizes)
+    at = np.repeat(bounds[rows] - ends + sizes, sizes) + np.arange(sizes.sum())
+    return ids[at], np.concatenate([[0], ends]).astype(np.int64)
+
+
+def surprise(found: np.ndarray, seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """How unlikely ``found`` toxic texts among ``seen`` are, as the exponent of the Chernoff
+    bound, where ``expected`` are explained otherwise. Fewer than expected count as 0."""
+    seen = np.maximum(seen, 1e-9)
+    share, chance = np.clip(found / seen, 0, 1), np.clip(expected / seen, 1e-4, 1 - 1e-4)
+    rest = 1 - share
+    value = seen * (share * np.log(np.maximum(share, 1e-9) / chance) + rest * np.log(np.maximum(rest, 1e-9) / (1 - chance)))
+    return np.where(share > chance, value, 0)
+
+
 def telling(ids: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, n: int) -> np.ndarray:
     """Which of ``n`` terms occur more or less often in toxic texts than chance explains."""
     seen = np.bincount(ids, minlength=n)
     share = np.clip(toxic.mean(), 1e-6, 1 - 1e-6)
     found = np.bincount(ids, np.repeat(toxic, np.diff(bounds)), n)
-    return (seen >= LEAST_DOCUMENTS) & (np.abs(found - seen * share) >= LEAST_SIGMAS * np.sqrt(seen * share * (1 - share)))
+    return np.abs(found - seen * share) >= LEAST_SIGMAS * np.sqrt(seen * share * (1 - share))
 
 
-def fit(ids: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, seed: int = 5) -> FactorizationMachine:
-    """Fit by gradient steps (Adam) on the log loss of labelled texts. ``ids`` are the
-    texts' term hashes in a row. Each step sees a random half of a text's terms, so that a
-    text with a single toxic term is recognized too."""
-    terms, ids = np.unique(ids, return_inverse=True)
-    rng = np.random.default_rng(seed)
-    common = telling(ids, bounds, toxic, len(terms))
-    keep = common[ids]
-    bounds = np.concatenate([[0], np.cumsum(keep)])[bounds]
-    ids = (np.cumsum(common) - 1)[ids[keep]]
-    n = int(common.sum())
-    share = (toxic.sum() + 1) / (len(toxic) + 2)
-    model = FactorizationMachine(terms[common], float(np.log(share / (1 - share))), np.zeros(n),
-                                 rng.normal(0, 0.01, (n, FACTORS)))
-    if not n or toxic.min() == toxic.max():
-        return model
-    steps, first, second = 0, np.zeros((n, FACTORS + 1)), np.zeros((n, FACTORS + 1))
-    for epoch in range(EPOCHS):
+def telling_pairs(ids: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, chance: np.ndarray, n: int) -> np.ndarray:
+    """Pairs of terms (two columns) that occur together in more toxic texts than ``chance``,
+    what single terms make of each text, explains. A pair counts if not even one such pair
+    would be expected by accident. Its terms may be ordinary apart, but each lies in the pair's
+    toxic texts, so the terms in most unexplained toxic texts are searched."""
+    sizes = np.diff(bounds)
+    seen = np.bincount(ids, minlength=n)
+    excess = np.bincount(ids, np.repeat(toxic - chance, sizes), n) \
+        / np.sqrt(np.bincount(ids, np.repeat(chance * (1 - chance), sizes), n) + 1)
+    tried = np.sort(np.argsort(-excess, kind="stable")[:PAIRED_TERMS])
+    place = np.full(n, -1)
+    place[tried] = np.arange(len(tried))
+    together = np.zeros((3, len(tried), len(tried)), np.float32)
+    for at in range(0, len(toxic), BATCH):
+        rows = np.arange(at, min(at + BATCH, len(toxic)))
+        part, ends = rows_of(ids, bounds, rows)
+        here = place[part]
+        holds = np.zeros((len(rows), len(tried)), np.float32)
+        holds[np.repeat(np.arange(len(rows)), np.diff(ends))[here >= 0], here[here >= 0]] = 1
+        for total, weight in zip(together, (toxic[rows], np.ones(len(rows)), chance[rows])):
+            some = weight > 0
+            total += (holds[some] * weight[some, None].astype(np.float32)).T @ holds[some]
+    strength = np.triu(surprise(*together), 1)
+    # A pair whose one term (nearly) always comes with the other says no more than that term.
+    alone = np.minimum.outer(seen[tried], seen[tried])
+    first, second = np.nonzero((strength >= 2 * np.log(n + 1)) & (together[1] < 0.8 * alone))
+    best = np.argsort(-strength[first, second], kind="stable")
+    return tried[np.column_stack([first, second])[best]]
+
+
+def descend(model: FactorizationMachine, ids: np.ndarray, bounds: np.ndarray, toxic: np.ndarray,
+            paired: np.ndarray, rng: np.random.Generator) -> FactorizationMachine:
+    """Gradient steps (Adam) on the log loss. Each step sees a random half of a text's terms, so
+    that a text with a single toxic term is recognized too; ``paired`` terms are always seen."""
+    n, steps = len(model.terms), 0
+    first, second = np.zeros((n, FACTORS + 1)), np.zeros((n, FACTORS + 1))
+    for epoch in range(EPOCHS if n else 0):
         rate = 0.05 / (1 + epoch)
         order = rng.permutation(len(toxic))
         for at in range(0, len(order), BATCH):
             rows = order[at:at + BATCH]
-            sizes = bounds[rows + 1] - bounds[rows]
-            ends = np.cumsum(sizes)
-            part = ids[np.repeat(bounds[rows] - ends + sizes, sizes) + np.arange(ends[-1])]
-            shown = rng.random(len(part)) >= DROPPED
+            part, ends = rows_of(ids, bounds, rows)
+            shown = (rng.random(len(part)) >= DROPPED) | paired[part]
             part, ends = part[shown], np.concatenate([[0], np.cumsum(shown)])[ends]
-            sizes = np.diff(ends, prepend=0)
-            odds, together = model.raw(part, np.concatenate([[0], ends]))
+            odds, together = model.raw(part, ends)
             error = (1 / (1 + np.exp(-np.clip(odds, -40, 40))) - toxic[rows]) / len(rows)
+            sizes = np.diff(ends)
             each = np.repeat(error, sizes)
             pull = each[:, None] * (np.repeat(together, sizes, axis=0) - model.vectors[part])
-            slope = np.column_stack([np.bincount(part, c, n) for c in (each, *pull.T)])
+            slope = np.column_stack([np.bincount(part, c, n) for c in (each, *pull.T)]).astype(float)
             slope += 1e-5 * np.column_stack([model.weights, model.vectors])
             steps += 1
             first = 0.9 * first + 0.1 * slope
@@ -145,6 +194,43 @@ def fit(ids: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, seed: int = 5) -
     return model
 
 
+def fit(ids: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, seed: int = 5) -> FactorizationMachine:
+    """Fit on labelled texts, whose term hashes ``ids`` holds in a row; their order doesn't matter.
+
+    First come the terms that tell toxic texts apart by themselves. Then pairs are searched in
+    what those leave unexplained, and the machine is fitted again with the pairs' terms, whose
+    vectors start out alike."""
+    terms, seen = np.unique(ids, return_counts=True)
+    terms = terms[seen >= LEAST_DOCUMENTS]
+    share = (toxic.sum() + 1) / (len(toxic) + 2)
+    bias = float(np.log(share / (1 - share)))
+    if not len(terms) or toxic.min() == toxic.max():
+        return FactorizationMachine(np.zeros(0, np.int64), bias, np.zeros(0), np.zeros((0, FACTORS)))
+    ids, bounds = known_terms(ids, bounds, terms)
+    # Texts in an order that only their terms and labels decide.
+    sums = np.concatenate([[0], np.cumsum(np.random.default_rng(seed).integers(1 << 62, size=len(terms))[ids])])
+    ids, bounds, toxic = *rows_of(ids, bounds, order := np.lexsort((toxic, np.diff(sums[bounds])))), toxic[order]
+
+    def fitted(chosen: np.ndarray, pairs: np.ndarray) -> tuple[FactorizationMachine, np.ndarray]:
+        rng = np.random.default_rng(seed)
+        vectors = rng.normal(0, 0.01, (len(chosen), FACTORS))
+        for i, (a, b) in enumerate(np.searchsorted(chosen, pairs)):
+            vectors[[a, b], i % FACTORS] = np.maximum(vectors[[a, b], i % FACTORS], PAIR_START)
+        part, ends = known_terms(ids, bounds, chosen)
+        model = descend(FactorizationMachine(terms[chosen], bias, np.zeros(len(chosen)), vectors), part, ends, toxic,
+                        np.isin(chosen, pairs), rng)
+        # The chance of a text is the toxic share among the texts with odds like its own.
+        chance = np.empty(len(toxic))
+        for alike in np.array_split(np.argsort(model.raw(part, ends)[0], kind="stable"), ODDS_CLASSES):
+            chance[alike] = (toxic[alike].sum() + share) / (len(alike) + 1)
+        return model, chance
+
+    single = np.nonzero(telling(ids, bounds, toxic, len(terms)))[0]
+    model, chance = fitted(single, np.zeros((0, 2), np.int64))
+    pairs = telling_pairs(ids, bounds, toxic, chance, len(terms))
+    return fitted(np.union1d(single, pairs), pairs)[0] if len(pairs) else model
+
+
 def fit_toxicity(labelled: DataFrame) -> FactorizationMachine:
     """Fit on all rows of ``labelled`` (text, toxic); rows without a label count for nothing.
     The rows' term hashes come to the driver, so bound their number."""
