@@ -6,6 +6,7 @@ Export cells are raw text; comparisons are exact unless stated.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,92 @@ ADDRESS_CHECKS = (
 )
 
 
+@dataclasses.dataclass(frozen=True)
+class Shipper:
+    """Who ships the parcels, and where the carrier picks them up."""
+
+    number: str = ""
+    name: str = ""
+    street_1: str = ""
+    street_2: str = ""
+    city: str = ""
+    state: str = ""
+    zip: str = ""
+    country: str = "CA"
+    phone: str = ""
+    email: str = ""
+
+
+# The columns of the parcel carrier's import file, in its order. ``{name}`` is a field of the
+# manifest, ``{shipper.name}`` one of the shipper; all else stands as written.
+IMPORT_LAYOUT = {
+    "Delivery Address ID": "{reference}",
+    "Delivery Address Attention": "{attention}",
+    "Delivery Address Name": "{name}",
+    "Delivery Address Line 1": "{street_1}",
+    "Delivery Address Line 2": "{street_2}",
+    "Delivery Address Line 3": "{street_3}",
+    "Delivery Address City": "{city}",
+    "Delivery Address Province": "{state}",
+    "Delivery Address Postal Code": "{zip}",
+    "Delivery Address Country": "CA",
+    "Delivery Address Phone": "{phone}",
+    "Delivery Address Phone Extension": "",
+    "Delivery Address Residential": "",
+    "Delivery Address Email": "{email}",
+    "Send Email To Delivery Address": "1",
+    "No Signature Required": "0",
+    "Signature": "SR",
+    "Service Type": "1",
+    "Total Number Of Pieces": "{pieces}",
+    "Total Weight": "2",
+    "Shipper Num": "{shipper.number}",
+    "Collect Shipper Num": "",
+    "Shipping Date": "{ship_date}",
+    "Pickup Address ID": "",
+    "Pickup Address Name": "{shipper.name}",
+    "Pickup Address Line 1": "{shipper.street_1}",
+    "Pickup Address Line 2": "{shipper.street_2}",
+    "Pickup Address Line 3": "",
+    "Pickup Address City": "{shipper.city}",
+    "Pickup Address Province": "{shipper.state}",
+    "Pickup Address Postal Code": "{shipper.zip}",
+    "Pickup Address Country": "{shipper.country}",
+    "Pickup Address Attention": "",
+    "Pickup Address Phone": "{shipper.phone}",
+    "Pickup Address Phone Extension": "",
+    "Pickup Address Residential": "0",
+    "Pickup Address Email": "{shipper.email}",
+    "Send Email To Pickup Address": "0",
+    "Premium": "N",
+    "Chain Of Signature": "0",
+    "Dangerous Goods": "0",
+    "Instruction": "",
+    "Description": "",
+    "Handling": "0",
+    "Handling Type": "",
+    "Weight Unit": "L",
+    "Dimension Unit": "l",
+    "Package Length": "14",
+    "Package Width": "10",
+    "Package Height": "2",
+    "Extra Care": "0",
+    "Total Declared Value": "{declared_value}",
+    "Reference": "{reference}",
+    "Alternative Reference": "",
+    "Cost Centre": "",
+    "Store Num": "",
+    "COD Type": "N",
+    "COD Amount 1": "0",
+    "Post Dated Cheque 1": "",
+    "COD Amount 2": "0",
+    "Post Dated Cheque 2": "",
+    "COD Amount 3": "0",
+    "Post Dated Cheque 3": "",
+    "Box Id": "",
+}
+
+
 def mismatch_list() -> Column:
     """Labels of the address fields whose billing and shipping values differ
     (exact; two nulls agree)."""
@@ -65,7 +152,8 @@ def carrier_manifest(export: DataFrame, listings: DataFrame, as_of: dt.date,
     """The parcel carrier's import manifest: one row per awaiting export row.
 
     ``as_of`` is the run date; the ship date is the next day. ``already`` flags
-    references present in the import ledger; mismatches are flags only.
+    references present in the import ledger; mismatches are flags only. ``street_3`` holds
+    additional address information.
     """
     rows = remap_skus(export.filter(F.col("status") == AWAITING), listings)
     if ledger_numbers is not None:
@@ -84,6 +172,7 @@ def carrier_manifest(export: DataFrame, listings: DataFrame, as_of: dt.date,
         F.lit(ship_date).alias("ship_date"),
         join_name(strip_ws("shipping_first_name"), strip_ws("shipping_last_name")).alias("name"),
         _clean("shipping_street_1").alias("street_1"), _clean("shipping_street_2").alias("street_2"),
+        _clean("shipping_additional_info").alias("street_3"),
         _clean("shipping_city").alias("city"), _clean("shipping_state").alias("state"),
         _clean("shipping_zip").alias("zip"), _clean("shipping_phone").alias("phone"),
         _clean("shipping_email").alias("email"),
@@ -91,6 +180,20 @@ def carrier_manifest(export: DataFrame, listings: DataFrame, as_of: dt.date,
         F.coalesce(F.col("already"), F.lit(False)).alias("already"))
 
 
+def import_file_rows(manifest: DataFrame, shipper: Shipper) -> DataFrame:
+    """The manifest in the layout that the carrier imports, all columns as text. A field that
+    the manifest lacks or holds as null is empty."""
+    def cell(value: str) -> Column:
+        field = value.strip("{}")
+        if field == value:
+            return F.lit(value)
+        if field.startswith("shipper."):
+            return F.lit(getattr(shipper, field.removeprefix("shipper.")))
+        return F.coalesce(F.col(field).cast("string"), F.lit("")) if field in manifest.columns else F.lit("")
+
+    return manifest.select(*[cell(value).alias(header) for header, value in IMPORT_LAYOUT.items()])
+
+
 def apply_label_results(export: DataFrame, api_calls: DataFrame, changed: str | None = None) -> DataFrame:
     """Write parcel-carrier label results back onto the export.
 

@@ -188,11 +188,19 @@ def append_acceptance_history(rows: DataFrame, history_path: str) -> None:
     rows.write.mode("append").parquet(history_path)
 
 
+def stored_orders(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The order store: each order with its last landed document. Newer documents are appended
+    beside older ones, so the store is complete at any time."""
+    return common.latest_documents(spark.read.parquet(f"{out_dir}/orders"))
+
+
 def run_order_migration(order_docs: DataFrame, history: DataFrame, out_dir: str) -> DataFrame:
-    """Backfill writes: the pending orders with their raw documents (last landing wins),
-    upserted into the stored orders,
-    and one status_history row per order with its backfilled status, at the
-    document's landing time. Ids found only in the logs are ignored."""
+    """Backfill writes: the pending orders' documents that the order store lacks, and one
+    status_history row per order with its backfilled status, at the document's landing time.
+    Ids found only in the logs are ignored.
+
+    Nothing stored is replaced, so a run may stop anywhere; a rerun adds what is missing.
+    """
 
     def by_state(state: str) -> DataFrame:
         return order_docs.filter(F.col("order_state") == state)
@@ -203,10 +211,10 @@ def run_order_migration(order_docs: DataFrame, history: DataFrame, out_dir: str)
     docs = common.latest_documents(by_state("WAITING_ACCEPTANCE"))
     stored = logs.stored_rows(order_docs.sparkSession, f"{out_dir}/orders")
     if stored is not None:
-        docs = docs.unionByName(stored.join(docs.select("order_id"), "order_id", "left_anti"),
-                                allowMissingColumns=True)
-    # The merged store is written aside first: the folder being replaced is also read.
-    logs.materialize(docs, f"{out_dir}/orders_runs").write.mode("overwrite").parquet(f"{out_dir}/orders")
+        newest = stored.groupBy("order_id").agg(F.max("fetched_at").alias("stored_at"))
+        docs = docs.join(newest, "order_id", "left") \
+            .filter("stored_at is null or fetched_at > stored_at").drop("stored_at")
+    docs.write.mode("append").parquet(f"{out_dir}/orders")
     events = result.select("order_id", "status", F.lit("backfill").alias("notes"),
                            F.col("fetched_at").alias("timestamp"))
     logs.history_rows(logs.new_events_only(events, history), history) \

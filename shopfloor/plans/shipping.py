@@ -183,13 +183,15 @@ def export_manifest_job(spark: SparkSession, data_dir: str,
                         ledger_numbers: DataFrame | None = None) -> DataFrame:
     """The parcel carrier's import manifest from the order export."""
     s = Store(spark, data_dir)
-    return exp.carrier_manifest(s.order_export, s.sku_listings, as_of, ledger_numbers)
+    return exp.carrier_manifest(s.order_export, s.sku_listings, as_of, ledger_numbers).drop("street_3")
 
 
 def run_export_manifest(manifest: DataFrame, manifest_path: str, ledger_path: str,
-                        as_of: dt.datetime, sep: str = ",") -> None:
-    """Replace the manifest file and append its rows to the import ledger."""
-    write_manifest(manifest.drop("mismatches", "already"), manifest_path, ledger_path, as_of, sep)
+                        as_of: dt.datetime, sep: str = ",", shipper: exp.Shipper = exp.Shipper()) -> None:
+    """Replace the manifest file, in the carrier's import layout, and append the manifest's rows
+    to the import ledger. Take ``manifest`` from ``carrier_manifest`` to fill every column."""
+    write_manifest(exp.import_file_rows(manifest, shipper), manifest_path,
+                   manifest.drop("mismatches", "already", "street_3"), ledger_path, as_of, sep)
 
 
 def export_label_results_job(spark: SparkSession, data_dir: str) -> DataFrame:

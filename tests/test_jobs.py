@@ -100,6 +100,24 @@ def test_manifest_and_import_ledger(spark, small_dir, scratch):
     assert again.filter("already").count() == n
 
 
+def test_manifest_file_has_the_layout_of_the_carrier(spark, small_dir, scratch):
+    from shopfloor.operators import exports
+    s = Store(spark, small_dir)
+    # A made-up order and shipper.
+    order = {c: None for c in s.order_export.columns} | {
+        "order_number": "N-1", "status": "Awaiting shipment", "quantity": "2", "offer_sku": "S-1", "total_order_amount": "19.50",
+        "shipping_first_name": " Ada ", "shipping_last_name": "Byron", "shipping_street_1": "1 Main St, rear",
+        "shipping_additional_info": "Unit 4"}
+    export = spark.createDataFrame([tuple(order.values())], s.order_export.schema)
+    shipper = exports.Shipper(number="123", name="Shop", city="Town")
+    shipping.run_export_manifest(exports.carrier_manifest(export, s.sku_listings, AS_OF.date()), os.path.join(scratch, "file"),
+                                 os.path.join(scratch, "ledger"), AS_OF, shipper=shipper)
+    lines = [r[0] for r in spark.read.text(os.path.join(scratch, "file")).collect()]
+    assert lines[0].split(",") == list(exports.IMPORT_LAYOUT) and len(exports.IMPORT_LAYOUT) == 64
+    assert lines[1].startswith('N-1,2x S-1,Ada Byron,"1 Main St, rear",,Unit 4,,,,CA,,,,,1,0,SR,1,2,2,123,,')
+    assert ",Shop,,,,Town," in lines[1] and ",19.50,N-1," in lines[1]
+
+
 def test_workflow_summary_counts(spark, small_dir):
     from shopfloor.plans import reports
     rows = {r["workflow"]: r for r in reports.workflow_summary(spark, small_dir).collect()}
@@ -263,6 +281,23 @@ def test_order_migration_writes(spark, small_dir, scratch):
     assert spark.read.parquet(os.path.join(scratch, "status_history")).count() == result.count()
 
 
+def test_order_migration_completes_after_a_stop(spark, small_dir, scratch):
+    s = Store(spark, small_dir)
+    store = os.path.join(scratch, "orders")
+    pending = s.order_docs.filter("order_state = 'WAITING_ACCEPTANCE'")
+    wanted = {(r.order_id, r.fetched_at) for r in pending.groupBy("order_id").agg(F.max("fetched_at").alias("fetched_at")).collect()}
+    # A run that stopped behind the documents of the first days, before it wrote any history.
+    early = pending.orderBy("fetched_at").limit(pending.count() // 2)
+    orders.common.latest_documents(early).write.parquet(store)
+    for _ in range(2):
+        stored = logs.stored_rows(spark, os.path.join(scratch, "status_history"))
+        orders.run_order_migration(s.order_docs, s.status_history if stored is None else stored, scratch)
+        got = [(r.order_id, r.fetched_at) for r in orders.stored_orders(spark, scratch).collect()]
+        assert len(got) == len(wanted) and set(got) == wanted
+        history = spark.read.parquet(os.path.join(scratch, "status_history"))
+        assert history.count() == history.select("order_id").distinct().count() == len(wanted)
+
+
 def test_tracking_failures_are_recorded(spark, small_dir, scratch):
     s = Store(spark, small_dir)
     _store_copy(spark, small_dir, scratch, ["status_history"])
