@@ -7,6 +7,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shopfloor.operators import common, fulfilment as ful, support as sup
 from shopfloor.sources.tables import Store
@@ -134,6 +135,18 @@ def test_waiting_conversation_gets_both_replies(spark):
     assert fired == {("T1", 1), ("T1", 2), ("T3", 1)}
 
 
+def test_saved_reply_times_equal_judging_all_conversations(spark, small_dir, work):
+    src = split_table(os.path.join(small_dir, "threads.parquet"), os.path.join(work, "in"), "fetched_at", 5)
+    got = auto_replies.run_auto_reply_stream(spark, src, os.path.join(work, "run"), max_files_per_trigger=1)
+    landed = spark.read.parquet(os.path.join(work, "run", "replies", "messages")).cache()
+    want = {}
+    for batch_id in range(5):
+        for r in auto_replies.replies_due(landed.filter(F.col("batch_id") <= batch_id)).collect():
+            want.setdefault((r["thread_id"], r["template"]), tuple(r[c] for c in got.columns))
+    assert len(want) > 5
+    assert sorted(map(tuple, got.collect())) == sorted(want.values())
+
+
 def test_late_scan_replays_only_the_chunks_it_changes(spark, work):
     """Made-up scans in chunks of ten: the one part of the order arrives last, in the first chunk."""
     kinds = "seq long, order_id string, action string, barcode string"
