@@ -2,35 +2,37 @@
 
 One sees the text's characters and how much it repeats itself, the other only what is known
 beside the text: source, declared language and length. Starting from labelled documents,
-each round both are fitted and hand the other the unlabelled documents that they are surest
-about. At last both are calibrated on labelled documents that neither learned from, and
-their evidence is added up.
+each round both are fitted, score all documents, and hand the other those without a label that
+they are surest about. At last both are calibrated on labelled documents that neither learned
+from, and their evidence is added up.
 
-The classifiers are fitted on bounded samples; all documents are scored.
+Labels are taken from a bounded sample; other labelled documents count as unlabelled.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopfloor.llm.common import bounded_sample, portions, table
 
 LABELLED_DOCUMENTS = 8_000
-UNLABELLED_DOCUMENTS = 8_000
-ROUNDS = 4
+ROUNDS = 3
 FEW_LABELS = 8
-HANDED_OVER = 0.05
+HANDED_OVER = 400
 SURE = 0.95
 SOURCE_CLASSES = 64
 LENGTH_CLASSES = 32
+TEXT_COLUMNS = 258
 
 
 def text_view(texts: pa.Array) -> np.ndarray:
@@ -91,33 +93,28 @@ def fit_logistic(view: np.ndarray, good: np.ndarray, penalty: float = 1.0, steps
     return Logistic(mean, scale, w[:-1], float(w[-1]))
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], good: np.ndarray) -> tuple[list[Logistic], list[Logistic], float]:
-    """Fit both classifiers and their calibrations. ``good`` is 1, 0 or NaN (unlabelled)."""
-    labelled = np.nonzero(~np.isnan(good))[0]
+Views = tuple[np.ndarray, np.ndarray]
+
+
+def co_train(views: Views, good: np.ndarray,
+             surest: Callable[[list[Logistic], dict[int, int]], list[tuple[Views, np.ndarray]]],
+             ) -> tuple[list[Logistic], list[Logistic], float]:
+    """Fit both classifiers and their calibrations on labelled documents (``good`` is 1 or 0).
+    ``surest(models, most)`` returns for each classifier the views of up to ``most`` good
+    and bad unlabelled documents that it is surest about, with what it takes them for."""
     # A quarter of the labels is kept for the calibration; with few labels, all serve for both.
-    aside = labelled[::4] if len(labelled) >= FEW_LABELS else labelled[:0]
-    taught = [good.copy(), good.copy()]
-    for labels in taught:
-        labels[aside] = np.nan
-    open_ = np.isnan(good)
-    share = float(np.clip(good[labelled].mean() if len(labelled) else 0.5, 0.01, 0.99))
-    for step in range(ROUNDS + 1):
-        models = []
-        for view, labels in zip(views, taught):
-            known = ~np.isnan(labels)
-            models.append(fit_logistic(view[known], labels[known]))
-        if step == ROUNDS:
-            break
-        for i, (model, view) in enumerate(zip(models, views)):
-            other = taught[1 - i]
-            free = np.nonzero(open_ & np.isnan(other))[0]
-            chance = 1 / (1 + np.exp(-np.clip(model.odds(view[free]), -30, 30)))
-            # As many of each kind as the labelled documents hold.
-            for kind, sure, part in ((1.0, chance, share), (0.0, 1 - chance, 1 - share)):
-                most = int(np.ceil(HANDED_OVER * open_.sum() * part))
-                best = np.argsort(-sure, kind="stable")[:most]
-                other[free[best[sure[best] >= SURE]]] = kind
-    aside = aside if len(aside) else labelled
+    aside = np.arange(len(good)) % 4 == 0 if len(good) >= FEW_LABELS else np.zeros(len(good), bool)
+    share = float(np.clip(good.mean(), 0.01, 0.99))
+    handed = [(tuple(v[:0] for v in views), good[:0])] * 2
+    for step in range(1, ROUNDS + 2):
+        # Each learns from the labels and from what the other one handed over.
+        models = [fit_logistic(np.concatenate([views[i][~aside], handed[1 - i][0][i]]),
+                               np.concatenate([good[~aside], handed[1 - i][1]])) for i in range(2)]
+        if step <= ROUNDS:
+            # As many of each kind as the labelled documents hold, and more from round to round.
+            most = HANDED_OVER * step / ROUNDS
+            handed = surest(models, {1: int(np.ceil(most * share)), 0: int(np.ceil(most * (1 - share)))})
+    aside = aside if aside.any() else ~aside
     calibrations = [fit_logistic(m.odds(v[aside])[:, None], good[aside]) for m, v in zip(models, views)]
     return models, calibrations, float(np.log(share / (1 - share)))
 
@@ -127,24 +124,61 @@ def _viewed(docs: DataFrame, *more: str) -> DataFrame:
                        F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"), *more)
 
 
-def fit_quality(labelled: DataFrame, unlabelled: DataFrame):
-    """Fit on ``labelled`` (documents with quality 1 or 0) and ``unlabelled`` documents. Both
-    views of all their rows come to the driver, so bound their number."""
+def _views_of(rows: DataFrame) -> tuple[Views, pd.DataFrame]:
+    """Both views of all ``rows`` and their other columns, on the driver, in a fixed order."""
+    others = [c for c in rows.columns if c not in ("text", "source", "lang")]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in portions(batch)):
             both = np.column_stack([text_view(part.column("text")), metadata_view(part)]).astype("<f4")
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("quality"), pa.array([row.tobytes() for row in both], pa.binary())],
-                names=["doc_id", "quality", "views"])
-
-    quality = F.col("quality").cast("double").alias("quality")
-    rows = _viewed(labelled, quality).unionByName(_viewed(unlabelled.withColumn("quality", F.lit(None)), quality)) \
-        .mapInArrow(run, "doc_id long, quality double, views binary").toPandas().sort_values(["doc_id", "views"])
-    good = rows["quality"].to_numpy(np.float64)
-    if np.isnan(good).all():
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), pa.array([row.tobytes() for row in both], pa.binary())],
+                                             names=[*others, "views"])
+
+    found = rows.mapInArrow(run, T.StructType([*(rows.schema[c] for c in others), T.StructField("views", T.BinaryType())])) \
+        .toPandas().sort_values(["doc_id", "views"], ignore_index=True)
+    both = np.frombuffer(b"".join(found.pop("views")), "<f4").reshape(len(found), -1 if len(found) else TEXT_COLUMNS).astype(float)
+    return (both[:, :TEXT_COLUMNS], both[:, TEXT_COLUMNS:]), found
+
+
+def surest_documents(docs: DataFrame, labelled: DataFrame, models: list[Logistic], most: dict[int, int]) -> DataFrame:
+    """doc_id, teacher (0: text, 1: metadata) and kind (1: good, 0: bad) of the documents that
+    each classifier is surest about, up to ``most`` of a kind, without the ``labelled`` ones."""
+    shared = docs.sparkSession.sparkContext.broadcast([tuple(vars(m).values()) for m in models])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for batch in batches for p in portions(batch)):
+            for teacher, (model, view) in enumerate(zip(shared.value, (text_view(part.column("text")), metadata_view(part)))):
+                odds = Logistic(*model).odds(view)
+                sure = np.abs(odds) >= np.log(SURE / (1 - SURE))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").filter(pa.array(sure)), pa.array(np.full(sure.sum(), teacher, np.int32)),
+                     pa.array((odds[sure] > 0).astype(np.int32)), pa.array(np.abs(odds[sure]))],
+                    names=["doc_id", "teacher", "kind", "odds"])
+
+    # Documents with equal odds, of which the metadata make many, take turns by hash.
+    order = Window.partitionBy("teacher", "kind").orderBy(F.desc("odds"), F.xxhash64("doc_id"), "doc_id")
+    return _viewed(docs).mapInArrow(run, "doc_id long, teacher int, kind int, odds double") \
+        .join(F.broadcast(labelled.select("doc_id")), "doc_id", "left_anti") \
+        .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= max(most.values())) \
+        .filter(F.col("place") <= F.when(F.col("kind") == 1, most[1]).otherwise(most[0])) \
+        .select("doc_id", "teacher", "kind")
+
+
+def fit_quality(labelled: DataFrame, docs: DataFrame):
+    """Fit on ``labelled`` (documents with quality 1 or 0) and all of ``docs`` that are not among
+    them. The views of the labelled documents come to the driver, so bound their number; of the
+    others, a few hundred do in each round."""
+    views, known = _views_of(_viewed(labelled.filter("quality is not null"), F.col("quality").cast("double").alias("quality")))
+    if known.empty:
         return None
-    both = np.array([np.frombuffer(v, "<f4") for v in rows["views"]])
-    return co_train((both[:, :258].astype(float), both[:, 258:].astype(float)), good)
+
+    def surest(models: list[Logistic], most: dict[int, int]) -> list[tuple[Views, np.ndarray]]:
+        chosen = surest_documents(docs, labelled, models, most)
+        found, rows = _views_of(_viewed(docs).join(F.broadcast(chosen), "doc_id"))
+        by = [(rows["teacher"] == teacher).to_numpy() for teacher in range(2)]
+        return [(tuple(v[mine] for v in found), rows["kind"].to_numpy(float)[mine]) for mine in by]
+
+    return co_train(views, known["quality"].to_numpy(float), surest)
 
 
 def score_quality(docs: DataFrame, model) -> DataFrame:
@@ -175,5 +209,4 @@ def document_quality(spark, data_dir: str) -> DataFrame:
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     known = labels.filter("quality is not null").select("doc_id", "quality")
     labelled = docs.join(bounded_sample(known, "doc_id", LABELLED_DOCUMENTS), "doc_id")
-    others = bounded_sample(docs.select("doc_id").join(known, "doc_id", "left_anti"), "doc_id", UNLABELLED_DOCUMENTS)
-    return score_quality(docs, fit_quality(labelled, docs.join(others, "doc_id", "left_semi")))
+    return score_quality(docs, fit_quality(labelled, docs))
