@@ -8,8 +8,9 @@ They are found without comparing all pairs:
 * Two grams of the prefix that don't overlap are the word's pivots: dynamic programming takes
   the rarest such pair. One edit can hit only one of them.
 * So of two near words, the one whose prefix ends first has a pivot in the other's prefix, and
-  one side of the word, from that pivot to the word's end or start, is the same in both. Words
-  are joined on that side and on lengths that differ by one at most, then compared letter by letter.
+  one side of the word, from that pivot to the word's end or start, is the same in both.
+* The edit is on the other side, in one of its halves, so the other half is the same too. Words
+  are joined on the same side with that half, then compared letter by letter.
 """
 
 from __future__ import annotations
@@ -80,16 +81,27 @@ def choose_pivots(places: Sequence[tuple[int, int]]) -> tuple[int, int]:
     return pair[1:]
 
 
+def side_keys(mark: str, word: str, same: int, more: int) -> tuple[str, str]:
+    """Keys for the first ``same`` letters and either half of the rest, as a word with ``more``
+    letters halves it. The letter between the halves is left out, since the edit may be there."""
+    rest = len(word) - same + more
+    last = len(word) - max(rest - 1, 0) // 2
+    return f"{mark}{same}<{word[:same + rest // 2]}", f"{mark}{same}>{word[:same]}{word[last:]}"
+
+
 def signatures(word: str, ranks: dict[str, int]) -> tuple[int, list[str], list[str]]:
     """Where the word's prefix ends in the order of grams, the keys of its pivots and those of
-    its prefix. A key holds a length and the side of the word that must be the same."""
+    its prefix. A key holds the letters that must be the same."""
     grams = [ranks[word[i:i + 2]] for i in range(len(word) - 1)]
     last = sorted(grams)[PREFIX_GRAMS - 1]
     places = [(i, rank) for i, rank in enumerate(grams) if rank <= last]
     left, right = choose_pivots(places)
-    pivots = [key for n in (len(word) - 1, len(word), len(word) + 1)
-              for key in (f"{n}<{word[:left + 2]}", f"{n}>{word[right:]}")]
-    prefix = [key for i, _ in places for key in (f"{len(word)}<{word[:i + 2]}", f"{len(word)}>{word[i:]}")]
+    size, back = len(word), word[::-1]
+    # For near words of the same length, both halves are among those for one letter less or more.
+    pivots = [key for more in (-1, 1)
+              for key in (*side_keys("", word, left + 2, more), *side_keys("-", back, size - right, more))]
+    prefix = [key for i, _ in places
+              for key in (*side_keys("", word, i + 2, 0), *side_keys("-", back, size - i, 0))]
     return last, pivots, prefix
 
 
@@ -107,12 +119,13 @@ def near_words(words: DataFrame) -> DataFrame:
 
     signed = stored(words.select("word", "n").mapInArrow(
         run, "word string, n long, last int, pivots array<string>, prefix array<string>"))
-    a = signed.select("word", "n", "last", F.explode("pivots").alias("key"))
+    a = signed.select("word", "n", "last", F.explode("pivots").alias("key")).withColumn("key", F.xxhash64("key"))
     b = signed.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("last").alias("other_last"),
-                      F.explode("prefix").alias("key"))
+                      F.explode("prefix").alias("key")).withColumn("key", F.xxhash64("key"))
     pairs = a.join(b, "key").filter("last <= other_last and levenshtein(word, other, 1) = 1")
-    return pairs.select("word", "other", "other_n").unionByName(pairs.select(
-        F.col("other").alias("word"), F.col("word").alias("other"), F.col("n").alias("other_n"))).distinct()
+    # Both directions from one join, and all rows of a word in one place for what follows.
+    return pairs.selectExpr("stack(2, word, other, other_n, other, word, n) as (word, other, other_n)") \
+        .repartition("word").distinct()
 
 
 KEYS = pa.list_(pa.string())

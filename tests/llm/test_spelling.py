@@ -1,6 +1,7 @@
 """Spelling variants against a comparison of all pairs. The words are made up for the test."""
 
 import random
+from itertools import product
 
 import pytest
 
@@ -41,6 +42,15 @@ def test_variants_equal_a_comparison_of_all_pairs(spark, letters):
     assert {tuple(r) for r in got.collect()} == expected(counts)
 
 
+def test_words_with_a_rare_start_in_common_are_not_all_compared():
+    rng = random.Random(3)
+    words = ["qx" + "".join(rng.choices("abcdefgh", k=8)) for _ in range(200)]
+    ranks = {gram: rank for rank, gram in enumerate(["qx", *map("".join, product("xabcdefgh", repeat=2))])}
+    keys = [spelling.signatures(w, ranks)[1:] for w in words]
+    met = sum(not set(pivots).isdisjoint(prefix) for pivots, _ in keys for _, prefix in keys)
+    assert met < 2 * len(words)
+
+
 def test_long_chains_of_forms_end_at_the_last(spark):
     chain = [f"{'a' * i}{'b' * (40 - i)}" for i in range(40)]
     forms = spark.createDataFrame(list(zip(chain, chain[1:])), "word string, form string")
