@@ -33,6 +33,7 @@ SURE = 0.95
 SOURCE_CLASSES = 64
 LENGTH_CLASSES = 32
 TEXT_COLUMNS = 258
+METADATA_COLUMNS = 2 * SOURCE_CLASSES + LENGTH_CLASSES
 
 
 def text_view(texts: pa.Array) -> np.ndarray:
@@ -56,7 +57,7 @@ def text_view(texts: pa.Array) -> np.ndarray:
 def metadata_view(rows: pa.RecordBatch) -> np.ndarray:
     """Per document: its source and language (hashed) and the class of its length."""
     n = rows.num_rows
-    view = np.zeros((n, 2 * SOURCE_CLASSES + LENGTH_CLASSES))
+    view = np.zeros((n, METADATA_COLUMNS))
     for at, name in ((0, "source"), (SOURCE_CLASSES, "lang")):
         classes = [zlib.crc32((v or "").encode()) % SOURCE_CLASSES for v in rows.column(name).to_pylist()]
         view[np.arange(n), at + np.array(classes, np.int64)] = 1
@@ -136,7 +137,7 @@ def _views_of(rows: DataFrame) -> tuple[Views, pd.DataFrame]:
 
     found = rows.mapInArrow(run, T.StructType([*(rows.schema[c] for c in others), T.StructField("views", T.BinaryType())])) \
         .toPandas().sort_values(["doc_id", "views"], ignore_index=True)
-    both = np.frombuffer(b"".join(found.pop("views")), "<f4").reshape(len(found), -1 if len(found) else TEXT_COLUMNS).astype(float)
+    both = np.frombuffer(b"".join(found.pop("views")), "<f4").reshape(len(found), TEXT_COLUMNS + METADATA_COLUMNS).astype(float)
     return (both[:, :TEXT_COLUMNS], both[:, TEXT_COLUMNS:]), found
 
 
